@@ -31,6 +31,11 @@ def with_prediction(rows: DataFrame, model: PipelineModel, name: str = "predicti
     return scored.selectExpr(*map(quoted, rows.columns), f"{answer} AS {quoted(name)}")
 
 
+def score_table(rows: DataFrame, model_path: str, destination: str) -> DataFrame:
+    """Write the rows, with a saved model's `prediction`, as the table at `destination`."""
+    return replace_table(with_prediction(rows, load_model(rows.sparkSession, model_path).pipeline), destination)
+
+
 def backfill_requests(messages: DataFrame, classifier_path: str, regressor_path: str, destination: str) -> DataFrame:
     """Score every answerable request with both saved models, and write the table at `destination`."""
     spark = messages.sparkSession
