@@ -28,7 +28,7 @@ class Bands:
         rank = F.when(value < self.steps[0][0], F.lit(None))
         for below, (limit, _) in enumerate(self.steps[1:]):
             rank = rank.when(value < limit, below)
-        return rank.when(is_finite(value), len(self.steps) - 1)
+        return F.when(is_finite(value), rank.otherwise(len(self.steps) - 1))
 
     def name(self, value: Column) -> Column:
         return self.name_of_rank(self.rank(value))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from castline.functions.cells import has_content
-from castline.sources.tables import LINE_SCHEMA, stream_files
+from castline.sources.tables import LINE_SCHEMA, read_files, stream_files
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class CsvFiles:
 def read_csv_files(spark: SparkSession, path: str) -> CsvFiles:
     """The CSV files at `path`. Large files are split over many tasks."""
     if _is_archive(path):
-        return CsvFiles.from_lines(spark.read.schema(LINE_SCHEMA).parquet(path))
+        return CsvFiles.from_lines(read_files(spark, path, LINE_SCHEMA))
     scanned = CsvFiles.from_lines(_numbered(_with_origin(spark.read.text(path, recursiveFileLookup=True))))
     # Two scans of plain files need not number the lines alike, so this one lets the CSV reader drop
     # each file's header. With a line break as the separator, every line arrives whole in one cell.

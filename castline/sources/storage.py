@@ -26,6 +26,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def is_partitioned(spark: SparkSession, path: str) -> bool:
+    """Whether the folder keeps a column in the names of its subfolders, as `column=value`."""
+    files, pattern = _locate(spark, f"{path}/*=*")
+    return bool(files.globStatus(pattern))
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     files, location = _locate(spark, path)
     files.mkdirs(location)

@@ -34,14 +34,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    return read_files(spark, table_path(data_dir, name), SCHEMAS.get(name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
+def read_files(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """A Parquet file, or the files in a folder and its subfolders."""
+    return spark.read.load(path, "parquet", schema, recursiveFileLookup=not storage.is_partitioned(spark, path))
+
+
 def stream_files(
     spark: SparkSession,
     path: str,
@@ -50,7 +54,7 @@ def stream_files(
     max_batch_bytes: int | None = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Stream the files that are under `path` or land there later. `path` may also be a single file."""
-    reader = spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.option("recursiveFileLookup", not storage.is_partitioned(spark, path))
     # By default Spark ignores a file that lands with a modification time a week behind the newest one.
     reader = reader.option("maxFileAge", "36500d")
     if max_batch_bytes:
@@ -59,7 +63,7 @@ def stream_files(
         # A file stream takes a folder or a pattern, so name the file by a pattern that only it matches.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, "{" + name + "}")
-    return reader.load(path)
+    return reader.load(path, file_format, schema)
 
 
 def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.sources import storage
-from castline.sources.tables import MAX_BATCH_BYTES, MESSAGE_SCHEMA, small_table, stream_files, write_batch_once
+from castline.sources.tables import (
+    MAX_BATCH_BYTES,
+    MESSAGE_SCHEMA,
+    read_files,
+    small_table,
+    stream_files,
+    write_batch_once,
+)
 
 _KAFKA_SCHEME = "kafka://"
 
@@ -19,6 +26,7 @@ class KafkaTopic:
     name: str
     max_batch_messages: int = 500_000_000
     max_task_messages: int = 500_000
+    connector: str = "kafka"
 
     can_start_at_end = True
 
@@ -32,7 +40,7 @@ class KafkaTopic:
             # Splits a broker partition that one hot key has swollen over many tasks.
             "maxRecordsPerPartition": self.max_task_messages,
         }
-        records = spark.readStream.format("kafka").options(**options).load()
+        records = spark.readStream.format(self.connector).options(**options).load()
         return records.select(
             F.col("key").alias("msg_key"),
             F.col("value").alias("msg_value"),
@@ -44,7 +52,7 @@ class KafkaTopic:
     def append(self, messages: DataFrame, batch_name: str) -> None:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "topic": self.name}
-        records.write.format("kafka").options(**options).mode("append").save()
+        records.write.format(self.connector).options(**options).mode("append").save()
 
 
 @dataclass(frozen=True)
@@ -68,7 +76,7 @@ class FolderTopic:
         schema = f"{MESSAGE_SCHEMA}, model_version int, features array<double>"
         if not storage.exists(spark, self.path):
             return small_table(spark, [], schema)
-        return spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
+        return read_files(spark, self.path, schema)
 
 
 Topic = KafkaTopic | FolderTopic

@@ -3,6 +3,7 @@
 import json
 import math
 import uuid
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -91,6 +92,18 @@ def random_tests(n: int, seed: int = 0, first_id: int = 0) -> list[tuple]:
     return [(first_id + k, *mixes[k], ages[k], mixes[k][0] / 5 + ages[k] / 6 - 45 + noise[k]) for k in range(n)]
 
 
+@contextmanager
+def session_settings(spark, settings: dict[str, str]):
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def run_sql(data_dir, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in (Path(data_dir) / f"{table}.parquet" for table in SCHEMAS):
@@ -182,3 +195,17 @@ def by_message(result) -> dict:
     keyed = {(row.msg_partition, row.msg_offset): row for row in rows}
     assert len(keyed) == len(rows), "a message occurs more than once"
     return keyed
+
+
+def assert_good_answers(data_dir, answers: list[tuple]) -> None:
+    """Equal features got equal answers, and those for tested mixes, classes or strengths, are near the truth."""
+    assert len({(repr(features), answer) for features, answer in answers}) == len({repr(f) for f, _ in answers})
+    _, features, strengths = clean_matrix(data_dir)
+    given = dict(answers)
+    actual, predicted = zip(*((y, given[x]) for x, y in zip(map(tuple, features), strengths) if x in given))
+    if isinstance(predicted[0], str):
+        assert set(given.values()) <= set(map(class_of, strengths))
+        assert np.mean([class_of(strength) == name for strength, name in zip(actual, predicted)]) > 0.25
+    else:
+        assert strengths.min() <= min(given.values()) and max(given.values()) <= strengths.max()
+        assert r_squared(actual, predicted) > 0.7
