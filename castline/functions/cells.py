@@ -3,33 +3,43 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from castline.functions.numeric import is_finite
+
 # Column types from narrowest to widest; a column has the widest type among its cells.
 CELL_TYPES = ("integer", "double", "string")
 
 _PADDING = " \t"
-# One cell and the comma that ends it. Possessive, so that long cells neither backtrack nor recurse.
-_CELL = r'((?:[^,"]++|"[^"]*+"|")*+),'
+# All patterns are possessive, so that long lines neither backtrack nor recurse.
+_CELL = r'((?:[^,"]++|"[^"]*+"|")*+)'
 _INTEGER = r"\A[+-]?+[0-9]++\z"
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 _NON_FINITE_WORDS = ("NaN", "Inf", "-Inf")
+# What nearly all cells look like: a number too short to overflow, or a label such as a url.
+_PLAIN_NUMBER = rf"[{_PADDING}]*+-?+[0-9]{{1,300}}+(?:\.[0-9]*+)?+[{_PADDING}]*+"
+_PLAIN_LABEL = r'[a-z][^,"]*+'
 
-
-def unpadded(text: Column) -> Column:
-    """The text without surrounding spaces and tabs."""
-    return F.btrim(text, F.lit(_PADDING))
+# What a tidy line holds in place of the cells that have a type but no finite value.
+_TEXT = "?"
+_NON_FINITE = "NaN"
+_HUGE_INTEGER = "+"
 
 
 def has_content(line: Column) -> Column:
-    """False for a line that is empty or only spaces and tabs."""
-    return line.rlike(f"[^{_PADDING}]")
+    """False for a line that is empty or only spaces and tabs. Mostly the first character tells."""
+    return (line >= "!") | line.rlike(f"[^{_PADDING}]")
 
 
 def split_cells(line: Column) -> Column:
     """The line cut at commas outside double quotes. Padding and quotes stay on the cells."""
-    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)
+    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{_CELL},"), 1)
     return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
 
 
+def first_cell(line: Column) -> Column:
+    """The first of `split_cells`, found without splitting the rest."""
+    return F.regexp_extract(line, _CELL, 1)
+
+
 def unquoted(cell: Column) -> Column:
     """The cell without enclosing quotes; inside them, a doubled quote stands for one."""
     enclosed = cell.startswith('"') & cell.endswith('"') & (F.length(cell) > 1)
@@ -37,26 +47,47 @@ def unquoted(cell: Column) -> Column:
     return F.when(enclosed, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def trim_cells(cells: Column) -> Column:
-    """Each cell without enclosing quotes, and without padding outside or inside them."""
-    return F.transform(
-        F.transform(cells, unpadded),
-        lambda cell: F.when(cell.startswith('"'), unpadded(unquoted(cell))).otherwise(cell),
-    )
+def cell_text(cell: Column) -> Column:
+    """The cell without enclosing quotes, and without padding outside or inside them."""
+    padding = F.lit(_PADDING)
+    unpadded = F.btrim(cell, padding)
+    return F.when(cell.contains('"'), F.btrim(unquoted(unpadded), padding)).otherwise(unpadded)
 
 
-def cell_number(cell: Column) -> Column:
-    """The value of a trimmed cell in decimal or exponent notation, else null.
+def tidy_line(line: Column, width: int) -> Column:
+    """The line with exactly `width` cells, each a finite number, empty, or a stand-in such as `?` for text.
 
-    A plain cast would also take `28d`, `0x1p3` and `infinity`.
+    A number is in decimal or exponent notation; Spark's CSV parser alone would also take `28d` and
+    `0x1p3`. One match passes nearly every line, and only the rest are rewritten cell by cell,
+    which costs ten times as much.
     """
-    return F.when(cell.rlike(_DECIMAL), cell.try_cast("double"))
+    is_plain = line.rlike(rf"\A(?:{_PLAIN_LABEL}|{_PLAIN_NUMBER})(?:,{_PLAIN_NUMBER}){{{max(width - 1, 0)}}}+\z")
+    unlabelled = F.when(line >= "a", F.regexp_replace(line, rf"\A{_PLAIN_LABEL}", _TEXT)).otherwise(line)
+    cells = F.slice(F.concat(split_cells(line), F.array_repeat(F.lit(""), width)), 1, width)
+    rewritten = F.array_join(F.transform(F.transform(cells, cell_text), _tidy_cell), ",")
+    return F.when(is_plain, unlabelled).otherwise(rewritten)
+
+
+def tidy_numbers(tidy: Column, width: int) -> Column:
+    """The cells of a tidy line as a struct of doubles, each null unless it is finite."""
+    schema = ", ".join(f"_{place} double" for place in range(width))
+    return F.from_csv(F.replace(tidy, F.lit(_NON_FINITE), F.lit(_TEXT)), schema, {"nullValue": _TEXT})
+
+
+def tidy_shape(tidy: Column) -> Column:
+    """A tidy line with each run of digits as one zero. Its cells keep their types, and few lines differ."""
+    return F.regexp_replace(tidy, f"[-+0123456789{_PADDING}]+", "0")
+
+
+def shape_type(cell: Column) -> Column:
+    """The place in `CELL_TYPES` of a cell of a `tidy_shape`; null if it is empty."""
+    return F.when(cell == "0", 0).when(cell == _TEXT, 2).when(cell != "", 1)
 
 
-def cell_type(cell: Column, number: Column) -> Column:
-    """The place in `CELL_TYPES` of a trimmed cell whose finite value is `number`; null if it is empty."""
+def _tidy_cell(text: Column) -> Column:
     return (
-        F.when(~cell.contains(".") & cell.rlike(_INTEGER), 0)
-        .when(number.isNotNull() | cell.isin(*_NON_FINITE_WORDS), 1)
-        .when(cell != "", 2)
+        F.when((text == "") | (text.rlike(_DECIMAL) & is_finite(text.try_cast("double"))), text)
+        .when(text.rlike(_INTEGER), _HUGE_INTEGER)
+        .when(text.isin(*_NON_FINITE_WORDS), _NON_FINITE)
+        .otherwise(_TEXT)
     )

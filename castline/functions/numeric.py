@@ -22,8 +22,12 @@ def finite_or_null(value: Column) -> Column:
 
 
 def all_finite(names: Iterable[str]) -> Column:
-    """A filter that keeps rows in which every named column is finite."""
-    return F.expr(" AND ".join(f"abs(double({quoted(name)})) < double('inf')" for name in names))
+    """A filter that keeps rows in which every named column is finite.
+
+    Zero times a finite number is zero, and times anything else is not. A test for each column would
+    say the same, but for a wide table it generates a method too long for the JVM to compile.
+    """
+    return F.expr(" * ".join(["0D", *map(quoted, names)]) + " = 0")
 
 
 def all_present(names: Iterable[str]) -> Column:

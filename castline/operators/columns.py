@@ -25,3 +25,8 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     parse a message ten times over. It never does so with the output of a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def unpacked_once(rows: DataFrame, names: Iterable[str], struct: Column) -> DataFrame:
+    """Like `computed_once`, adding the fields of a struct as the columns `names`."""
+    return rows.select("*", F.inline(F.array(struct)).alias(*names))

@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castline.functions.cells import CELL_TYPES, cell_number, cell_type, split_cells, trim_cells, unquoted
-from castline.functions.numeric import finite_or_null, names_where
-from castline.operators.columns import computed_once
+from castline.functions.cells import CELL_TYPES, cell_text, shape_type, split_cells, tidy_line, tidy_numbers, unquoted
+from castline.functions.numeric import names_where
+from castline.operators.columns import unpacked_once
 
 # The most files whose layouts, an id and a few numbers each, are sent to every executor.
-MAX_BROADCAST_FILES = 200_000
+MAX_BROADCAST_FILES = 500_000
 
 
 def check_headers(headers: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -32,63 +32,75 @@ def check_headers(headers: DataFrame, required: Sequence[str]) -> DataFrame:
 def first_header(headers: DataFrame) -> list[str]:
     """The trimmed column names of the first file that has a header; none if no file has one."""
     first = headers.where(F.col("header_text").isNotNull()).agg(F.min_by("header_text", "file_id").alias("text"))
-    return first.select(trim_cells(split_cells(F.col("text")))).first()[0] or []
+    return first.select(F.transform(split_cells(F.col("text")), cell_text)).first()[0] or []
 
 
 def data_lines(lines: DataFrame, headers: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
-    """The data lines of the files listed in `headers`, each with its file's columns from there.
+    """The lines after their file's `header_no`, each with any further columns of its file in `headers`.
 
-    `headers` is counted first, so it should be materialised. If it is too long to broadcast, only
-    the lines of small files are shuffled: a large file would swamp its task, and there cannot be
-    more than `max_broadcast_files` files that each exceed that fraction of all rows.
+    `headers` lists every file and is read twice, so it should be materialised. Files that are laid
+    out like most others need no looking up, so normally only a few are broadcast and no line moves.
     """
-    layouts = headers.drop("header_text")
-    n_files, n_rows = layouts.agg(F.count("*"), F.sum("n_rows")).first()
-    if n_files <= max_broadcast_files:
-        joined = lines.join(F.broadcast(layouts), "file_id")
+    described = headers.drop("file_id", "header_text", "n_rows").columns
+    layouts = headers.select("file_id", "n_rows", F.struct(*described).alias("layout"))
+    usual, n_unusual, n_rows = (
+        layouts.groupBy("layout")
+        .agg(F.count("*").alias("n_files"), F.sum("n_rows").alias("n_rows"))
+        .agg(F.to_json(F.max_by("layout", "n_files")), F.sum("n_files") - F.max("n_files"), F.sum("n_rows"))
+        .first()
+    )
+    usual_layout = F.parse_json(F.lit(usual)).cast(layouts.schema.toNullable()["layout"].dataType)
+    if (n_unusual or 0) <= max_broadcast_files:
+        joined = lines.join(F.broadcast(layouts.where(F.col("layout") != usual_layout)), "file_id", "left")
     else:
-        is_large = F.col("n_rows") > n_rows // max_broadcast_files
-        large = F.broadcast(layouts.where(is_large))
-        small = layouts.where(~is_large).hint("shuffle_hash")
-        joined = lines.join(large, "file_id").union(lines.join(large, "file_id", "anti").join(small, "file_id"))
-    return joined.where(F.col("line_no") > F.col("header_no")).drop("header_no", "n_rows")
+        joined = _join_many_files(lines, layouts, n_rows // max_broadcast_files)
+    laid_out = joined.withColumn("layout", F.coalesce("layout", usual_layout)).select(*lines.columns, "layout.*")
+    return laid_out.where(F.col("line_no") > F.col("header_no")).drop("header_no")
 
 
-def parse_by_name(lines: DataFrame) -> DataFrame:
-    """Parse the cells at each line's `positions`, as found by `check_headers`. See `_parsed`."""
-    split = computed_once(lines, "cells", split_cells(F.col("line_text")))
-    return _parsed(split, F.transform("positions", lambda position: F.try_element_at("cells", position)))
+def _join_many_files(lines: DataFrame, files: DataFrame, large_from: int) -> DataFrame:
+    """A join that shuffles only the lines of small files, as a large file would swamp its task.
 
+    The caller picks `large_from` as a fraction of all rows, which bounds the number of large files.
+    """
+    is_large = F.col("n_rows") > large_from
+    large, small = F.broadcast(files.where(is_large)), files.where(~is_large).hint("shuffle_hash")
+    return lines.join(large, "file_id").union(lines.join(large, "file_id", "anti").join(small, "file_id"))
 
-def parse_by_position(lines: DataFrame, width: int) -> DataFrame:
-    """Parse the first `width` cells of each line; those a short line lacks are empty. See `_parsed`."""
-    split = computed_once(lines, "cells", split_cells(F.col("line_text")))
-    absent = F.array_repeat(F.lit(""), width - F.size("cells"))
-    fitted = F.when(F.size("cells") == width, F.col("cells")).otherwise(F.slice(F.concat("cells", absent), 1, width))
-    return _parsed(split, fitted)
 
+def tidy_by_name(lines: DataFrame, width: int) -> DataFrame:
+    """Add `tidy`, the `tidy_line` of the cells at the `width` `positions` that `check_headers` found."""
+    picked = ", ".join(f"try_element_at(cells, positions[{place}])" for place in range(width))
+    return (
+        lines.withColumn("cells", split_cells(F.col("line_text")))
+        .selectExpr("* EXCEPT (cells)", f"array_join(array({picked}), ',', '') AS tidy")
+        .withColumn("tidy", tidy_line(F.col("tidy"), width))
+    )
 
-def _parsed(lines: DataFrame, raw_cells: Column) -> DataFrame:
-    """Add three arrays of one length: trimmed `cells`, their finite `numbers` or null, and their `types`."""
-    trimmed = computed_once(lines, "cells", trim_cells(raw_cells))
-    numbers = F.transform(F.transform("cells", cell_number), finite_or_null)
-    return computed_once(trimmed, "numbers", numbers).withColumn("types", F.zip_with("cells", "numbers", cell_type))
 
+def tidy_by_position(lines: DataFrame, width: int) -> DataFrame:
+    """Add `tidy`, the `tidy_line` of the first `width` cells; those that a short line lacks are empty."""
+    return lines.withColumn("tidy", tidy_line(F.col("line_text"), width))
 
-def infer_types(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per column with the narrowest type that fits all its filled cells, and its empty count."""
-    cells = parsed.select(F.posexplode("types").alias("place", "type"), F.lit(1).alias("n"))
-    every_column = parsed.sparkSession.range(len(names), numPartitions=1).select(
-        F.col("id").cast("int"), F.lit(None), F.lit(0)
-    )
-    columns = (
-        cells.union(every_column)
-        .groupBy("place")
-        .agg(
-            F.max("type").alias("type"),
-            F.sum("n").alias("n_rows"),
-            (F.sum("n") - F.count("type")).alias("n_empty"),
-        )
+
+def with_numbers(tidied: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the columns `names`, one for each cell of `tidy`, with its finite value or null."""
+    return unpacked_once(tidied, names, tidy_numbers(F.col("tidy"), len(names)))
+
+
+def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per column with the narrowest type that fits all its filled cells, and its empty count.
+
+    Lines of one `shape` are counted first, so only a few are taken apart. An empty shape that counts
+    for nothing gives the columns their rows even when there are no lines.
+    """
+    no_line = lines.sparkSession.range(1, numPartitions=1).select(F.lit("," * len(names)), F.lit(0))
+    shapes = lines.select("shape", F.lit(1).alias("n")).union(no_line).groupBy("shape").agg(F.sum("n").alias("n"))
+    cells = shapes.select("n", F.posexplode(F.slice(F.split("shape", ","), 1, len(names))).alias("place", "cell"))
+    columns = cells.groupBy("place").agg(
+        F.max(shape_type(F.col("cell"))).alias("type"),
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(F.col("cell") == "", F.col("n"))).alias("n_empty"),
     )
     return columns.select(
         (F.col("place") + 1).alias("column_no"),

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from castline.functions.numeric import as_doubles, finite_or_null, is_finite
+from castline.functions.numeric import as_doubles, finite_or_null, is_finite, quoted
 from castline.sources.storage import checkpointed
 
 # A KLL sketch of this size errs in rank by less than 0.0004 of the values, 99 times in 100.
@@ -13,6 +13,9 @@ _SKETCH_SIZE = 8192
 _SKETCHES_PER_MERGE = 512
 _KEY_BUCKETS = 2**15
 
+# Turns the number of values into the positions wanted among them, from 1.
+Positions = Callable[[Column], Sequence[Column]]
+
 
 def _long_form(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A row per cell. Aggregating this compiles to a short loop, and beats one wide aggregate."""
@@ -25,37 +28,44 @@ def _name_at_place(columns: Sequence[str]) -> Column:
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each column, even of an empty table: counts of unusable values, and range and spread of the rest."""
-    every_column = rows.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id)", "double(NULL)", "0")
-    cells = _long_form(rows, columns).withColumn("n", F.lit(1)).union(every_column)
     n_nan = F.count_if(F.isnan("value"))
+    counts = {
+        "n_rows": F.count("*"),
+        "n_null": F.count("*") - F.count("value"),
+        "n_nan": n_nan,
+        "n_infinite": F.count("value") - F.count("finite") - n_nan,
+    }
     profile = (
-        cells.withColumn("finite", finite_or_null(F.col("value")))
+        _long_form(rows, columns)
+        .withColumn("finite", finite_or_null(F.col("value")))
         .groupBy("place")
         .agg(
-            F.sum("n").alias("n_rows"),
-            (F.sum("n") - F.count("value")).alias("n_null"),
-            n_nan.alias("n_nan"),
-            (F.count("value") - F.count("finite") - n_nan).alias("n_infinite"),
+            *(count.alias(name) for name, count in counts.items()),
             F.min("finite").alias("min_value"),
             F.max("finite").alias("max_value"),
             F.avg("finite").alias("mean_value"),
             F.stddev_samp("finite").alias("std_dev"),
         )
     )
-    return profile.select(_name_at_place(columns), "*")
+    places = rows.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id) AS place")
+    # `profile` has at most one row per column.
+    every_column = places.join(F.broadcast(profile), "place", "left").fillna(0, list(counts))
+    return every_column.select(_name_at_place(columns), "*")
 
 
 def approximate_cuts(rows: DataFrame, columns: Sequence[str], n_bins: int) -> DataFrame:
     """The values that cut each column's `n_values` finite values into `n_bins` nearly equal parts."""
+    finite = (f"IF(0D * {name} = 0, double({name}), NULL)" for name in map(quoted, columns))
+    per_column = F.expr("array(" + ", ".join(f"kll_sketch_agg_double({x}, {_SKETCH_SIZE})" for x in finite) + ")")
     sketches = (
-        _long_form(rows, columns)
-        .where(is_finite("value"))
-        .withColumn("branch", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
-        .groupBy("place", "branch")
-        .agg(F.kll_sketch_agg_double("value", _SKETCH_SIZE).alias("sketch"))
+        rows.withColumn("branch", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy("branch")
+        .agg(per_column.alias("sketches"))
+        .select(F.posexplode("sketches").alias("place", "sketch"))
         .groupBy("place")
         .agg(F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
         .withColumn("n_values", F.kll_sketch_get_n_double("sketch"))
+        .where(F.col("n_values") > 0)
     )
     cuts = F.kll_sketch_get_quantile_double("sketch", F.lit([cut / n_bins for cut in range(1, n_bins)]))
     return sketches.select("place", "n_values", F.posexplode(cuts).alias("cut", "cut_value")).select(
@@ -63,37 +73,41 @@ def approximate_cuts(rows: DataFrame, columns: Sequence[str], n_bins: int) -> Da
     )
 
 
-def order_statistics(
-    rows: DataFrame, columns: Sequence[str], positions: Callable[[Column], Sequence[Column]]
-) -> DataFrame:
-    """The exact values at given positions in each column's ascending finite values.
+def order_statistics(rows: DataFrame, columns: Sequence[str], positions: Positions) -> DataFrame:
+    """`values_at_positions` for the finite values of each column: `column_name`, `pick` and `value`."""
+    found = values_at_positions(_long_form(rows, columns).where(is_finite("value")), positions)
+    return found.select(_name_at_place(columns), "pick", "value")
+
+
+def values_at_positions(values: DataFrame, positions: Positions) -> DataFrame:
+    """The exact `value` at given ascending positions in each of a few groups of any size, numbered by `place`.
 
-    `positions` turns a column's count into the positions wanted, from 1. The result has
-    `column_name`, `pick` (the index in that list) and `value`. Distinct values are counted and cut
-    into sorted slices; a value's position is the size of all earlier slices plus its place in its own.
+    The result has `place`, the group's `total`, `pick` (the index of the position) and `value`.
+    Distinct values are counted and cut into sorted slices; a value's position is the size of all
+    earlier slices plus its position in its own.
     """
-    counts = _long_form(rows, columns).where(is_finite("value")).groupBy("place", "value").agg(F.count("*").alias("n"))
+    counts = values.groupBy("place", "value").agg(F.count("*").alias("n"))
     # Slice limits come from a sample, so they must be fixed before the slices are used twice.
     sliced = checkpointed(counts.repartitionByRange("place", "value").withColumn("slice", F.spark_partition_id()))
 
-    column = Window.partitionBy("place")
+    group = Window.partitionBy("place")
     sizes = sliced.groupBy("place", "slice").agg(F.sum("n").alias("size"))
     extents = sizes.withColumns(
-        {"before": F.sum("size").over(column.orderBy("slice")) - F.col("size"), "total": F.sum("size").over(column)}
+        {"before": F.sum("size").over(group.orderBy("slice")) - F.col("size"), "total": F.sum("size").over(group)}
     )
     wanted = (
         extents.select("*", F.posexplode(F.array(*positions(F.col("total")))).alias("pick", "position"))
         .withColumn("within", F.col("position") - F.col("before"))
         .where(F.col("within").between(1, F.col("size")))
-        .select("place", "slice", "pick", "within")
+        .select("place", "slice", "total", "pick", "within")
     )
-    # `wanted` has one row per column and position, so each window below covers a single slice.
+    # `wanted` has one row per group and position, so each window below covers a single slice.
     reached = F.sum("n").over(Window.partitionBy("place", "pick").orderBy("value"))
     return (
         sliced.join(F.broadcast(wanted), ["place", "slice"])
         .withColumn("reached", reached)
         .where((F.col("reached") - F.col("n") < F.col("within")) & (F.col("within") <= F.col("reached")))
-        .select(_name_at_place(columns), "pick", "value")
+        .select("place", "total", "pick", "value")
     )
 
 

@@ -1,21 +1,24 @@
 """Loading CSV files into typed tables, and checks to run on the files before training."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.domain import concrete, news
-from castline.functions.numeric import quoted
+from castline.functions.cells import cell_text, first_cell, tidy_shape
+from castline.functions.numeric import all_present, quoted
 from castline.operators.columns import DataError, require_columns
 from castline.operators.csv_parsing import (
     check_headers,
     data_lines,
     first_header,
     infer_types,
-    parse_by_name,
-    parse_by_position,
+    tidy_by_name,
+    tidy_by_position,
+    with_numbers,
 )
 from castline.sources.csv_files import CsvFiles, read_csv_files
 from castline.sources.storage import checkpointed, scratch_folder, staged
@@ -35,14 +38,17 @@ class LoadedLines:
     header_names: list[str]
 
     def usable(self) -> DataFrame:
-        return self.lines.where("usable").drop("usable", "types", "line_text")
+        return self.lines.where("usable").drop("usable", "shape", "line_text")
 
     def rejected(self) -> DataFrame:
         return self.lines.where(~F.col("usable")).select("file_id", "line_no", "line_text")
 
-    def staged(self) -> "LoadedLines":
-        """The same lines, parsed once and stored for steps that read them repeatedly."""
-        return LoadedLines(staged(self.lines, "csv-lines"), self.header_names)
+    def staged(self, strict: bool = False) -> "LoadedLines":
+        """The same lines, parsed once and stored for repeated reading. With `strict`, an unusable one is an error."""
+        stored = LoadedLines(staged(self.lines, "csv-lines"), self.header_names)
+        if strict and (line := stored.rejected().first()):
+            raise DataError(f"file {line.file_id} has an unusable line: {line.line_text}")
+        return stored
 
     def summary(self) -> dict:
         """The inferred schema, and how many data lines there are and can be used."""
@@ -71,36 +77,37 @@ def concrete_layouts(files: CsvFiles, require_any: bool = True) -> DataFrame:
 def load_concrete(files: CsvFiles, layouts: DataFrame | None = None) -> LoadedLines:
     """The lines of the accepted concrete files. One is usable if its nine required cells are numeric."""
     layouts = concrete_layouts(files) if layouts is None else layouts
-    accepted = layouts.where("accepted").select("file_id", "header_no", "n_rows", "positions")
-    parsed = parse_by_name(data_lines(files.lines, accepted))
-    values = [f"numbers[{place}] AS {name}" for place, name in enumerate(concrete.VALUES)]
-    return LoadedLines(_typed(parsed, values, _all_numeric(F.col("numbers"))), _REQUIRED_HEADERS)
+    # No line comes after a null `header_no`, which leaves the refused files out.
+    accepted = layouts.selectExpr("file_id", "n_rows", "IF(accepted, header_no, NULL) AS header_no", "positions")
+    tidied = tidy_by_name(data_lines(files.lines, accepted), len(_REQUIRED_HEADERS))
+    parsed = with_numbers(tidied, concrete.VALUES)
+    return LoadedLines(_judged(parsed, concrete.VALUES, all_present(concrete.VALUES)), _REQUIRED_HEADERS)
 
 
 def load_news(files: CsvFiles) -> LoadedLines:
-    """The lines of news files, whose columns go by position and are named, in lower case, by the first header.
+    """The lines of news files: the url first, then numbers, named in lower case after the first header.
 
     A line is usable if every cell but the url is numeric and its shares have a logarithm.
     """
-    parsed, header = _parse_news(files)
+    tidied, header = _tidy_news(files)
     names = [name.lower() for name in header]
     require_columns(names, ["url", "shares"])
-    values = [
-        f"nullif(cells[{place}], '') AS url" if name == "url" else f"numbers[{place}] AS {quoted(name)}"
-        for place, name in enumerate(names)
-    ]
-    measurements = F.filter("numbers", lambda _, place: place != names.index("url"))
-    return LoadedLines(_typed(parsed, values, _all_numeric(measurements) & news.has_target()), header)
+    if names[0] != "url":
+        raise DataError(f"the first column must be url, not {header[0]}")
+    url = F.nullif(cell_text(first_cell(F.col("line_text"))), F.lit(""))
+    parsed = with_numbers(tidied, names).withColumn("url", url)
+    return LoadedLines(_judged(parsed, names, all_present(names[1:]) & news.has_target()), header)
 
 
-def ingest_concrete(spark: SparkSession, source: str, output: str) -> DataFrame:
+def ingest_concrete(spark: SparkSession, source: str, output: str, strict: bool = False) -> DataFrame:
     """Load concrete CSV files into the table `tests` under `output`, replacing an earlier load.
 
-    Lines that cannot be used go to `quarantine`, and files that lack a column to `refused_files`.
+    Lines that cannot be used go to `quarantine`, or with `strict` are an error. Files that lack a
+    column are listed in `refused_files`.
     """
     files = read_csv_files(spark, source)
     layouts = concrete_layouts(files)
-    loaded = load_concrete(files, layouts).staged()
+    loaded = load_concrete(files, layouts).staged(strict)
     refused = layouts.where(~F.col("accepted")).select("file_id", "missing_columns", "n_rows")
     replace_table(refused, f"{output}/refused_files")
     replace_table(loaded.rejected(), f"{output}/quarantine")
@@ -121,21 +128,18 @@ def concrete_csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of the news CSV files, judged on all lines, to show where text spoils a number column."""
-    return infer_types(*_parse_news(read_csv_files(spark, table_path(data_dir, "news_csv"))))
+    tidied, header = _tidy_news(read_csv_files(spark, table_path(data_dir, "news_csv")))
+    return infer_types(tidied.withColumn("shape", tidy_shape(F.col("tidy"))), header)
 
 
-def _parse_news(files: CsvFiles) -> tuple[DataFrame, list[str]]:
+def _tidy_news(files: CsvFiles) -> tuple[DataFrame, list[str]]:
     headers = checkpointed(files.headers)
     header = first_header(headers)
-    return parse_by_position(data_lines(files.lines, headers), len(header)), header
+    return tidy_by_position(data_lines(files.lines, headers), len(header)), header
 
 
-def _all_numeric(numbers: Column) -> Column:
-    return F.forall(numbers, lambda number: number.isNotNull())
-
-
-def _typed(parsed: DataFrame, values: list[str], usable: Column) -> DataFrame:
-    """The parsed lines with a column per value. Only an unusable line keeps its text."""
-    judged = parsed.selectExpr("file_id", "line_no", "line_text", "types", "numbers", *values)
-    judged = judged.withColumn("usable", usable).drop("numbers")
-    return judged.withColumn("line_text", F.when(~F.col("usable"), F.col("line_text")))
+def _judged(parsed: DataFrame, values: Sequence[str], usable: Column) -> DataFrame:
+    """The lines with their `values`, their `shape` and whether they are `usable`. Only the others keep their text."""
+    text, shape = F.when(~F.col("usable"), F.col("line_text")), tidy_shape(F.col("tidy"))
+    judged = parsed.withColumn("usable", usable).withColumns({"line_text": text, "shape": shape})
+    return judged.selectExpr("file_id", "line_no", "line_text", "shape", *map(quoted, values), "usable")

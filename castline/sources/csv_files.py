@@ -56,6 +56,22 @@ def read_csv_files(spark: SparkSession, path: str) -> CsvFiles:
     return CsvFiles(scanned.headers.withColumn("header_no", F.lit(-1)), _numbered(_with_origin(data_lines)))
 
 
+def read_csv_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Well-kept CSV files as one table, with names and cells trimmed; a file with another header is an error.
+
+    Types are inferred in a pass of their own, which giving `schema` saves.
+    """
+    trimmed = {"ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
+    rows = spark.read.csv(path, schema, header=True, inferSchema=True, enforceSchema=False, escape='"', **trimmed)
+    return rows.toDF(*(name.strip() for name in rows.columns))
+
+
+def read_rows(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The table at `path`: as by `read_csv_table` if the path ends in `.csv`, and otherwise Parquet."""
+    read = read_csv_table if path.rstrip("/").endswith((".csv", ".csv.gz")) else read_files
+    return read(spark, path, schema)
+
+
 def watch_csv_files(spark: SparkSession, path: str, handle: Callable[[CsvFiles, int], None]) -> DataStreamWriter:
     """A stream that passes each batch of newly landed files to `handle`, with the batch's number.
 
