@@ -8,77 +8,24 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from castline.catalog import MONITORS, REPORTS, TOPIC_MONITORS
 from castline.operators.columns import DataError
 from castline.operators.estimators import STRENGTH_CLASSIFIERS, STRENGTH_REGRESSORS
-from castline.plans import articles, importance, ingest, quality, scoring, selection, specimens, traffic, training
+from castline.plans import ingest, scoring, selection, sending, training
 from castline.session import build_session
+from castline.sources.csv_files import read_rows
 from castline.sources.tables import replace_table
 from castline.sources.topics import KafkaTopic, topic_at
-from castline.streaming import lab_monitors, reply_monitors, request_monitors
 from castline.streaming.retraining import Retrainer
 from castline.streaming.running import keep_running
 from castline.streaming.worker import Worker
 
 _ROWS_SHOWN = 100
 
-
-def _by_name(*jobs: Callable) -> dict[str, Callable]:
-    return {job.__name__: job for job in jobs}
-
-
-REPORTS = _by_name(
-    ingest.concrete_csv_header_check,
-    ingest.news_csv_schema,
-    specimens.concrete_column_profile,
-    specimens.strength_class_rows,
-    specimens.strength_class_distribution,
-    specimens.holdout_split,
-    specimens.class_label_dictionary,
-    specimens.class_label_encode,
-    specimens.concrete_feature_vectors,
-    articles.keyed_holdout_split,
-    articles.news_training_vectors,
-    articles.news_invalid_rows,
-    articles.news_scaler_fit,
-    articles.news_scaled_features,
-    articles.news_target_skew,
-    articles.news_feature_correlation,
-    articles.news_feature_quantiles,
-    selection.compare_strength_regressors,
-    selection.compare_strength_classifiers,
-    selection.linear_cross_validation,
-    selection.boosting_loss_curve,
-    importance.linear_strength_coefficients,
-    importance.strength_feature_importance,
-    importance.news_feature_importance,
-    scoring.model_save_reload,
-    scoring.strength_age_curve,
-    traffic.request_decode,
-    traffic.request_routing_report,
-    traffic.request_distinct_counts,
-    traffic.request_heavy_keys,
-    traffic.request_feature_drift,
-    quality.reply_decode,
-    quality.regression_metrics,
-    quality.rmse_bootstrap_interval,
-    quality.largest_prediction_errors,
-    quality.classification_metrics,
-    quality.class_precision_recall,
-    quality.confusion_matrix,
-    quality.confidence_calibration,
-)
-
-MONITORS = _by_name(
-    request_monitors.stream_request_gate,
-    request_monitors.stream_request_quarantine,
-    request_monitors.stream_out_of_range_requests,
-    request_monitors.stream_request_rates,
-    request_monitors.stream_predicted_class_counts,
-    reply_monitors.stream_latest_reply_upsert,
-    reply_monitors.stream_daily_error,
-    lab_monitors.stream_class_distribution,
-    lab_monitors.stream_linear_refit,
-)
+_CSV_HELP = "CSV files, or a .parquet archive of their lines"
+_DATA_HELP = "the folder that holds the tables"
+_TOPIC_HELP = "kafka://host:port/topic[?option=value&...], or a folder"
+_CAUGHT_UP_HELP = "stop once all present input is handled"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -86,77 +33,100 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("castline").setLevel(logging.INFO)
     with_kafka = any(isinstance(value, KafkaTopic) for value in vars(args).values())
-    with build_session(f"castline-{args.command}", dict(args.conf), with_kafka) as spark:
+    with build_session(f"castline-{args.command}", dict(args.conf), with_kafka, args.log_level) as spark:
         try:
             args.run(spark, args)
-        except (DataError, FileExistsError) as fault:
+        except (DataError, FileExistsError, FileNotFoundError) as fault:
             raise SystemExit(f"castline: {fault}") from fault
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="castline", description=__doc__)
-    parser.add_argument("--conf", **_PAIRS, help="a Spark setting; may be repeated")
+    _add_pairs(parser, "--conf", "a Spark setting")
+    parser.add_argument("--log-level", choices=["ERROR", "WARN", "INFO", "DEBUG"], default="WARN", help="for Spark")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable, **paths: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, **required: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(
             name, help=run.__doc__, description=run.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
         )
         sub.set_defaults(run=run)
-        for option, meaning in paths.items():
-            sub.add_argument(f"--{option}", required=True, help=meaning)
+        for option, meaning in required.items():
+            sub.add_argument(f"--{option.replace('_', '-')}", required=True, help=meaning)
         return sub
 
-    csv = "CSV files, or a .parquet archive of their lines"
-    data = "the folder that holds the tables"
-    results = "the folder for the model, its predictions and the report"
-    command("ingest", _ingest, input=csv, output="the folder for the table and the quarantine")
-    command("tune", _tune, data=data, output="the folder for the winning model")
-    command("score", _score, model="a saved model", input="a Parquet table", output="the table of scores")
+    _add_training_commands(command)
+    _add_serving_commands(command)
+    _add_reporting_commands(command)
+    return parser
 
-    classifier = command("train-classifier", _train_classifier, input=csv, output=results)
+
+def _add_training_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
+    results = "the folder for the model, its predictions and the report"
+    load = command("ingest", _ingest, input=_CSV_HELP, output="the folder for the table and the quarantine")
+    classifier = command("train-classifier", _train_classifier, input=_CSV_HELP, output=results)
     classifier.add_argument("--kind", choices=STRENGTH_CLASSIFIERS, default="rf")
-    regressor = command("train-regressor", _train_regressor, input=csv, output=results)
+    regressor = command("train-regressor", _train_regressor, input=_CSV_HELP, output=results)
     regressor.add_argument("--kind", choices=STRENGTH_REGRESSORS, default="rf")
-    popularity = command("train-news", _train_news, input=csv, output=results)
-    popularity.add_argument("--strict", action="store_true", help="stop at an unusable line")
+    popularity = command("train-news", _train_news, input=_CSV_HELP, output=results)
+    for sub in (load, classifier, regressor, popularity):
+        sub.add_argument("--strict", action="store_true", help="stop at an unusable line")
     for sub in (classifier, regressor, popularity):
-        sub.add_argument("--set", **_PAIRS, help="an MLlib parameter, such as numTrees=50; may be repeated")
+        sub.add_argument("--sampled-split", action="store_true", help="hold out with Spark's randomSplit")
+        _add_pairs(sub, "--set", "an MLlib parameter, such as numTrees=50")
 
-    serve = command("serve", _serve, model="a saved model, or its releases", progress="the folder for progress")
-    serve.add_argument("--model-name", required=True, help="the name by which requests ask for the model")
-    for end in ("source", "destination"):
-        serve.add_argument(f"--{end}", required=True, type=topic_at, help="kafka://host:port/topic, or a folder")
+    command("tune", _tune, data=_DATA_HELP, output="the folder for the winning model")
+    retrain = command("retrain", _retrain, input=_CSV_HELP, output="the folder for tests, releases and decisions")
+    retrain.add_argument("--until-caught-up", action="store_true", help=_CAUGHT_UP_HELP)
+
+
+def _add_serving_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
+    name, table = "the name by which requests ask for the model", "a Parquet table, or CSV files ending in .csv"
+    command("describe", _describe, model="a saved model")
+    score = command("score", _score, model="a saved model", input=table, output="the table of scores")
+    send = command("send", _send, input=table, id_column="the column that holds the request ids", model_name=name)
+    for sub in (score, send):
+        sub.add_argument("--schema", help="the input's columns, such as 'id string, Age int', instead of inferring them")
+
+    serve = command(
+        "serve", _serve, model="a saved model, or its releases", model_name=name, progress="the folder for progress"
+    )
+    serve.add_argument("--source", required=True, type=topic_at, help=_TOPIC_HELP)
+    for sub in (send, serve):
+        sub.add_argument("--destination", required=True, type=topic_at, help=_TOPIC_HELP)
     serve.add_argument("--start", choices=["latest", "earliest"], default="latest", help="where a first start begins")
     serve.add_argument("--once-per-request", action="store_true", help="do not answer resent requests again")
     serve.add_argument("--finite-only", action="store_true", help="do not answer NaN or infinite features")
     serve.add_argument("--follow-releases", action="store_true", help="always score with the newest release")
+    serve.add_argument("--probability-as-array", action="store_true", help="do not nest probabilities in a string")
+    serve.add_argument("--until-caught-up", action="store_true", help=_CAUGHT_UP_HELP)
 
-    retrain = command("retrain", _retrain, input=csv, output="the folder for tests, releases and decisions")
-    monitor = command("monitor", _monitor, data=data, output="the folder for the table and its progress")
-    for sub in (serve, retrain, monitor):
-        sub.add_argument("--until-caught-up", action="store_true", help="stop once all present input is handled")
 
-    report = command("report", _report, data=data)
+def _add_reporting_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
+    report = command("report", _report, data=_DATA_HELP)
     report.add_argument("--output", help="write the result as this table instead of showing it")
+    monitor = command("monitor", _monitor, data=_DATA_HELP, output="the folder for the table and its progress")
+    monitor.add_argument("--topic", type=topic_at, help=f"follow this instead of the stored messages: {_TOPIC_HELP}")
+    monitor.add_argument("--until-caught-up", action="store_true", help=_CAUGHT_UP_HELP)
     for sub, jobs in ((report, REPORTS), (monitor, MONITORS)):
         sub.add_argument("name", choices=jobs, metavar="name", help="one of those listed below")
         sub.epilog = "\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
-    return parser
-
 
-def _pair(text: str) -> tuple[str, str]:
-    name, equals, value = text.partition("=")
-    if not equals:
-        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text}")
-    return name, value
 
+def _add_pairs(parser: argparse.ArgumentParser, option: str, meaning: str) -> None:
+    def pair(text: str) -> tuple[str, str]:
+        name, equals, value = text.partition("=")
+        if not equals:
+            raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text}")
+        return name, value
 
-_PAIRS = {"action": "append", "default": [], "type": _pair, "metavar": "NAME=VALUE"}
+    parser.add_argument(
+        option, action="append", default=[], type=pair, metavar="NAME=VALUE", help=f"{meaning}; may be repeated"
+    )
 
 
-def _settings(args: argparse.Namespace) -> dict:
-    """The `--set` parameters, with numbers and booleans read as such."""
+def _training_options(args: argparse.Namespace) -> dict:
+    """The switches of a training job and its `--set` parameters, with numbers and booleans read as such."""
 
     def typed(value: str) -> object:
         try:
@@ -164,27 +134,28 @@ def _settings(args: argparse.Namespace) -> dict:
         except ValueError:
             return value
 
-    return {name: typed(value) for name, value in args.set}
+    settings = {name: typed(value) for name, value in args.set}
+    return {"strict": args.strict, "sampled_split": args.sampled_split, **settings}
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load concrete CSV files into a typed table."""
-    ingest.ingest_concrete(spark, args.input, args.output)
+    ingest.ingest_concrete(spark, args.input, args.output, args.strict)
 
 
 def _train_classifier(spark: SparkSession, args: argparse.Namespace) -> None:
     """Learn strength classes from concrete CSV files."""
-    training.train_classifier(spark, args.input, args.output, args.kind, **_settings(args))
+    training.train_classifier(spark, args.input, args.output, args.kind, **_training_options(args))
 
 
 def _train_regressor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Learn strength from concrete CSV files."""
-    training.train_regressor(spark, args.input, args.output, args.kind, **_settings(args))
+    training.train_regressor(spark, args.input, args.output, args.kind, **_training_options(args))
 
 
 def _train_news(spark: SparkSession, args: argparse.Namespace) -> None:
     """Learn how often articles are shared from news CSV files."""
-    training.train_popularity(spark, args.input, args.output, args.strict, **_settings(args))
+    training.train_popularity(spark, args.input, args.output, **_training_options(args))
 
 
 def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -192,9 +163,24 @@ def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
     selection.tune_strength_forest(spark, args.data, args.output).show(truncate=False)
 
 
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Retrain the concrete forests as files land, and release the winners."""
+    Retrainer(spark, args.input, args.output).job().run(follow=not args.until_caught_up)
+
+
+def _describe(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print a saved model's version, stages, payload and classes."""
+    print(json.dumps(scoring.describe_model(spark, args.model), indent=2))
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a saved model's prediction to every row of a table."""
-    scoring.score_table(spark.read.parquet(args.input), args.model, args.output)
+    scoring.score_table(read_rows(spark, args.input, args.schema), args.model, args.output)
+
+
+def _send(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Send a scoring request for every row of a table."""
+    sending.send_requests(read_rows(spark, args.input, args.schema), args.id_column, args.model_name, args.destination)
 
 
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -209,6 +195,7 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
         once_per_request=args.once_per_request,
         finite_only=args.finite_only,
         follow_releases=args.follow_releases,
+        probability_as_array=args.probability_as_array,
     )
     if args.until_caught_up:
         worker.catch_up(spark)
@@ -216,16 +203,6 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
         keep_running(partial(worker.start, spark))
 
 
-def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Retrain the concrete forests as files land, and release the winners."""
-    Retrainer(spark, args.input, args.output).job().run(follow=not args.until_caught_up)
-
-
-def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep a monitoring table up to date until stopped."""
-    MONITORS[args.name](spark, args.data, args.output, follow=not args.until_caught_up).show(_ROWS_SHOWN)
-
-
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report on the stored tables."""
     result = REPORTS[args.name](spark, args.data)
@@ -233,3 +210,11 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
         replace_table(result, args.output)
     else:
         result.show(_ROWS_SHOWN, truncate=False)
+
+
+def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a monitoring table up to date until stopped."""
+    if args.topic and args.name not in TOPIC_MONITORS:
+        raise SystemExit(f"castline: {args.name} reads no topic")
+    topic = {"topic": args.topic} if args.topic else {}
+    MONITORS[args.name](spark, args.data, args.output, follow=not args.until_caught_up, **topic).show(_ROWS_SHOWN)

@@ -16,9 +16,23 @@ from castline.sources.storage import checkpointed
 
 T = TypeVar("T")
 
-# Every task of a tree learner sends statistics for every open node, so tiny tasks cost more than they save.
-MIN_TASK_ROWS = 4_000
+# A tree learner keeps a few bytes per row and tree, which limits the rows that one task can hold.
 MAX_TASK_ROWS = 1_000_000
+_ROWS_PER_SQUARED_TASK = 800
+
+_NO_ROWS = "there are no usable rows to train on"
+
+
+def training_tasks(n_rows: int, cores: int) -> int:
+    """How many tasks a learner should have.
+
+    However few its rows, each task of a tree learner shuffles statistics for every open node. So
+    tasks grow in size as fast as in number, and outnumber the cores, in whole waves, only when full.
+    """
+    needed = math.ceil(n_rows / MAX_TASK_ROWS)
+    if needed > cores:
+        return math.ceil(needed / cores) * cores
+    return max(needed, min(cores, math.ceil(math.sqrt(n_rows / _ROWS_PER_SQUARED_TASK))))
 
 
 def training_set(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
@@ -29,10 +43,15 @@ def training_set(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     """
     n_rows = rows.count() if n_rows is None else n_rows
     if n_rows == 0:
-        raise DataError("there are no usable rows to train on")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(n_rows / MIN_TASK_ROWS)), math.ceil(n_rows / MAX_TASK_ROWS))
-    return checkpointed(rows.repartition(tasks))
+        raise DataError(_NO_ROWS)
+    return checkpointed(rows.repartition(training_tasks(n_rows, rows.sparkSession.sparkContext.defaultParallelism)))
+
+
+def require_rows(rows: DataFrame) -> DataFrame:
+    """The rows as they are, for a learner that needs a single pass; an error if there are none."""
+    if rows.isEmpty():
+        raise DataError(_NO_ROWS)
+    return rows
 
 
 def fit_regressor(rows: DataFrame, features: Sequence[str], target: str, estimator: Estimator) -> PipelineModel:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castline.functions.numeric import all_present, quoted
-from castline.operators.columns import computed_once
+from castline.operators.columns import unpacked_once
 
 _FAULT = "_fault"
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": _FAULT}
@@ -32,11 +32,10 @@ def parse_values(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """
     text = F.col("msg_value").cast("string")
     schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in {**fields, _FAULT: "string"}.items())
-    parsed = computed_once(messages, "body", F.from_json(text, schema, _JSON_OPTIONS))
+    parsed = messages.withColumn("body", F.from_json(text, schema, _JSON_OPTIONS))
     syntax_fault = F.from_json(text, f"{_FAULT} string", _JSON_OPTIONS)[_FAULT]
     intact = F.col("body")[_FAULT].isNull() | syntax_fault.isNull()
-    checked = computed_once(parsed, "body", F.when(intact, F.col("body")))
-    return checked.selectExpr(*map(quoted, messages.columns), *(f"body.{quoted(name)}" for name in fields))
+    return unpacked_once(parsed, [*fields, _FAULT], F.when(intact, F.col("body"))).drop("body", _FAULT)
 
 
 def may_name(models: Iterable[str]) -> Column:
@@ -55,8 +54,7 @@ def decode_requests(messages: DataFrame, payload_names: Mapping[str, str]) -> Da
     """Add `request_id`, `model` and a double column per feature. `payload_names` maps columns to JSON names."""
     payload = "struct<" + ", ".join(f"{quoted(name)}: double" for name in payload_names.values()) + ">"
     parsed = parse_values(messages, {"request_id": "string", "model": "string", "payload": payload})
-    features = (f"payload.{quoted(name)} AS {quoted(column)}" for column, name in payload_names.items())
-    return parsed.selectExpr("* EXCEPT (payload)", *features)
+    return unpacked_once(parsed, payload_names, F.col("payload")).drop("payload")
 
 
 def is_complete(features: Iterable[str]) -> Column:
@@ -70,13 +68,26 @@ def complete_requests(messages: DataFrame, models: Sequence[str], payload_names:
     return requests.where(F.col("model").isin(*models) & is_complete(payload_names))
 
 
-def encode_replies(scored: DataFrame, *audit: Column) -> DataFrame:
+def encode_requests(rows: DataFrame, request_id: Column, model: str, payload_names: Mapping[str, str]) -> DataFrame:
+    """A request message for each row, keyed by its id and stamped now. A value that is no number is left out."""
+    features = (f"try_cast({quoted(column)} AS double) AS {quoted(name)}" for column, name in payload_names.items())
+    request_id, payload = request_id.cast("string"), F.expr(f"struct({', '.join(features)})")
+    body = F.struct(request_id.alias("request_id"), F.lit(model).alias("model"), payload.alias("payload"))
+    return rows.select(
+        request_id.cast("binary").alias("msg_key"),
+        F.to_json(body, {"ignoreNullFields": "true"}).cast("binary").alias("msg_value"),
+        F.current_timestamp().alias("msg_ts"),
+    )
+
+
+def encode_replies(scored: DataFrame, *audit: Column, probability_as_array: bool = False) -> DataFrame:
     """Reply messages for scored requests, stamped now, with the request's position and any `audit` columns."""
     if "probability" in scored.columns:
         decoded = "predicted_class" if "predicted_class" in scored.columns else "prediction"
+        probability = vector_to_array(F.col("probability"))
         answer = [
             F.col(decoded).cast("string").alias("prediction"),
-            F.to_json(vector_to_array(F.col("probability"))).alias("probability"),
+            (probability if probability_as_array else F.to_json(probability)).alias("probability"),
         ]
     else:
         answer = [F.col("prediction")]

@@ -43,12 +43,16 @@ def classification_outcomes(replies: DataFrame, results: DataFrame, with_probabi
     )
 
 
+def last_results(results: DataFrame) -> DataFrame:
+    """The last report for each `request_id`, as the struct `result`."""
+    return results.groupBy("request_id").agg(F.max(ordered_result()).alias("result"))
+
+
 def _pairs(replies: DataFrame, results: DataFrame, model: str, fields: Mapping[str, str]) -> DataFrame:
     last_replies = (
         replies_of(replies, model, fields).groupBy("request_id").agg(F.max(ordered_reply(*fields)).alias("reply"))
     )
-    last_results = results.groupBy("request_id").agg(F.max(ordered_result()).alias("result"))
     # Both sides leave their aggregation partitioned and sorted by the id, so merging them moves nothing.
-    return last_replies.join(last_results.hint("merge"), "request_id").select(
+    return last_replies.join(last_results(results).hint("merge"), "request_id").select(
         "request_id", *(f"reply.{name}" for name in fields), "result.strength"
     )

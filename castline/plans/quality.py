@@ -5,14 +5,19 @@ from pyspark.sql import functions as F
 
 from castline.domain import concrete
 from castline.domain.concrete import STRENGTH_CLASSES
+from castline.functions.numeric import is_finite
+from castline.functions.utc import utc_week
 from castline.operators import metrics
 from castline.operators.columns import computed_once
 from castline.operators.messages import numeric_prediction, parse_values, probabilities, utf8
-from castline.operators.outcomes import classification_outcomes, regression_outcomes
+from castline.operators.outcomes import classification_outcomes, last_results, regression_outcomes
+from castline.operators.profiling import values_at_positions
 from castline.sources.tables import read_table
 
 WORST_MISSES_PER_CLASS = 10
+SAFE_PERCENT = 95
 _CONFIDENCE_BINS = 10
+_MICROSECONDS_PER_DAY = 86_400_000_000
 
 
 def reply_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +64,45 @@ def largest_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def strength_safety_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each class that the regressor predicts, the MPa to subtract so that 95% of the specimens reach the rest.
+
+    Strength classes are defined by the value that 95% of specimens exceed, whereas the regressor
+    predicts a mean. The margin is the exact 95th percentile of prediction minus measured strength.
+    """
+    overratings = regression_outcomes(*_evidence(spark, data_dir)).select(
+        STRENGTH_CLASSES.rank(F.col("prediction")).alias("place"),
+        (F.col("prediction") - F.col("strength")).alias("value"),
+    )
+    return values_at_positions(overratings, lambda n: [F.ceil(n * SAFE_PERCENT / 100)]).select(
+        STRENGTH_CLASSES.name_of_rank(F.col("place")).alias("predicted_class"),
+        F.col("total").alias("n_pairs"),
+        F.col("value").alias("margin"),
+    )
+
+
+def lab_result_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By model and week of last reply, how many answered requests the laboratory has reported on, and how soon.
+
+    The quality figures rest on the `n_measured` alone, so they say little about a week that has few.
+    """
+    messages, results = _evidence(spark, data_dir)
+    replies = parse_values(messages, {"model": "string", "request_id": "string"}).dropna(subset=["model", "request_id"])
+    answered = replies.groupBy("model", "request_id").agg(F.max("msg_ts").alias("answered_at"))
+    measured = is_finite("result.strength")
+    wait = (F.unix_micros("result.reported_at") - F.unix_micros("answered_at")) / _MICROSECONDS_PER_DAY
+    return (
+        answered.join(last_results(results).hint("merge"), "request_id", "left")
+        .groupBy("model", utc_week("answered_at").alias("week_start"))
+        .agg(
+            F.count("*").alias("n_requests"),
+            F.count("result").alias("n_reported"),
+            F.count_if(measured).alias("n_measured"),
+            F.avg(F.when(measured, wait)).alias("mean_wait_days"),
+        )
+    )
+
+
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and weighted precision, recall and F1 of the served class predictions."""
     return metrics.classification_scores(classification_outcomes(*_evidence(spark, data_dir)), "actual_class")

@@ -1,6 +1,6 @@
 """What the reports on served predictions return, in DuckDB SQL."""
 
-from castline.sources.tables_sql import CLASSIFIER, OUTCOMES, REGRESSOR, REPLIES, rank_of_class
+from castline.sources.tables_sql import CLASSIFIER, OUTCOMES, REGRESSOR, REPLIES, class_name, rank_of_class
 
 REPLY_DECODE = f"""
 WITH {REPLIES}
@@ -27,6 +27,22 @@ SELECT actual_class,
 FROM strength_pairs QUALIFY place <= 10
 """
 
+STRENGTH_SAFETY_MARGINS = f"""
+WITH {OUTCOMES}
+SELECT {class_name("prediction")} AS predicted_class, count(*) AS n_pairs,
+    list_sort(list(prediction - strength))[(count(*) * 95 + 99) // 100] AS margin
+FROM strength_pairs GROUP BY predicted_class
+"""
+
+LAB_RESULT_COVERAGE = f"""
+WITH {OUTCOMES}
+SELECT model, date_trunc('week', msg_ts)::DATE AS week_start, count(*) AS n_requests, count(result_id) AS n_reported,
+    count(*) FILTER (isfinite(strength)) AS n_measured,
+    avg((epoch_us(reported_at) - epoch_us(msg_ts)) / 86400e6) FILTER (isfinite(strength)) AS mean_wait_days
+FROM last_replies LEFT JOIN last_results USING (request_id)
+WHERE model IS NOT NULL AND request_id IS NOT NULL GROUP BY model, week_start
+"""
+
 CLASS_PRECISION_RECALL = f"""
 WITH {OUTCOMES},
 actual AS (

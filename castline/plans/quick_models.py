@@ -4,9 +4,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from castline.domain import concrete
-from castline.operators.columns import DataError
 from castline.operators.estimators import STRENGTH_REGRESSORS, compact_classifier, compact_regressor
-from castline.operators.fitting import fit_classifier, fit_regressor, fit_scaled_regressor, training_set
+from castline.operators.fitting import fit_classifier, fit_regressor, fit_scaled_regressor, require_rows, training_set
 from castline.operators.labels import class_counts
 
 
@@ -25,9 +24,7 @@ def strength_forest(tests: DataFrame) -> PipelineModel:
 
 def strength_line(tests: DataFrame) -> PipelineModel:
     """The least-squares fit of strength, from clean tests."""
-    if tests.isEmpty():
-        raise DataError("there are no usable rows to train on")
-    return fit_regressor(tests, concrete.FEATURES, "strength", STRENGTH_REGRESSORS["lr"]())
+    return fit_regressor(require_rows(tests), concrete.FEATURES, "strength", STRENGTH_REGRESSORS["lr"]())
 
 
 def shares_forest(examples: DataFrame, features: list[str]) -> PipelineModel:

@@ -3,10 +3,12 @@
 from functools import partial
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import IndexToString
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.domain import concrete, news
+from castline.domain.naming import outside_names, with_column_names
 from castline.functions.numeric import all_finite, quoted
 from castline.operators.columns import require_columns
 from castline.operators.fitting import input_columns, side_by_side
@@ -15,7 +17,7 @@ from castline.plans.ingest import load_news
 from castline.plans.quick_models import class_forest, shares_forest, strength_forest
 from castline.plans.specimens import clean_tests
 from castline.sources.csv_files import read_csv_files
-from castline.sources.models import load_model, save_model
+from castline.sources.models import load_model, save_model, stage_names
 from castline.sources.storage import scratch_folder, staged
 from castline.sources.tables import read_table, replace_table, table_path
 
@@ -33,7 +35,20 @@ def with_prediction(rows: DataFrame, model: PipelineModel, name: str = "predicti
 
 def score_table(rows: DataFrame, model_path: str, destination: str) -> DataFrame:
     """Write the rows, with a saved model's `prediction`, as the table at `destination`."""
-    return replace_table(with_prediction(rows, load_model(rows.sparkSession, model_path).pipeline), destination)
+    model = load_model(rows.sparkSession, model_path).pipeline
+    return replace_table(with_prediction(with_column_names(rows, input_columns(model)), model), destination)
+
+
+def describe_model(spark: SparkSession, model_path: str) -> dict:
+    """What a sender needs to know of a saved model: its payload, and the class behind each probability."""
+    model = load_model(spark, model_path)
+    classes = [stage.getLabels() for stage in model.pipeline.stages if isinstance(stage, IndexToString)]
+    return {
+        "version": model.version,
+        "stages": stage_names(model.pipeline),
+        "payload": list(outside_names(input_columns(model.pipeline)).values()),
+        "classes": classes[0] if classes else None,
+    }
 
 
 def backfill_requests(messages: DataFrame, classifier_path: str, regressor_path: str, destination: str) -> DataFrame:

@@ -7,12 +7,20 @@ from pyspark.sql import SparkSession
 
 KAFKA_CONNECTOR = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A stream that checkpoints a table in every batch would otherwise fill the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles a longer method, so a very wide table is better off without stage-wide code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
-def build_session(name: str, settings: Mapping[str, str], with_kafka: bool = False) -> SparkSession:
+
+def build_session(
+    name: str, settings: Mapping[str, str], with_kafka: bool = False, log_level: str = "WARN"
+) -> SparkSession:
     """A session with `settings`. Master and memory are left to `spark-submit` unless given there."""
-    defaults = {"spark.ui.enabled": "false"}
-    if with_kafka:
-        defaults["spark.jars.packages"] = KAFKA_CONNECTOR
-    spark = SparkSession.builder.appName(name).config(map={**defaults, **settings}).getOrCreate()
-    spark.sparkContext.setLogLevel("WARN")
+    connector = {"spark.jars.packages": KAFKA_CONNECTOR} if with_kafka else {}
+    spark = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **connector, **settings}).getOrCreate()
+    spark.sparkContext.setLogLevel(log_level)
     return spark

@@ -1,6 +1,8 @@
 """Message topics: Kafka topics, or folders of Parquet files with the same columns."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from castline.sources.tables import (
     read_files,
     small_table,
     stream_files,
+    table_path,
     write_batch_once,
 )
 
@@ -20,10 +23,14 @@ _KAFKA_SCHEME = "kafka://"
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a broker. Messages written to it are delivered at least once."""
+    """A topic on a broker. Messages written to it are delivered at least once.
+
+    `options` go to Spark's Kafka connector and override those set here, e.g. `kafka.security.protocol`.
+    """
 
     servers: str
     name: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_batch_messages: int = 500_000_000
     max_task_messages: int = 500_000
     connector: str = "kafka"
@@ -40,7 +47,7 @@ class KafkaTopic:
             # Splits a broker partition that one hot key has swollen over many tasks.
             "maxRecordsPerPartition": self.max_task_messages,
         }
-        records = spark.readStream.format(self.connector).options(**options).load()
+        records = spark.readStream.format(self.connector).options(**options).options(**self.options).load()
         return records.select(
             F.col("key").alias("msg_key"),
             F.col("value").alias("msg_value"),
@@ -51,7 +58,7 @@ class KafkaTopic:
 
     def append(self, messages: DataFrame, batch_name: str) -> None:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "topic": self.name}
+        options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "topic": self.name, **self.options}
         records.write.format(self.connector).options(**options).mode("append").save()
 
 
@@ -83,10 +90,16 @@ Topic = KafkaTopic | FolderTopic
 
 
 def topic_at(address: str) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name`, or at any other path a folder."""
+    """The topic at `kafka://host:port[,host:port]/name[?option=value&...]`, or at any other path a folder."""
     if not address.startswith(_KAFKA_SCHEME):
         return FolderTopic(address)
-    servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
+    location, _, options = address.partition("?")
+    servers, _, name = location.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
-        raise ValueError(f"expected {_KAFKA_SCHEME}host:port/topic, got {address}")
-    return KafkaTopic(servers, name)
+        raise ValueError(f"expected {_KAFKA_SCHEME}host:port/topic, got {location}")
+    return KafkaTopic(servers, name, dict(parse_qsl(options)))
+
+
+def stream_messages(spark: SparkSession, data_dir: str, table: str, instead: Topic | None = None) -> DataFrame:
+    """The messages of a stored topic in the data folder, or of the topic `instead`, from the earliest on."""
+    return (instead or FolderTopic(table_path(data_dir, table))).stream(spark)

@@ -1,7 +1,8 @@
 """Streams that follow the replies, and the laboratory results that later confirm or refute them.
 
 Each job stores its table and its progress under `output` and returns the table. Run again with the
-same `output`, it takes up only what is new; with `follow`, it goes on until it is stopped.
+same `output`, it takes up only what is new; with `follow`, it goes on until it is stopped. It reads
+the stored messages of the data folder, or those of `topic`, such as the live one on the broker.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from castline.operators.outcomes import REPLY_ORDER, ordered_reply, ordered_resu
 from castline.sources.storage import scratch_folder
 from castline.sources.stream_tables import SnapshotTable, UpsertTable
 from castline.sources.tables import stream_table
+from castline.sources.topics import Topic, stream_messages
 from castline.streaming.running import StreamJob
 
 _LATEST_SCHEMA = (
@@ -27,12 +29,12 @@ _DAILY_SCHEMA = "reply_day date, n_pairs bigint, mean_prediction double, mean_st
 
 
 def stream_latest_reply_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, follow: bool = False
+    spark: SparkSession, data_dir: str, output: str | None = None, follow: bool = False, topic: Topic | None = None
 ) -> DataFrame:
     """Fold the at-least-once reply stream into a table with the current reply for each model and request."""
     output = output or scratch_folder(spark, "latest-replies")
     table = UpsertTable(spark, f"{output}/table", _LATEST_SCHEMA, _latest_replies)
-    replies = parse_values(stream_table(spark, data_dir, "reply_archive"), {"model": "string", "request_id": "string"})
+    replies = parse_values(stream_messages(spark, data_dir, "reply_archive", topic), {"model": "string", "request_id": "string"})
     rows = replies.dropna(subset=["model", "request_id"]).select(
         "model", "request_id", *REPLY_ORDER, utf8("msg_value").alias("reply_value"), F.lit(1).alias("n_replies")
     )
@@ -41,7 +43,7 @@ def stream_latest_reply_upsert(
 
 
 def stream_daily_error(
-    spark: SparkSession, data_dir: str, output: str | None = None, follow: bool = False
+    spark: SparkSession, data_dir: str, output: str | None = None, follow: bool = False, topic: Topic | None = None
 ) -> DataFrame:
     """Track the regressor's error by day of reply, while results and their corrections arrive weeks later.
 
@@ -62,7 +64,7 @@ def stream_daily_error(
         fresh = _daily_figures(pairs.read().where(touched))
         figures.update(batch_id, lambda stored: stored.where(~touched).union(fresh))
 
-    streams = (stream_table(spark, data_dir, name) for name in ("reply_archive", "lab_results"))
+    streams = stream_messages(spark, data_dir, "reply_archive", topic), stream_table(spark, data_dir, "lab_results")
     writer = _changed_pairs(*streams).writeStream.outputMode("update").foreachBatch(apply)
     StreamJob(spark, writer, f"{output}/progress", large_state=True).run(follow)
     return figures.read()

@@ -1,7 +1,8 @@
 """Streams that watch the request topic beside the workers.
 
 Each job stores its table and its progress under `output` and returns the table. Run again with the
-same `output`, it takes up only what is new; with `follow`, it goes on until it is stopped.
+same `output`, it takes up only what is new; with `follow`, it goes on until it is stopped. It reads
+the stored messages of the data folder, or those of `topic`, such as the live one on the broker.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,15 +19,15 @@ from castline.plans.quick_models import strength_line
 from castline.plans.specimens import clean_tests
 from castline.sources.storage import scratch_folder
 from castline.sources.stream_tables import SnapshotTable
-from castline.sources.tables import stream_table
+from castline.sources.topics import Topic, stream_messages
 from castline.streaming.running import StreamJob
 
 
 def stream_request_gate(
-    spark: SparkSession, data_dir: str, output: str | None = None, follow: bool = False
+    spark: SparkSession, data_dir: str, output: str | None = None, follow: bool = False, topic: Topic | None = None
 ) -> DataFrame:
     """Pass on the complete requests for the two concrete models, filed by model and ready for scoring."""
-    passed = answered_requests(stream_table(spark, data_dir, "model_requests")).select(
+    passed = answered_requests(stream_messages(spark, data_dir, "model_requests", topic)).select(
         "msg_partition",
         "msg_offset",
         "model",
@@ -38,29 +39,29 @@ def stream_request_gate(
 
 
 def stream_request_quarantine(
-    spark: SparkSession, data_dir: str, output: str | None = None, follow: bool = False
+    spark: SparkSession, data_dir: str, output: str | None = None, follow: bool = False, topic: Topic | None = None
 ) -> DataFrame:
     """Keep the messages that both concrete workers drop silently, with their bytes and the reason."""
-    rejected = rejected_requests(stream_table(spark, data_dir, "model_requests"))
+    rejected = rejected_requests(stream_messages(spark, data_dir, "model_requests", topic))
     return _append(rejected, output or scratch_folder(spark, "quarantine"), follow)
 
 
 def stream_out_of_range_requests(
-    spark: SparkSession, data_dir: str, output: str | None = None, follow: bool = False
+    spark: SparkSession, data_dir: str, output: str | None = None, follow: bool = False, topic: Topic | None = None
 ) -> DataFrame:
     """Flag the requests that get an answer although a feature lies outside all training data."""
     outside = outside_training_range(clean_tests(spark, data_dir), concrete.PAYLOAD_NAMES)
-    requests = answered_requests(stream_table(spark, data_dir, "model_requests"))
+    requests = answered_requests(stream_messages(spark, data_dir, "model_requests", topic))
     flagged = computed_once(requests, "outside_features", outside).where(F.size("outside_features") > 0)
     flagged = flagged.select("msg_partition", "msg_offset", "request_id", "model", "outside_features")
     return _append(flagged, output or scratch_folder(spark, "out-of-range"), follow)
 
 
 def stream_request_rates(
-    spark: SparkSession, data_dir: str, output: str | None = None, follow: bool = False
+    spark: SparkSession, data_dir: str, output: str | None = None, follow: bool = False, topic: Topic | None = None
 ) -> DataFrame:
     """Count each worker's messages, and those it answers, by the hour they are stamped with."""
-    requests = decode_requests(stream_table(spark, data_dir, "model_requests"), concrete.PAYLOAD_NAMES)
+    requests = decode_requests(stream_messages(spark, data_dir, "model_requests", topic), concrete.PAYLOAD_NAMES)
     hourly = requests.groupBy(utc_hour("msg_ts").alias("hour_start"), route().alias("route")).agg(
         F.count("*").alias("n_messages"), F.count_if(is_answered()).alias("n_answered")
     )
@@ -68,10 +69,10 @@ def stream_request_rates(
 
 
 def stream_predicted_class_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None, follow: bool = False
+    spark: SparkSession, data_dir: str, output: str | None = None, follow: bool = False, topic: Topic | None = None
 ) -> DataFrame:
     """Track the daily mix of strength classes that the linear model predicts for regression requests."""
-    messages = stream_table(spark, data_dir, "model_requests")
+    messages = stream_messages(spark, data_dir, "model_requests", topic)
     requests = complete_requests(messages, [concrete.REGRESSOR_NAME], concrete.PAYLOAD_NAMES)
     scored = strength_line(clean_tests(spark, data_dir)).transform(requests.where(all_finite(concrete.FEATURES)))
     predicted_class = concrete.STRENGTH_CLASSES.name(F.col("prediction")).alias("predicted_class")

@@ -52,6 +52,8 @@ CASES = {
     quality.class_precision_recall: quality_sql.CLASS_PRECISION_RECALL,
     quality.confidence_calibration: quality_sql.CONFIDENCE_CALIBRATION,
     quality.largest_prediction_errors: quality_sql.LARGEST_PREDICTION_ERRORS,
+    quality.strength_safety_margins: quality_sql.STRENGTH_SAFETY_MARGINS,
+    quality.lab_result_coverage: quality_sql.LAB_RESULT_COVERAGE,
     request_monitors.stream_request_gate: request_monitors_sql.STREAM_REQUEST_GATE,
     request_monitors.stream_request_quarantine: request_monitors_sql.STREAM_REQUEST_QUARANTINE,
     request_monitors.stream_request_rates: request_monitors_sql.STREAM_REQUEST_RATES,

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from castline import cli
+from castline.sources.topics import FolderTopic
 from tests.support import HEADER, land, message, random_tests, request
 
 
@@ -47,6 +48,35 @@ def test_from_csv_files_to_replies_and_scores(spark, run, csv_folder, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/scores").where("prediction LIKE 'C%'").count() == 200
 
 
+def test_a_table_gets_the_same_answers_from_a_worker_as_from_scoring(spark, run, csv_folder, tmp_path, capsys):
+    model, mixes = f"{tmp_path}/out/model", tmp_path / "mixes.csv"
+    run(f"train-classifier --input {csv_folder} --output {tmp_path}/out --set numTrees=3 --strict --sampled-split")
+    lines = [f"mix,{HEADER}", *(",".join(map(str, test)) for test in random_tests(30, seed=1))]
+    mixes.write_text("\n".join(lines).replace(",", " , "))
+    run(f"score --model {model} --input {mixes} --output {tmp_path}/scores")
+    run(f"send --input {mixes} --id-column mix --model-name classes --destination {tmp_path}/requests")
+    run(
+        f"serve --model {model} --model-name classes --source {tmp_path}/requests --destination {tmp_path}/replies "
+        f"--progress {tmp_path}/progress --start earliest --probability-as-array --until-caught-up"
+    )
+    replies = [json.loads(row.msg_value) for row in FolderTopic(f"{tmp_path}/replies").read(spark).collect()]
+    scores = {str(row.mix): row.prediction for row in spark.read.parquet(f"{tmp_path}/scores").collect()}
+    assert len(replies) == 30 and {reply["request_id"]: reply["prediction"] for reply in replies} == scores
+
+    run(f"describe --model {model}")
+    described = json.loads(capsys.readouterr().out)
+    assert (described["version"], described["payload"]) == (1, HEADER.split(",")[:-1])
+    for reply in replies:
+        chances = dict(zip(described["classes"], reply["probability"], strict=True))
+        assert chances[reply["prediction"]] == max(chances.values())
+
+    monitor = f"--data {tmp_path} --output {tmp_path}/watched --topic {tmp_path}/requests --until-caught-up"
+    run(f"monitor stream_request_quarantine {monitor}")
+    assert capsys.readouterr().out.count("other_model") == 30
+    with pytest.raises(SystemExit, match="reads no topic"):
+        run(f"monitor stream_linear_refit {monitor}")
+
+
 def test_reports_and_monitors_show_their_tables(run, odd_data, tmp_path, capsys):
     run(f"report strength_class_distribution --data {odd_data}")
     shown = capsys.readouterr().out
