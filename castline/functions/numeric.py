@@ -45,5 +45,18 @@ def names_where(values: Column, names: Sequence[str], test: Callable[[Column], C
     return F.array_compact(F.zip_with(values, F.lit(list(names)), lambda value, name: F.when(test(value), name)))
 
 
+def varies(value: Column | str) -> Column:
+    """An aggregate that tells whether the values differ.
+
+    Their variance cannot tell: merging the tasks' rounded means leaves it a hair above zero for a constant.
+    """
+    return F.min(value) < F.max(value)
+
+
+def std_dev(value: Column | str) -> Column:
+    """The sample standard deviation: exactly 0 for equal values, and null for fewer than two."""
+    return F.stddev_samp(value) * varies(value).cast("int")
+
+
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

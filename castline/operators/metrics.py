@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castline.functions.draws import poisson_one, uniform
-from castline.functions.numeric import ratio_or_zero
+from castline.functions.numeric import ratio_or_zero, varies
 
 
 def squared_error(actual: str, predicted: str) -> Column:
@@ -18,7 +18,7 @@ def rmse(actual: str, predicted: str) -> Column:
 
 def regression_scores(rows: DataFrame, actual: str, predicted: str = "prediction") -> DataFrame:
     """One row: `n_pairs`, `rmse` and `r2`. R squared is null if the actual values do not vary."""
-    unexplained = F.try_divide(F.avg(squared_error(actual, predicted)), F.var_pop(actual))
+    unexplained = F.try_divide(F.avg(squared_error(actual, predicted)), F.when(varies(actual), F.var_pop(actual)))
     return rows.agg(F.count("*").alias("n_pairs"), rmse(actual, predicted).alias("rmse"), (1 - unexplained).alias("r2"))
 
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from castline.functions.numeric import as_doubles, finite_or_null, is_finite, quoted
+from castline.functions.numeric import as_doubles, finite_or_null, is_finite, quoted, std_dev
 from castline.sources.storage import checkpointed
 
 # A KLL sketch of this size errs in rank by less than 0.0004 of the values, 99 times in 100.
@@ -44,7 +44,7 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.min("finite").alias("min_value"),
             F.max("finite").alias("max_value"),
             F.avg("finite").alias("mean_value"),
-            F.stddev_samp("finite").alias("std_dev"),
+            std_dev("finite").alias("std_dev"),
         )
     )
     places = rows.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id) AS place")

@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from castline.domain import news
 from castline.functions.draws import HOLDOUT_PERCENT, md5_slot
-from castline.functions.numeric import all_finite, as_doubles, finite_or_null, names_where, quoted, ratio_or_zero
+from castline.functions.numeric import (
+    all_finite,
+    as_doubles,
+    finite_or_null,
+    names_where,
+    quoted,
+    ratio_or_zero,
+    std_dev,
+    varies,
+)
 from castline.operators.columns import DataError
 from castline.operators.moments import moments_by
 from castline.operators.profiling import approximate_cuts, column_profile, order_statistics
@@ -74,8 +83,8 @@ def news_target_skew(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("n_rows"),
             F.avg(value).alias("mean_value"),
             ((scale(one) + scale(other)) / 2).alias("median_value"),
-            F.stddev_samp(value).alias("std_dev"),
-            F.skewness(value).alias("skew"),
+            std_dev(value).alias("std_dev"),
+            F.when(varies(value), F.skewness(value)).alias("skew"),
         )
 
     both = F.array(describe("raw", lambda value: value), describe("log", F.log1p))

@@ -84,29 +84,32 @@ def load_concrete(files: CsvFiles, layouts: DataFrame | None = None) -> LoadedLi
     return LoadedLines(_judged(parsed, concrete.VALUES, all_present(concrete.VALUES)), _REQUIRED_HEADERS)
 
 
-def load_news(files: CsvFiles) -> LoadedLines:
-    """The lines of news files: the url first, then numbers, named in lower case after the first header.
+def load_news(files: CsvFiles, columns: Sequence[str] | None = None) -> LoadedLines:
+    """The lines of news files, whose cells go by position: the url first, then numbers.
 
-    A line is usable if every cell but the url is numeric and its shares have a logarithm.
+    They are named, in lower case, after `columns` or else after the first file's header. A line is
+    usable if every cell but the url is numeric and its shares have a logarithm.
     """
-    tidied, header = _tidy_news(files)
+    tidied, header = _tidy_news(files, columns)
     names = [name.lower() for name in header]
     require_columns(names, ["url", "shares"])
-    if names[0] != "url":
-        raise DataError(f"the first column must be url, not {header[0]}")
+    if names[0] != "url" or len(set(names)) < len(names):
+        raise DataError(f"the columns must start with url and have distinct names: {', '.join(header)}")
     url = F.nullif(cell_text(first_cell(F.col("line_text"))), F.lit(""))
     parsed = with_numbers(tidied, names).withColumn("url", url)
     return LoadedLines(_judged(parsed, names, all_present(names[1:]) & news.has_target()), header)
 
 
-def ingest_concrete(spark: SparkSession, source: str, output: str, strict: bool = False) -> DataFrame:
+def ingest_concrete(
+    spark: SparkSession, source: str, output: str, strict: bool = False, require_any: bool = True
+) -> DataFrame:
     """Load concrete CSV files into the table `tests` under `output`, replacing an earlier load.
 
     Lines that cannot be used go to `quarantine`, or with `strict` are an error. Files that lack a
-    column are listed in `refused_files`.
+    column are listed in `refused_files`; with `require_any`, it is an error if all do.
     """
     files = read_csv_files(spark, source)
-    layouts = concrete_layouts(files)
+    layouts = concrete_layouts(files, require_any)
     loaded = load_concrete(files, layouts).staged(strict)
     refused = layouts.where(~F.col("accepted")).select("file_id", "missing_columns", "n_rows")
     replace_table(refused, f"{output}/refused_files")
@@ -116,7 +119,8 @@ def ingest_concrete(spark: SparkSession, source: str, output: str, strict: bool
 
 def concrete_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The usable lines of the concrete CSV files as a typed table, with the rest set aside."""
-    return ingest_concrete(spark, table_path(data_dir, "concrete_csv"), output or scratch_folder(spark, "ingest"))
+    output = output or scratch_folder(spark, "ingest")
+    return ingest_concrete(spark, table_path(data_dir, "concrete_csv"), output, require_any=False)
 
 
 def concrete_csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,9 +136,9 @@ def news_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_types(tidied.withColumn("shape", tidy_shape(F.col("tidy"))), header)
 
 
-def _tidy_news(files: CsvFiles) -> tuple[DataFrame, list[str]]:
+def _tidy_news(files: CsvFiles, columns: Sequence[str] | None = None) -> tuple[DataFrame, list[str]]:
     headers = checkpointed(files.headers)
-    header = first_header(headers)
+    header = list(columns or first_header(headers))
     return tidy_by_position(data_lines(files.lines, headers), len(header)), header
 
 

@@ -91,7 +91,7 @@ def batch_score_requests(spark: SparkSession, data_dir: str, output: str | None
 def batch_score_news(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The table of articles scored, in logarithms and in shares, by a model of the news CSV files."""
     output = output or scratch_folder(spark, "news-scores")
-    loaded = load_news(read_csv_files(spark, table_path(data_dir, "news_csv")))
+    loaded = load_news(read_csv_files(spark, table_path(data_dir, "news_csv")), news.CSV_COLUMNS)
     examples = staged(loaded.usable().drop("file_id", "line_no", "url"), "news-examples")
     model = shares_forest(examples.select("*", news.log_shares()), news.feature_names(examples.columns))
     model_path = save_model(spark, model, f"{output}/model")

@@ -6,6 +6,7 @@ from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from castline.sources import storage
 from castline.sources.tables import (
@@ -57,9 +58,18 @@ class KafkaTopic:
         )
 
     def append(self, messages: DataFrame, batch_name: str) -> None:
-        records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "topic": self.name, **self.options}
-        records.write.format(self.connector).options(**options).mode("append").save()
+        self._records(messages).write.format(self.connector).options(**self._write_options).mode("append").save()
+
+    def writer(self, messages: DataFrame, sender: str) -> DataStreamWriter:
+        return self._records(messages).writeStream.format(self.connector).options(**self._write_options)
+
+    @property
+    def _write_options(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "topic": self.name, **self.options}
+
+    @staticmethod
+    def _records(messages: DataFrame) -> DataFrame:
+        return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
 
 
 @dataclass(frozen=True)
@@ -78,6 +88,10 @@ class FolderTopic:
     def append(self, messages: DataFrame, batch_name: str) -> None:
         write_batch_once(messages, f"{self.path}/{batch_name}")
 
+    def writer(self, messages: DataFrame, sender: str) -> DataStreamWriter:
+        """Appends a stream under the name `sender`. Unlike with Spark's file sink, streams can share the folder."""
+        return messages.writeStream.foreachBatch(lambda batch, batch_id: self.append(batch, f"{sender}/{batch_id}"))
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages stored so far. Replies also tell which `model_version` scored which `features`."""
         schema = f"{MESSAGE_SCHEMA}, model_version int, features array<double>"

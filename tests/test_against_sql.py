@@ -25,6 +25,7 @@ from castline.streaming import (
 from tests.support import assert_matches_sql
 
 CASES = {
+    ingest.concrete_csv_ingest: ingest_sql.CONCRETE_CSV_INGEST,
     ingest.concrete_csv_header_check: ingest_sql.CONCRETE_CSV_HEADER_CHECK,
     ingest.news_csv_schema: ingest_sql.NEWS_CSV_SCHEMA,
     specimens.concrete_column_profile: specimens_sql.CONCRETE_COLUMN_PROFILE,
@@ -69,9 +70,3 @@ CASES = {
 def test_job_matches_sql(spark, request, job, tables):
     data_dir = request.getfixturevalue(tables)
     assert_matches_sql(job(spark, data_dir), data_dir, CASES[job])
-
-
-@pytest.mark.parametrize("tables", ["data", "odd_data"])
-def test_ingest_matches_sql(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(ingest.concrete_csv_ingest(spark, data_dir), data_dir, ingest_sql.CONCRETE_CSV_INGEST)

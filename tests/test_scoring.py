@@ -1,4 +1,5 @@
 import math
+import shutil
 from collections import defaultdict
 
 import numpy as np
@@ -9,7 +10,8 @@ from castline.operators.columns import DataError
 from castline.plans import scoring
 from castline.plans.quick_models import strength_line
 from castline.plans.specimens import clean_tests
-from tests.support import answerable, assert_good_answers, by_message, class_of, clean_matrix, r_squared, stored
+from castline.sources.tables import table_path
+from tests.support import answerable, assert_good_answers, by_message, class_of, clean_matrix, land, r_squared, stored
 
 
 def test_backfill_scores_every_answerable_request_with_both_models(spark, data):
@@ -37,6 +39,14 @@ def test_articles_are_scored_whatever_their_shares(spark, data):
     assert r_squared([row.log_shares for row in known], [row.prediction for row in known]) > 0.25
 
 
+def test_news_files_are_read_by_position_whatever_their_headers_say(spark, tiny_data, tmp_path):
+    lines = [tuple(line.values()) for line in stored(tiny_data, "news_csv")]
+    land(tmp_path, "news_csv", [(*place, "a, a" if "timedelta" in text else text) for *place, text in lines])
+    shutil.copy(table_path(tiny_data, "news_articles"), tmp_path)
+    scores = scoring.batch_score_news(spark, str(tmp_path)).collect()
+    assert sorted(scores) == sorted(scoring.batch_score_news(spark, tiny_data).collect())
+
+
 def test_reloaded_models_score_as_before(spark, data, caplog):
     caplog.set_level("INFO", "castline")
     rows = scoring.model_save_reload(spark, data).collect()

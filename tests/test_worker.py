@@ -5,10 +5,11 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
@@ -83,6 +84,14 @@ def test_batch_boundaries_do_not_matter(spark, worker, send):
     assert len({row.prediction for row in replies(spark, worker)}) == 1
 
 
+def test_a_fixed_model_is_planned_once_and_not_for_each_batch(spark, worker, send):
+    for name in "abc":
+        send(request(name))
+    with patch.object(PipelineModel, "transform", autospec=True, side_effect=PipelineModel.transform) as transform:
+        replace(worker, source=replace(worker.source, max_batch_bytes=1)).catch_up(spark)
+    assert transform.call_count == 1 and answered(spark, worker) == ["a", "b", "c"]
+
+
 def test_only_the_first_start_skips_the_backlog(spark, worker, send):
     worker = replace(worker, from_latest=True)
     send(request("backlog"))
