@@ -3,6 +3,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from castline.operators.fitting import side_by_side
+from castline.plans import selection, training
 from tests import odd_tables
 
 
@@ -42,3 +44,10 @@ def odd_data(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return odd_tables.write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def boosted(spark, data):
+    """The rows of each job that boosts at full size. They mostly wait on small passes, so they run together."""
+    jobs = [training.train_strength_boosted, selection.compare_strength_regressors, selection.boosting_loss_curve]
+    return dict(zip(jobs, side_by_side(spark, [lambda job=job: job(spark, data).collect() for job in jobs])))

@@ -137,7 +137,10 @@ def _close(a, b) -> bool:
 
 def assert_matches_sql(result, data_dir, sql: str) -> None:
     """The DataFrame has the columns and, in any order, the rows that the SQL gives."""
-    tables = result.toArrow(), run_sql(data_dir, sql)
+    assert_same_rows(result.toArrow(), run_sql(data_dir, sql))
+
+
+def assert_same_rows(*tables: pa.Table) -> None:
     assert tables[0].column_names == tables[1].column_names
     found, expected = (sorted((_plain([*row.values()]) for row in t.to_pylist()), key=_sort_key) for t in tables)
     assert len(found) == len(expected), f"{len(found)} rows, expected {len(expected)}"

@@ -73,8 +73,8 @@ def test_the_best_correlated_news_feature_ranks_high(spark, data):
 
 
 @pytest.mark.slow
-def test_comparing_regressors(spark, data):
-    rows = {row.model_kind: row for row in selection.compare_strength_regressors(spark, data).collect()}
+def test_comparing_regressors(boosted, data):
+    rows = {row.model_kind: row for row in boosted[selection.compare_strength_regressors]}
     assert rows["lr"][1:5] == linear_holdout(data, 0)
     assert min(rows["rf"].r2, rows["gbt"].r2) > 0.85
     assert [row for row in rows.values() if row.is_best] == [min(rows.values(), key=lambda row: row.rmse)]
@@ -106,9 +106,9 @@ def test_tuning_saves_the_best_setting(spark, data, tmp_path):
 
 
 @pytest.mark.slow
-def test_boosting_curves_fall(spark, data):
+def test_boosting_curves_fall(boosted, data):
     ids, _, strengths = clean_matrix(data)
-    rows = sorted(selection.boosting_loss_curve(spark, data).collect())
+    rows = sorted(boosted[selection.boosting_loss_curve])
     for preset, length in (("deep", 200), ("shallow", 400)):
         curve = [row for row in rows if row.preset == preset]
         assert [row.round_no for row in curve] == list(range(1, length + 1))

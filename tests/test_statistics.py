@@ -115,7 +115,8 @@ def test_distinct_counts_stay_close_and_ignore_resends_when_sketches_overflow(sp
     land(tmp_path, "model_requests", messages)
 
     def estimates():
-        return {row.request_day: row.n_request_ids for row in traffic.request_distinct_counts(spark, str(tmp_path)).collect()}
+        counts = traffic.request_distinct_counts(spark, str(tmp_path))
+        return {row.request_day: row.n_request_ids for row in counts.collect()}
 
     first = estimates()
     exact = run_sql(tmp_path, traffic_sql.REQUEST_DISTINCT_COUNTS).to_pylist()
