@@ -6,12 +6,13 @@ import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from castline.catalog import MONITORS, REPORTS, TOPIC_MONITORS
 from castline.operators.columns import DataError
-from castline.operators.estimators import STRENGTH_CLASSIFIERS, STRENGTH_REGRESSORS
-from castline.plans import ingest, scoring, selection, sending, training
+from castline.operators.estimators import CLASSIFIERS, REGRESSORS, SettingError
+from castline.plans import ingest, learning, scoring, selection, sending, training
 from castline.session import build_session
 from castline.sources.csv_files import read_rows
 from castline.sources.tables import replace_table
@@ -23,8 +24,10 @@ from castline.streaming.worker import Worker
 _ROWS_SHOWN = 100
 
 _CSV_HELP = "CSV files, or a .parquet archive of their lines"
+_TABLE_HELP = "a Parquet table, or CSV files ending in .csv"
 _DATA_HELP = "the folder that holds the tables"
 _TOPIC_HELP = "kafka://host:port/topic[?option=value&...], or a folder"
+_SCHEMA_HELP = "the input's columns, such as 'id string, Age int', instead of inferring them"
 _CAUGHT_UP_HELP = "stop once all present input is handled"
 
 
@@ -36,8 +39,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     with build_session(f"castline-{args.command}", dict(args.conf), with_kafka, args.log_level) as spark:
         try:
             args.run(spark, args)
-        except (DataError, FileExistsError, FileNotFoundError) as fault:
+        except (DataError, SettingError, FileExistsError, FileNotFoundError) as fault:
             raise SystemExit(f"castline: {fault}") from fault
+        except AnalysisException as fault:
+            if fault.getCondition() != "PATH_NOT_FOUND":
+                raise
+            raise SystemExit(f"castline: there is nothing at {fault.getMessageParameters()['path']}") from fault
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -65,28 +72,35 @@ def _add_training_commands(command: Callable[..., argparse.ArgumentParser]) -> N
     results = "the folder for the model, its predictions and the report"
     load = command("ingest", _ingest, input=_CSV_HELP, output="the folder for the table and the quarantine")
     classifier = command("train-classifier", _train_classifier, input=_CSV_HELP, output=results)
-    classifier.add_argument("--kind", choices=STRENGTH_CLASSIFIERS, default="rf")
+    classifier.add_argument("--kind", choices=CLASSIFIERS, default="rf")
     regressor = command("train-regressor", _train_regressor, input=_CSV_HELP, output=results)
-    regressor.add_argument("--kind", choices=STRENGTH_REGRESSORS, default="rf")
+    regressor.add_argument("--kind", choices=REGRESSORS, default="rf")
     popularity = command("train-news", _train_news, input=_CSV_HELP, output=results)
     for sub in (load, classifier, regressor, popularity):
         sub.add_argument("--strict", action="store_true", help="stop at an unusable line")
     for sub in (classifier, regressor, popularity):
         sub.add_argument("--sampled-split", action="store_true", help="hold out with Spark's randomSplit")
-        _add_pairs(sub, "--set", "an MLlib parameter, such as numTrees=50")
+
+    columns = {"key": "the column by which rows are held out", "target": "the number or class to learn"}
+    table = command("train-table", _train_table, input=_TABLE_HELP, **columns, output=results)
+    table.add_argument("--kind", choices=CLASSIFIERS | REGRESSORS, default="rf")
+    table.add_argument("--features", nargs="+", default=[], help="by default, all other numeric columns")
+    table.add_argument("--schema", help=_SCHEMA_HELP)
 
     command("tune", _tune, data=_DATA_HELP, output="the folder for the winning model")
     retrain = command("retrain", _retrain, input=_CSV_HELP, output="the folder for tests, releases and decisions")
     retrain.add_argument("--until-caught-up", action="store_true", help=_CAUGHT_UP_HELP)
+    for sub in (classifier, regressor, popularity, table, retrain):
+        _add_pairs(sub, "--set", "an MLlib parameter, such as numTrees=50")
 
 
 def _add_serving_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
-    name, table = "the name by which requests ask for the model", "a Parquet table, or CSV files ending in .csv"
+    name = "the name by which requests ask for the model"
     command("describe", _describe, model="a saved model")
-    score = command("score", _score, model="a saved model", input=table, output="the table of scores")
-    send = command("send", _send, input=table, id_column="the column that holds the request ids", model_name=name)
+    score = command("score", _score, model="a saved model", input=_TABLE_HELP, output="the table of scores")
+    send = command("send", _send, input=_TABLE_HELP, id_column="the column that holds the request ids", model_name=name)
     for sub in (score, send):
-        sub.add_argument("--schema", help="the input's columns, such as 'id string, Age int', instead of inferring them")
+        sub.add_argument("--schema", help=_SCHEMA_HELP)
 
     serve = command(
         "serve", _serve, model="a saved model, or its releases", model_name=name, progress="the folder for progress"
@@ -125,8 +139,8 @@ def _add_pairs(parser: argparse.ArgumentParser, option: str, meaning: str) -> No
     )
 
 
-def _training_options(args: argparse.Namespace) -> dict:
-    """The switches of a training job and its `--set` parameters, with numbers and booleans read as such."""
+def _settings(args: argparse.Namespace) -> dict:
+    """The `--set` parameters, with numbers and booleans read as such."""
 
     def typed(value: str) -> object:
         try:
@@ -134,8 +148,11 @@ def _training_options(args: argparse.Namespace) -> dict:
         except ValueError:
             return value
 
-    settings = {name: typed(value) for name, value in args.set}
-    return {"strict": args.strict, "sampled_split": args.sampled_split, **settings}
+    return {name: typed(value) for name, value in args.set}
+
+
+def _training_options(args: argparse.Namespace) -> dict:
+    return {"strict": args.strict, "sampled_split": args.sampled_split, **_settings(args)}
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -158,6 +175,12 @@ def _train_news(spark: SparkSession, args: argparse.Namespace) -> None:
     training.train_popularity(spark, args.input, args.output, **_training_options(args))
 
 
+def _train_table(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Learn a column of any typed table from its numeric columns."""
+    rows = read_rows(spark, args.input, args.schema)
+    learning.train_on_table(rows, args.key, args.target, args.output, args.kind, args.features, **_settings(args))
+
+
 def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cross-validate the strength forest's settings and save the winner."""
     selection.tune_strength_forest(spark, args.data, args.output).show(truncate=False)
@@ -165,7 +188,7 @@ def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Retrain the concrete forests as files land, and release the winners."""
-    Retrainer(spark, args.input, args.output).job().run(follow=not args.until_caught_up)
+    Retrainer(spark, args.input, args.output, **_settings(args)).job().run(follow=not args.until_caught_up)
 
 
 def _describe(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -22,12 +22,12 @@ BOOSTING_PRESETS = {
     "shallow": partial(_boosting, maxIter=400, maxDepth=4, stepSize=0.03, maxBins=64),
 }
 
-STRENGTH_CLASSIFIERS = {
+CLASSIFIERS = {
     "rf": partial(classification_forest, numTrees=100, maxDepth=10),
     "lr": partial(LogisticRegression, family="multinomial", maxIter=200, regParam=0.0),
 }
 
-STRENGTH_REGRESSORS = {
+REGRESSORS = {
     "rf": partial(regression_forest, numTrees=300, maxDepth=12, subsamplingRate=0.8),
     # The tolerance applies only when collinear features rule out the direct solution.
     "lr": partial(LinearRegression, maxIter=200, regParam=0.0, tol=1e-14),
@@ -41,7 +41,13 @@ compact_classifier = partial(classification_forest, numTrees=24, maxDepth=8)
 compact_regressor = partial(regression_forest, numTrees=24, maxDepth=8)
 
 
+class SettingError(ValueError):
+    """There is no such model kind or parameter."""
+
+
 def estimator_of(kind: str, kinds: Mapping[str, Callable[..., Estimator]], **settings) -> Estimator:
     if kind not in kinds:
-        raise ValueError(f"unknown model kind {kind!r}; choose from {', '.join(kinds)}")
+        raise SettingError(f"unknown model kind {kind!r}; choose from {', '.join(kinds)}")
+    if unknown := [name for name in settings if not kinds[kind]().hasParam(name)]:
+        raise SettingError(f"model kind {kind!r} has no parameter {', '.join(unknown)}")
     return kinds[kind](**settings)

@@ -1,21 +1,16 @@
 """Fitting MLlib pipelines that take plain columns, so that a saved model is all a worker needs."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Sequence
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from castline.operators.columns import DataError
 from castline.operators.labels import label_decoder, label_encoder
 from castline.sources.storage import checkpointed
 
-T = TypeVar("T")
-
 # A tree learner keeps a few bytes per row and tree, which limits the rows that one task can hold.
 MAX_TASK_ROWS = 1_000_000
 _ROWS_PER_SQUARED_TASK = 800
@@ -54,16 +49,18 @@ def require_rows(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def fit_regressor(rows: DataFrame, features: Sequence[str], target: str, estimator: Estimator) -> PipelineModel:
-    """A model that adds `prediction`. It scores a missing feature as NaN."""
-    return Pipeline(stages=[_assembler(features), estimator.setLabelCol(target)]).fit(rows)
-
+def fit_regressor(
+    rows: DataFrame, features: Sequence[str], target: str, estimator: Estimator, scaled: bool = False
+) -> PipelineModel:
+    """A model that adds `prediction`, and takes a missing feature as NaN.
 
-def fit_scaled_regressor(rows: DataFrame, features: Sequence[str], target: str, estimator: Estimator) -> PipelineModel:
-    """Like `fit_regressor`, with each feature first divided by its standard deviation over `rows`."""
-    scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=False, withStd=True)
-    learner = estimator.setLabelCol(target).setFeaturesCol("scaled")
-    return Pipeline(stages=[_assembler(features), scaler, learner]).fit(rows)
+    With `scaled`, it first divides each feature by its standard deviation over `rows`.
+    """
+    stages = [_assembler(features)]
+    if scaled:
+        stages.append(StandardScaler(inputCol="features", outputCol="scaled", withMean=False, withStd=True))
+    learner = estimator.setLabelCol(target).setFeaturesCol(stages[-1].getOutputCol())
+    return Pipeline(stages=[*stages, learner]).fit(rows)
 
 
 def fit_classifier(
@@ -82,15 +79,5 @@ def input_columns(model: PipelineModel) -> list[str]:
     return assembler.getInputCols()
 
 
-def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]], width: int = 6) -> list[T]:
-    """Run independent Spark jobs together and return their results in order.
-
-    An iterative learner leaves the executors idle between its passes; another can use that time.
-    """
-    with ThreadPoolExecutor(width) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [job.result() for job in running]
-
-
 def _assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")

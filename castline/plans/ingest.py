@@ -1,8 +1,10 @@
 """Loading CSV files into typed tables, and checks to run on the files before training."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from castline.operators.csv_parsing import (
     tidy_by_position,
     with_numbers,
 )
+from castline.session import side_by_side
 from castline.sources.csv_files import CsvFiles, read_csv_files
 from castline.sources.storage import checkpointed, scratch_folder, staged
 from castline.sources.tables import replace_table, table_path
@@ -43,12 +46,14 @@ class LoadedLines:
     def rejected(self) -> DataFrame:
         return self.lines.where(~F.col("usable")).select("file_id", "line_no", "line_text")
 
-    def staged(self, strict: bool = False) -> "LoadedLines":
-        """The same lines, parsed once and stored for repeated reading. With `strict`, an unusable one is an error."""
-        stored = LoadedLines(staged(self.lines, "csv-lines"), self.header_names)
-        if strict and (line := stored.rejected().first()):
-            raise DataError(f"file {line.file_id} has an unusable line: {line.line_text}")
-        return stored
+    @contextmanager
+    def staged(self, strict: bool = False) -> Iterator["LoadedLines"]:
+        """The same lines, parsed once and stored for the block. With `strict`, an unusable one is an error."""
+        with staged(self.lines, "csv-lines") as lines:
+            stored = LoadedLines(lines, self.header_names)
+            if strict and (line := stored.rejected().first()):
+                raise DataError(f"file {line.file_id} has an unusable line: {line.line_text}")
+            yield stored
 
     def summary(self) -> dict:
         """The inferred schema, and how many data lines there are and can be used."""
@@ -110,11 +115,15 @@ def ingest_concrete(
     """
     files = read_csv_files(spark, source)
     layouts = concrete_layouts(files, require_any)
-    loaded = load_concrete(files, layouts).staged(strict)
     refused = layouts.where(~F.col("accepted")).select("file_id", "missing_columns", "n_rows")
-    replace_table(refused, f"{output}/refused_files")
-    replace_table(loaded.rejected(), f"{output}/quarantine")
-    return replace_table(loaded.usable().select("file_id", *concrete.VALUES), f"{output}/tests")
+    with load_concrete(files, layouts).staged(strict) as loaded:
+        tables = {
+            "tests": loaded.usable().select("file_id", *concrete.VALUES),
+            "quarantine": loaded.rejected(),
+            "refused_files": refused,
+        }
+        writes = [partial(replace_table, rows, f"{output}/{name}") for name, rows in tables.items()]
+        return side_by_side(spark, writes)[0]
 
 
 def concrete_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -4,30 +4,30 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from castline.domain import concrete
-from castline.operators.estimators import STRENGTH_REGRESSORS, compact_classifier, compact_regressor
-from castline.operators.fitting import fit_classifier, fit_regressor, fit_scaled_regressor, require_rows, training_set
+from castline.operators.estimators import REGRESSORS, compact_classifier, compact_regressor
+from castline.operators.fitting import fit_classifier, fit_regressor, require_rows, training_set
 from castline.operators.labels import class_counts
 
 
-def class_forest(tests: DataFrame) -> PipelineModel:
+def class_forest(tests: DataFrame, **settings) -> PipelineModel:
     """A forest that predicts the strength class, from clean tests."""
     training = concrete.with_class(training_set(tests.select(*concrete.VALUES)))
     classes = list(class_counts(training, "concrete_class"))
-    return fit_classifier(training, concrete.FEATURES, "concrete_class", classes, compact_classifier())
+    return fit_classifier(training, concrete.FEATURES, "concrete_class", classes, compact_classifier(**settings))
 
 
-def strength_forest(tests: DataFrame) -> PipelineModel:
+def strength_forest(tests: DataFrame, **settings) -> PipelineModel:
     """A forest that predicts strength, from clean tests."""
     training = training_set(tests.select(*concrete.VALUES))
-    return fit_regressor(training, concrete.FEATURES, "strength", compact_regressor())
+    return fit_regressor(training, concrete.FEATURES, "strength", compact_regressor(**settings))
 
 
 def strength_line(tests: DataFrame) -> PipelineModel:
     """The least-squares fit of strength, from clean tests."""
-    return fit_regressor(require_rows(tests), concrete.FEATURES, "strength", STRENGTH_REGRESSORS["lr"]())
+    return fit_regressor(require_rows(tests), concrete.FEATURES, "strength", REGRESSORS["lr"]())
 
 
 def shares_forest(examples: DataFrame, features: list[str]) -> PipelineModel:
     """Scaling and a forest that predicts `log_shares`."""
     training = training_set(examples.select(*features, "log_shares"))
-    return fit_scaled_regressor(training, features, "log_shares", compact_regressor())
+    return fit_regressor(training, features, "log_shares", compact_regressor(), scaled=True)

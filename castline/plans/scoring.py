@@ -11,11 +11,12 @@ from castline.domain import concrete, news
 from castline.domain.naming import outside_names, with_column_names
 from castline.functions.numeric import all_finite, quoted
 from castline.operators.columns import require_columns
-from castline.operators.fitting import input_columns, side_by_side
+from castline.operators.fitting import input_columns
 from castline.operators.routing import answered_requests
 from castline.plans.ingest import load_news
 from castline.plans.quick_models import class_forest, shares_forest, strength_forest
 from castline.plans.specimens import clean_tests
+from castline.session import side_by_side
 from castline.sources.csv_files import read_csv_files
 from castline.sources.models import load_model, save_model, stage_names
 from castline.sources.storage import scratch_folder, staged
@@ -92,8 +93,8 @@ def batch_score_news(spark: SparkSession, data_dir: str, output: str | None = No
     """The table of articles scored, in logarithms and in shares, by a model of the news CSV files."""
     output = output or scratch_folder(spark, "news-scores")
     loaded = load_news(read_csv_files(spark, table_path(data_dir, "news_csv")), news.CSV_COLUMNS)
-    examples = staged(loaded.usable().drop("file_id", "line_no", "url"), "news-examples")
-    model = shares_forest(examples.select("*", news.log_shares()), news.feature_names(examples.columns))
+    with staged(loaded.usable().drop("file_id", "line_no", "url"), "news-examples") as examples:
+        model = shares_forest(examples.select("*", news.log_shares()), news.feature_names(examples.columns))
     model_path = save_model(spark, model, f"{output}/model")
     return score_articles(read_table(spark, data_dir, "news_articles"), model_path, f"{output}/scores")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from castline.domain import concrete
 from castline.domain.concrete import STRENGTH_CLASSES
 from castline.functions.draws import random_holdout
-from castline.operators.labels import class_counts, label_dictionary
+from castline.operators.labels import class_counts, label_dictionary, label_of
 from castline.operators.profiling import column_profile
 from castline.sources.tables import read_table
 
@@ -51,12 +51,10 @@ def class_label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Laboratory results labelled with the training dictionary and decoded again; one extra label means unknown."""
     classes = list(class_counts(strength_class_rows(spark, data_dir), "concrete_class"))
-    dictionary = F.lit(classes).cast("array<string>")
-    label = F.coalesce(F.nullifzero(F.array_position(dictionary, F.col("concrete_class"))) - 1, F.lit(len(classes)))
     return (
         concrete.with_class(read_table(spark, data_dir, "lab_results"))
-        .select("result_id", "concrete_class", label.cast("int").alias("label"))
-        .withColumn("decoded_class", F.get(dictionary, "label"))
+        .select("result_id", "concrete_class", label_of(F.col("concrete_class"), classes).alias("label"))
+        .withColumn("decoded_class", F.get(F.lit(classes).cast("array<string>"), "label"))
     )
 
 

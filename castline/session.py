@@ -1,10 +1,14 @@
-"""A Spark session for the command line. The library itself works with whichever session it is given."""
+"""Making a Spark session for the command line, and sharing one between jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 import pyspark
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 KAFKA_CONNECTOR = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
 
 DEFAULT_SETTINGS = {
@@ -24,3 +28,13 @@ def build_session(
     spark = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **connector, **settings}).getOrCreate()
     spark.sparkContext.setLogLevel(log_level)
     return spark
+
+
+def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]], width: int = 6) -> list[T]:
+    """Run independent Spark jobs together and return their results in order.
+
+    An iterative learner leaves the executors idle between its passes; another can use that time.
+    """
+    with ThreadPoolExecutor(width) as pool:
+        running = [pool.submit(pyspark.inheritable_thread_target(spark)(job)) for job in jobs]
+        return [job.result() for job in running]

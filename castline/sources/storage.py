@@ -4,6 +4,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -118,8 +120,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute the rows once into a scratch table, from which later steps read only what they need."""
-    path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+@contextmanager
+def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Compute the rows once into a scratch table that lasts for the block, and from which each step reads its part."""
+    spark = rows.sparkSession
+    own = OwnFolders(spark)
+    path = own.create(f"{scratch_folder(spark, purpose)}/rows")
+    try:
+        rows.write.mode("append").parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        own.keep_only(set())

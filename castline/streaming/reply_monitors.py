@@ -34,7 +34,8 @@ def stream_latest_reply_upsert(
     """Fold the at-least-once reply stream into a table with the current reply for each model and request."""
     output = output or scratch_folder(spark, "latest-replies")
     table = UpsertTable(spark, f"{output}/table", _LATEST_SCHEMA, _latest_replies)
-    replies = parse_values(stream_messages(spark, data_dir, "reply_archive", topic), {"model": "string", "request_id": "string"})
+    messages = stream_messages(spark, data_dir, "reply_archive", topic)
+    replies = parse_values(messages, {"model": "string", "request_id": "string"})
     rows = replies.dropna(subset=["model", "request_id"]).select(
         "model", "request_id", *REPLY_ORDER, utf8("msg_value").alias("reply_value"), F.lit(1).alias("n_replies")
     )

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from castline.domain import concrete
 from castline.functions.draws import random_holdout
-from castline.operators.fitting import side_by_side
 from castline.operators.metrics import classification_scores, regression_scores
 from castline.plans.ingest import concrete_layouts, load_concrete
 from castline.plans.quick_models import class_forest, strength_forest
+from castline.session import side_by_side
 from castline.sources.csv_files import CsvFiles, watch_csv_files
 from castline.sources.models import Releases
 from castline.sources.tables import is_complete, small_table, write_batch_once
@@ -32,7 +32,7 @@ _DECISIONS_SCHEMA = (
 class _Contest:
     """How a challenger is trained, and the loss on held-out tests by which it is judged."""
 
-    train: Callable[[DataFrame], PipelineModel]
+    train: Callable[..., PipelineModel]
     loss: Callable[[DataFrame], float]
 
 
@@ -51,13 +51,15 @@ class Retrainer:
 
     A test is held out by a hash of its values, for good and along with its copies. So no model, old
     or new, has trained on a row by which the two are compared. Workers started with
-    `follow_releases` on `releases_path` take up a winner with their next batch.
+    `follow_releases` on `releases_path` take up a winner with their next batch. The forests are
+    small unless `settings` such as `numTrees` say otherwise.
     """
 
-    def __init__(self, spark: SparkSession, source: str, output: str) -> None:
+    def __init__(self, spark: SparkSession, source: str, output: str, **settings) -> None:
         self._spark = spark
         self._source = source
         self._output = output
+        self._settings = settings
         self._releases = {name: Releases(spark, self.releases_path(name)) for name in _CONTESTS}
 
     def releases_path(self, model_name: str) -> str:
@@ -91,7 +93,7 @@ class Retrainer:
 
     def _challenge(self, name: str, train: DataFrame, test: DataFrame) -> dict:
         contest, releases = _CONTESTS[name], self._releases[name]
-        challenger, serving = contest.train(train), releases.newest()
+        challenger, serving = contest.train(train, **self._settings), releases.newest()
         loss = contest.loss(challenger.transform(test))
         serving_loss = contest.loss(serving.pipeline.transform(test)) if serving else None
         version = releases.publish(challenger) if serving is None or loss < serving_loss else None

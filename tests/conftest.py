@@ -3,8 +3,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from castline.operators.fitting import side_by_side
 from castline.plans import selection, training
+from castline.session import side_by_side
 from tests import odd_tables
 
 

@@ -47,6 +47,10 @@ def test_from_csv_files_to_replies_and_scores(spark, run, csv_folder, tmp_path):
     run(f"score --model {tmp_path}/out/model --input {tmp_path}/loaded/tests --output {tmp_path}/scores")
     assert spark.read.parquet(f"{tmp_path}/scores").where("prediction LIKE 'C%'").count() == 200
 
+    options = "--key water --target strength --features cement age --kind lr"
+    run(f"train-table --input {tmp_path}/loaded/tests --output {tmp_path}/line {options}")
+    assert json.loads((tmp_path / "line" / "report.json").read_text())["holdout"]["r2"] > 0.95
+
 
 def test_a_table_gets_the_same_answers_from_a_worker_as_from_scoring(spark, run, csv_folder, tmp_path, capsys):
     model, mixes = f"{tmp_path}/out/model", tmp_path / "mixes.csv"

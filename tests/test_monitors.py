@@ -123,4 +123,5 @@ def test_plain_csv_files_are_counted_as_they_land(spark, tmp_path):
 
     assert distribution("refused.csv", f"Cement\n{line},31") == []
     assert distribution("a.csv", f"\n{HEADER}\n{line},31\n{line},31\n{line},?") == [("C30/37", 2, 1, 31)]
-    assert distribution("b.csv", f"Strength,{HEADER}\n34,{line}\n12,{line}") == [("C12/15", 1, 1, 12), ("C30/37", 3, 2, 32)]
+    reordered = f"Strength,{HEADER}\n34,{line}\n12,{line}"
+    assert distribution("b.csv", reordered) == [("C12/15", 1, 1, 12), ("C30/37", 3, 2, 32)]

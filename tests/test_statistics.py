@@ -21,7 +21,8 @@ from tests.support import at, class_of, clean_matrix, land, least_squares, linea
 
 
 def test_scores_equal_those_of_mllib(spark):
-    rows = spark.range(500).selectExpr("double(id % 5) AS label", "double(pmod(hash(id), 3) + id % 2 * 4) AS prediction")
+    columns = "double(id % 5) AS label", "double(pmod(hash(id), 3) + id % 2 * 4) AS prediction"
+    rows = spark.range(500).selectExpr(*columns)
     classes = metrics.classification_scores(rows, "label", "prediction").first()
     names = ["accuracy", "weightedPrecision", "weightedRecall", "f1"]
     assert classes[1:] == pytest.approx([MulticlassClassificationEvaluator(metricName=n).evaluate(rows) for n in names])
@@ -144,7 +145,7 @@ def test_collinear_and_constant_features_still_get_a_best_fit(spark):
 
 
 def test_donors_are_a_random_permutation(spark):
-    rows = with_donor(spark.range(35_000), "id", ["id"], 35_000).select("id", F.col("donor.id").alias("donor")).toArrow()
+    rows = with_donor(spark.range(35_000), "id", ["id"], 35_000).selectExpr("id", "donor.id AS donor").toArrow()
     ids, donors = rows["id"].to_numpy(), rows["donor"].to_numpy()
     assert sorted(donors) == list(range(35_000))
     assert abs(np.corrcoef(ids, donors)[0, 1]) < 0.02

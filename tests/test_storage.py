@@ -75,3 +75,10 @@ def test_a_run_removes_only_its_own_superseded_folders(spark, tmp_path):
     for batch_id in range(1, 5):
         table.update(batch_id, lambda stored: stored)
     assert storage.entries(spark, str(tmp_path)) == ["batches-0-0", "batches-0-3", "batches-0-4"]
+
+
+def test_a_staged_table_is_removed_after_its_block(spark):
+    with storage.staged(spark.range(5), "job") as rows:
+        files = rows.inputFiles()
+        assert files and rows.count() == 5
+    assert not any(storage.exists(spark, file) for file in files)
