@@ -8,6 +8,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 
 from castline.operators.columns import DataError
+from castline.operators.forests import in_groves
 from castline.operators.labels import label_decoder, label_encoder
 from castline.sources.storage import checkpointed
 
@@ -30,8 +31,8 @@ def training_tasks(n_rows: int, cores: int) -> int:
     return max(needed, min(cores, math.ceil(math.sqrt(n_rows / _ROWS_PER_SQUARED_TASK))))
 
 
-def training_set(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
-    """The rows in even tasks and in a fixed order, for a learner that passes over them many times.
+def training_set(rows: DataFrame, n_rows: int | None = None, n_learners: int = 1) -> DataFrame:
+    """The rows in even tasks and in a fixed order, for `n_learners` at a time that each pass over them often.
 
     Tree learners pair each row, by position, with state kept from earlier passes. The checkpoint
     makes sure that a lost partition comes back in the same order, and without redoing its lineage.
@@ -39,7 +40,8 @@ def training_set(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     n_rows = rows.count() if n_rows is None else n_rows
     if n_rows == 0:
         raise DataError(_NO_ROWS)
-    return checkpointed(rows.repartition(training_tasks(n_rows, rows.sparkSession.sparkContext.defaultParallelism)))
+    cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / n_learners)
+    return checkpointed(rows.repartition(training_tasks(n_rows, cores)))
 
 
 def require_rows(rows: DataFrame) -> DataFrame:
@@ -60,14 +62,14 @@ def fit_regressor(
     if scaled:
         stages.append(StandardScaler(inputCol="features", outputCol="scaled", withMean=False, withStd=True))
     learner = estimator.setLabelCol(target).setFeaturesCol(stages[-1].getOutputCol())
-    return Pipeline(stages=[*stages, learner]).fit(rows)
+    return Pipeline(stages=[*stages, in_groves(learner)]).fit(rows)
 
 
 def fit_classifier(
     rows: DataFrame, features: Sequence[str], target: str, classes: Sequence[str], estimator: Estimator
 ) -> PipelineModel:
     """A model that adds `predicted_class`, and a `probability` for each of `classes` and then for unknown."""
-    stages = [label_encoder(classes, target), _assembler(features), estimator, label_decoder(classes)]
+    stages = [label_encoder(classes, target), _assembler(features), in_groves(estimator), label_decoder(classes)]
     return Pipeline(stages=stages).fit(rows)
 
 

@@ -1,0 +1,75 @@
+"""Growing a large random forest as several groves, each an MLlib forest over all the rows.
+
+A forest's trees are independent, but growing hundreds at once is costly at both ends of the scale.
+On many rows, the learner caches a bootstrap count and a node id for every row and tree, which comes
+to a hundred times the size of the rows; groves grown one after another need a fraction of that. On
+few rows, the time goes into the statistics that every task shuffles for every node; groves grown
+side by side keep the cores busy with fewer tasks each.
+"""
+
+import math
+import random
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.ml import Estimator
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
+
+from castline.session import side_by_side
+
+Forest = RandomForestClassifier | RandomForestRegressor
+ForestModel = RandomForestClassificationModel | RandomForestRegressionModel
+
+MAX_GROVE_TREES = 40
+# Every grove bins the rows anew. A task bins about this many in the time it spends on one node's statistics.
+_ROWS_PER_NODE = 3
+
+
+class GrownInGroves(Estimator):
+    """Fits `forest` with all its settings, and gives the same kind of model."""
+
+    def __init__(self, forest: Forest) -> None:
+        super().__init__()
+        self._forest = forest
+
+    def _fit(self, dataset: DataFrame) -> ForestModel:
+        forest, spark, tasks = self._forest, dataset.sparkSession, dataset.rdd.getNumPartitions()
+        width = groves_at_once(forest.getNumTrees() * 2 ** forest.getMaxDepth(), dataset.count() / tasks)
+        rows, seeds = dataset.coalesce(math.ceil(tasks / width)), random.Random(forest.getSeed())
+        fits = [
+            partial(forest.fit, rows, {forest.numTrees: size, forest.seed: seeds.getrandbits(62)})
+            for size in grove_sizes(forest.getNumTrees(), width)
+        ]
+        return joined(spark, forest, side_by_side(spark, fits, width))
+
+
+def in_groves(estimator: Estimator) -> Estimator:
+    """The estimator, wrapped in `GrownInGroves` if it is a forest too large for one grove."""
+    is_large = isinstance(estimator, Forest) and estimator.getNumTrees() > MAX_GROVE_TREES
+    return GrownInGroves(estimator) if is_large else estimator
+
+
+def groves_at_once(n_nodes: int, task_rows: float) -> int:
+    """As many as balance the node statistics that fewer tasks save against the binning that more groves repeat."""
+    return next((width for width in (8, 4, 2) if width**2 * task_rows <= _ROWS_PER_NODE * n_nodes), 1)
+
+
+def grove_sizes(n_trees: int, width: int) -> list[int]:
+    """The trees dealt evenly into the fewest groves that come out at `width` at a time."""
+    n_groves = math.ceil(n_trees / MAX_GROVE_TREES / width) * width
+    return [len(range(grove, n_trees, n_groves)) for grove in range(n_groves)]
+
+
+def joined(spark: SparkSession, forest: Forest, groves: Sequence[ForestModel]) -> ForestModel:
+    """One model with the settings of `forest` and the trees of all groves. Only MLlib's JVM classes can build it."""
+    first, jvm = groves[0], spark._jvm
+    tree_class = getattr(jvm, first._java_obj.trees()[0].getClass().getName())
+    trees, n_filled = spark.sparkContext._gateway.new_array(tree_class, forest.getNumTrees()), 0
+    for grove in groves:
+        jvm.System.arraycopy(grove._java_obj.trees(), 0, trees, n_filled, grove.getNumTrees)
+        n_filled += grove.getNumTrees
+    shape = [first.numFeatures, *([first.numClasses] if isinstance(forest, RandomForestClassifier) else [])]
+    model = type(first)(getattr(jvm, first._java_obj.getClass().getName())(forest.uid, trees, *shape))
+    return model.copy({model.getParam(param.name): value for param, value in forest.extractParamMap().items()})
