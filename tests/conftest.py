@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "8g",
         # The tests run thousands of tiny jobs, which end before an optimising compiler pays off.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Off by a fraction of an hour, so that any job relying on the session's time zone fails.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -49,7 +49,7 @@ def test_only_the_needed_columns_are_read(spark, tiny_data, plan_of):
 
 def test_pairing_aggregates_before_it_shuffles_and_broadcasts_nothing(spark, tiny_data, plan_of):
     plan = plan_of(quality.regression_metrics(spark, tiny_data))
-    assert plan.count("partial_max") == plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("partial_max(struct(") == plan.count("Exchange hashpartitioning") == 2
     assert "Broadcast" not in plan
 
 
