@@ -24,14 +24,15 @@ def stage_names(pipeline: PipelineModel) -> list[str]:
     return [type(stage).__name__ for stage in pipeline.stages]
 
 
-def save_model(spark: SparkSession, pipeline: PipelineModel, path: str, version: int | None = None) -> str:
-    """Save the pipeline at `path`, by default as the version after that of the model it replaces.
-
-    A folder that holds anything but a model is refused, as the path is probably wrong.
-    """
-    foreign = set(storage.entries(spark, path)) - {"metadata", "stages", _VERSION_FILE}
-    if foreign:
+def require_replaceable_model(spark: SparkSession, path: str) -> None:
+    """Fail if `path` holds anything but a saved model, as it is then probably wrong."""
+    if foreign := set(storage.entries(spark, path)) - {"metadata", "stages", _VERSION_FILE}:
         raise FileExistsError(f"{path} is not a saved model and will not be replaced: it holds {min(foreign)}")
+
+
+def save_model(spark: SparkSession, pipeline: PipelineModel, path: str, version: int | None = None) -> str:
+    """Save the pipeline at `path`, by default as the version after that of the model it replaces."""
+    require_replaceable_model(spark, path)
     version = version or _stored_version(spark, path) + 1
     pipeline.write().overwrite().save(path)
     storage.write_text(spark, f"{path}/{_VERSION_FILE}", str(version))

@@ -12,6 +12,9 @@ from castline.sources import storage
 # The most input that one micro-batch takes, so that a backlog is worked off in steps that each commit.
 MAX_BATCH_BYTES = 512 * 2**30
 
+_RESULT_MARK = "_RESULT"
+_UNFINISHED_WRITE = "_temporary"
+
 MESSAGE_SCHEMA = "msg_key binary, msg_value binary, msg_partition int, msg_offset bigint, msg_ts timestamp"
 LINE_SCHEMA = "file_id bigint, line_no bigint, line_text string"
 
@@ -71,16 +74,25 @@ def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema))))
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows as the table at `path`, in place of an earlier run's, and read them back.
+def require_replaceable_table(rows: DataFrame, path: str) -> None:
+    """Fail unless `path` is free or holds a result of `replace_table` from which the rows do not come.
 
-    A folder that holds anything but a table written by Spark is refused, as the path is probably wrong.
+    Anything else there means that the path is probably wrong, and writing would destroy what it holds.
     """
     spark = rows.sparkSession
-    foreign = [name for name in storage.entries(spark, path) if not name.startswith(("part-", "_", "."))]
-    if foreign:
-        raise FileExistsError(f"{path} is not a table and will not be replaced: it holds {foreign[0]}")
+    held = [name for name in storage.entries(spark, path) if name != _UNFINISHED_WRITE]
+    if held and _RESULT_MARK not in held:
+        raise FileExistsError(f"{path} is not an earlier result and will not be replaced: it holds {held[0]}")
+    if held and not set(spark.read.format("binaryFile").load(path).inputFiles()).isdisjoint(rows.inputFiles()):
+        raise FileExistsError(f"{path} is this job's input and will not be replaced")
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows as the table at `path`, in place of an earlier run's, and read them back."""
+    spark = rows.sparkSession
+    require_replaceable_table(rows, path)
     rows.write.mode("overwrite").parquet(path)
+    storage.write_text(spark, f"{path}/{_RESULT_MARK}", "")
     return spark.read.schema(rows.schema).parquet(path)
 
 

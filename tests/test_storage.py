@@ -36,6 +36,22 @@ def test_a_folder_with_other_content_is_never_replaced(spark, tiny_data, tmp_pat
     assert (tmp_path / "thesis.txt").exists()
 
 
+def test_only_an_earlier_result_is_replaced_and_never_by_a_job_that_reads_it(spark, tmp_path):
+    other, result = f"{tmp_path}/other", f"{tmp_path}/an earlier result"
+    spark.range(3).write.parquet(other)
+    with pytest.raises(FileExistsError, match="not an earlier result"):
+        replace_table(spark.range(1), other)
+    earlier = replace_table(spark.range(2), result)
+    with pytest.raises(FileExistsError, match="this job's input"):
+        replace_table(earlier.where("id > 0"), result)
+    assert earlier.count() == 2 and replace_table(spark.read.parquet(other), result).count() == 3
+
+
+def test_a_write_that_died_does_not_block_the_next(spark, tmp_path):
+    (tmp_path / "_temporary" / "0").mkdir(parents=True)
+    assert replace_table(spark.range(2), str(tmp_path)).count() == 2
+
+
 def test_a_half_written_release_is_not_served(spark, tiny_data, tmp_path):
     model = strength_line(clean_tests(spark, tiny_data))
     Releases(spark, str(tmp_path)).publish(model)
