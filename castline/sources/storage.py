@@ -48,15 +48,19 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     files, location = _locate(spark, path)
     stream = files.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file; empty if there is no such file."""
     files, location = _locate(spark, path)
@@ -120,6 +124,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows once into a scratch table that lasts until the application ends."""
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
 @contextmanager
 def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Compute the rows once into a scratch table that lasts for the block, and from which each step reads its part."""
@@ -127,7 +136,11 @@ def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     own = OwnFolders(spark)
     path = own.create(f"{scratch_folder(spark, purpose)}/rows")
     try:
-        rows.write.mode("append").parquet(path)
-        yield spark.read.schema(rows.schema).parquet(path)
+        yield _written(rows, path)
     finally:
         own.keep_only(set())
+
+
+def _written(rows: DataFrame, empty_folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(empty_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)
