@@ -74,7 +74,8 @@ def jaccard_matrix(hashes: np.ndarray, offsets: np.ndarray, left: slice, right:
         matrix = np.zeros((n_sets, columns[stop - 1] % width + 1), np.float32)
         matrix[sets[start:stop], columns[start:stop] % width] = 1
         common += matrix[left] @ matrix[right].T
-    return common / (sizes[left, None] + sizes[right] - common)
+    is_itself = np.arange(n_sets)[left, None] == np.arange(n_sets)[right]
+    return np.where(is_itself, 1.0, common / (sizes[left, None] + sizes[right] - common))
 
 
 def _mix(values: np.ndarray) -> np.ndarray:

@@ -10,7 +10,9 @@ import pyarrow.compute as pc
 from castline.llm import ragged
 
 # The code points with Unicode's White_Space property.
-_WHITE_SPACE = (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+_WHITE_SPACE = (
+    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000
+)
 
 # Marks that often follow a word. Parting them from it leaves fewer distinct words.
 PUNCTUATION = ".,;:!?"
