@@ -1,10 +1,9 @@
 """Token counts under a SentencePiece BPE model, by rank-synchronous array merging.
 
-The distinct pre-tokens of a portion of text lie side by side in one ragged array of symbols. In each step every
-sequence merges its own lowest-ranked pair, all at once; a sequence without a pair leaves, and its symbols are counted.
+The distinct pre-tokens of a portion of text become one ragged array of symbols. `MergeTable` applies each sequence's
+lowest-ranked pair, in all of them at once, and the surviving symbols are counted.
 """
 
-import heapq
 from itertools import pairwise
 from pathlib import Path
 
@@ -16,12 +15,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from castline.llm import ragged, tasks, words
+from castline.llm.merging import MergeTable
 
 _SPACE_MARK = "▁"
 
-# A sequence needs a step for each merge, so a very long one would hold up the others for quadratic time.
-_LONGEST_IN_STEP = 128
-
 # The first code points that take two, three and four bytes in UTF-8.
 _UTF8_LIMITS = (0x80, 0x800, 0x10000)
 
@@ -49,7 +46,7 @@ class PieceCounter:
             for i in range(len(library))
             if not any(is_reserved(i) for is_reserved in reserved)
         }
-        self._merges = MergeTable(scores)
+        self._pieces = Pieces(scores)
         self._memo = words.WordMemo(pa.int64())
         after_letters = {second for piece in scores for first, second in pairwise(piece) if first.isalpha()}
         self._punctuation = "".join(set(words.PUNCTUATION) - after_letters)
@@ -62,36 +59,26 @@ class PieceCounter:
     def __call__(self, texts: pa.Array) -> pa.Array:
         normalised = [self._library.normalize(text).replace(_SPACE_MARK, " ") for text in texts.to_pylist()]
         pre_tokens, offsets = words.split_words(pa.array(normalised, pa.large_string()), " ", self._punctuation)
-        counts = self._memo.results(pre_tokens, self._merges.count)
+        counts = self._memo.results(pre_tokens, self._pieces.count)
         return pa.array(ragged.row_sums(counts.to_numpy(), offsets))
 
 
-class MergeTable:
-    """The pieces of a vocabulary as numbered symbols, and which two of them make a third.
-
-    After the pieces come four symbols for unknown characters of one to four bytes, and last one that means "no merge".
-    """
+class Pieces:
+    """A vocabulary with scores, as numbered symbols. The last four stand for unknown characters of 1 to 4 bytes."""
 
     def __init__(self, scores: dict[str, float]) -> None:
         loose = sorted({char for piece in scores for char in piece} - scores.keys())
         symbol = {piece: i for i, piece in enumerate([*scores, *loose])}
         self._first_unknown = len(symbol)
-        self._no_merge = len(symbol) + 4
         self._tokens = np.array([1] * len(scores) + [len(char.encode()) for char in loose] + [1, 2, 3, 4])
-        self._rank = np.full(self._no_merge + 1, self._no_merge)
-        self._rank[: len(scores)] = np.unique(-np.array(list(scores.values())), return_inverse=True)[1]
 
         chars = {ord(piece): i for piece, i in symbol.items() if len(piece) == 1}
         self._chars, self._char_symbols = pd.Index(chars), np.array(list(chars.values()))
         self._junctions = pd.Index({symbol[a] << 32 | symbol[b] for piece in scores for a, b in pairwise(piece)})
-        self._products = {
-            symbol[piece[:cut]] << 32 | symbol[piece[cut:]]: symbol[piece]
-            for piece in scores
-            for cut in range(1, len(piece))
-            if piece[:cut] in symbol and piece[cut:] in symbol
-        }
-        self._pairs = pd.Index(self._products)
-        self._pair_products = np.array([*self._products.values(), self._no_merge])
+        rank = {score: i for i, score in enumerate(sorted(set(scores.values()), reverse=True))}
+        halves = ((piece[:cut], piece[cut:]) for piece in scores for cut in range(1, len(piece)))
+        known = ((a, b) for a, b in halves if a in symbol and b in symbol)
+        self._merges = MergeTable([(symbol[a], symbol[b], symbol[a + b], rank[scores[a + b]]) for a, b in known])
 
     def count(self, pre_tokens: list[str]) -> pa.Array:
         offsets = ragged.offsets_of(np.fromiter(map(len, pre_tokens), np.int64))
@@ -105,68 +92,5 @@ class MergeTable:
         is_bound[1:-1] = self._junctions.get_indexer(symbols[:-1] << 32 | symbols[1:]) < 0
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
-        lengths = np.diff(bounds)
-
-        counts = np.zeros(len(lengths), np.int64)
-        short = lengths <= _LONGEST_IN_STEP
-        counts[short] = self._count_in_step(symbols[np.repeat(short, lengths)], lengths[short])
-        for i in np.flatnonzero(~short):
-            counts[i] = self._count_alone(symbols[bounds[i] : bounds[i + 1]].tolist())
-        return pa.array(ragged.row_sums(counts, np.searchsorted(bounds, offsets)))
-
-    def _product(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self._pair_products[self._pairs.get_indexer(left << 32 | right)]
-
-    def _count_in_step(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Merge all sequences together. `products[i]` is what symbol i would make with its right neighbour."""
-        counts = np.zeros(len(lengths), np.int64)
-        sequences = np.arange(len(lengths))
-        offsets = ragged.offsets_of(lengths)
-        products = self._product(symbols, np.roll(symbols, -1))
-        products[offsets[1:] - 1] = self._no_merge
-
-        while len(sequences):
-            # The position is the low half of the key, so the leftmost of equally ranked pairs wins.
-            keys = self._rank[products] << 32 | np.arange(len(products))
-            best = np.minimum.reduceat(keys, offsets[:-1]) & 0xFFFFFFFF
-            merging = products[best] != self._no_merge
-            stays = np.repeat(merging, lengths)
-            survivors = self._tokens[symbols[~stays]]
-            counts[sequences[~merging]] = ragged.row_sums(survivors, ragged.offsets_of(lengths[~merging]))
-
-            place, best = (best - offsets[:-1])[merging], best[merging]
-            symbols[best], products[best], stays[best + 1] = products[best], self._no_merge, False
-            symbols, products = symbols[stays], products[stays]
-            sequences, lengths = sequences[merging], lengths[merging] - 1
-            offsets = ragged.offsets_of(lengths)
-
-            merged = offsets[:-1] + place
-            changed = np.concatenate([merged[place > 0] - 1, merged[place < lengths - 1]])
-            products[changed] = self._product(symbols[changed], symbols[changed + 1])
-        return counts
-
-    def _count_alone(self, symbols: list[int]) -> int:
-        """Make the same merges in the same order for one long sequence, from a heap over a linked list."""
-        end, gone, ranks = len(symbols), self._no_merge, memoryview(self._rank)
-        symbols.append(gone)
-        before, after = list(range(-1, end)), list(range(1, end + 2))
-        heap = []
-
-        def product_at(i: int) -> int:
-            return self._products.get(symbols[i] << 32 | symbols[after[i]], gone) if i >= 0 else gone
-
-        def offer(i: int) -> None:
-            if (product := product_at(i)) != gone:
-                heapq.heappush(heap, ranks[product] << 32 | i)
-
-        for i in range(end):
-            offer(i)
-        while heap:
-            rank, i = divmod(heapq.heappop(heap), 2**32)
-            if ranks[product := product_at(i)] == rank:
-                right = after[i]
-                symbols[i], symbols[right] = product, gone
-                after[i], before[after[right]] = after[right], i
-                offer(before[i])
-                offer(i)
-        return int(self._tokens[[symbol for symbol in symbols if symbol != gone]].sum())
+        survivors, merged_bounds = self._merges.merge(symbols, bounds)
+        return pa.array(ragged.row_sums(self._tokens[survivors], merged_bounds[np.searchsorted(bounds, offsets)]))
