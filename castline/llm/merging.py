@@ -30,11 +30,12 @@ class MergeTable:
         self._ranks = np.append(ranks, ranks.max(initial=0) + 1)
 
     def merge(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The symbols and offsets of non-empty sequences once no rule applies any more."""
+        """The symbols and offsets of the sequences once no rule applies any more."""
         symbols, starts, lengths = symbols.astype(np.int64), offsets[:-1], np.diff(offsets)
-        is_short = lengths <= _LONGEST_IN_STEP
-        self._merge_in_step(symbols, starts[is_short], lengths[is_short])
-        for start, length in zip(starts[~is_short], lengths[~is_short]):
+        is_long = lengths > _LONGEST_IN_STEP
+        in_step = (lengths > 1) & ~is_long
+        self._merge_in_step(symbols, starts[in_step], lengths[in_step])
+        for start, length in zip(starts[is_long], lengths[is_long]):
             symbols[start : start + length] = self._merged_alone(symbols[start : start + length].tolist())
         survives = symbols != _GONE
         return symbols[survives], ragged.offsets_of(survives)[offsets]
