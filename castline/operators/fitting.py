@@ -6,42 +6,43 @@ from collections.abc import Sequence
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from castline.operators.columns import DataError
-from castline.operators.forests import in_groves
 from castline.operators.labels import label_decoder, label_encoder
 from castline.sources.storage import checkpointed
 
 # A tree learner keeps a few bytes per row and tree, which limits the rows that one task can hold.
 MAX_TASK_ROWS = 1_000_000
-_ROWS_PER_SQUARED_TASK = 800
+_ROWS_PER_CUBED_PARTITION = 200
 
 _NO_ROWS = "there are no usable rows to train on"
 
 
-def training_tasks(n_rows: int, cores: int) -> int:
-    """How many tasks a learner should have.
+def training_partitions(n_rows: int) -> int:
+    """The default number of a learner's tasks. It follows from the rows alone, so any cluster grows the same forest.
 
     However few its rows, each task of a tree learner shuffles statistics for every open node. So
-    tasks grow in size as fast as in number, and outnumber the cores, in whole waves, only when full.
+    tasks grow much faster in size than in number, until they are full.
     """
-    needed = math.ceil(n_rows / MAX_TASK_ROWS)
-    if needed > cores:
-        return math.ceil(needed / cores) * cores
-    return max(needed, min(cores, math.ceil(math.sqrt(n_rows / _ROWS_PER_SQUARED_TASK))))
+    return math.ceil(max(n_rows / MAX_TASK_ROWS, math.cbrt(n_rows / _ROWS_PER_CUBED_PARTITION)))
 
 
-def training_set(rows: DataFrame, n_rows: int | None = None, n_learners: int = 1) -> DataFrame:
-    """The rows in even tasks and in a fixed order, for `n_learners` at a time that each pass over them often.
+def training_set(rows: DataFrame, n_rows: int | None = None, partitions: int | None = None) -> DataFrame:
+    """The rows in even `partitions`, for a learner that passes over them often.
 
-    Tree learners pair each row, by position, with state kept from earlier passes. The checkpoint
-    makes sure that a lost partition comes back in the same order, and without redoing its lineage.
+    MLlib draws its samples by partition and position, so both follow here from the rows' values and
+    not from how they were stored. Copies of a row are counted first and then dealt over the partitions.
+    The checkpoint brings a lost partition back without redoing its lineage.
     """
     n_rows = rows.count() if n_rows is None else n_rows
     if n_rows == 0:
         raise DataError(_NO_ROWS)
-    cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / n_learners)
-    return checkpointed(rows.repartition(training_tasks(n_rows, cores)))
+    n = partitions or training_partitions(n_rows)
+    distinct = rows.select(F.struct("*").alias("row")).groupBy("row").agg(F.count("*").alias("copies"))
+    shares = distinct.withColumn("share", F.expr(f"explode(sequence(0, least(copies, {n}) - 1))"))
+    dealt = shares.repartition(n, "row", "share").sortWithinPartitions("row", "share")
+    return checkpointed(dealt.withColumn("copy", F.expr(f"explode(sequence(share, copies - 1, {n}))")).select("row.*"))
 
 
 def require_rows(rows: DataFrame) -> DataFrame:
@@ -62,14 +63,14 @@ def fit_regressor(
     if scaled:
         stages.append(StandardScaler(inputCol="features", outputCol="scaled", withMean=False, withStd=True))
     learner = estimator.setLabelCol(target).setFeaturesCol(stages[-1].getOutputCol())
-    return Pipeline(stages=[*stages, in_groves(learner)]).fit(rows)
+    return Pipeline(stages=[*stages, learner]).fit(rows)
 
 
 def fit_classifier(
     rows: DataFrame, features: Sequence[str], target: str, classes: Sequence[str], estimator: Estimator
 ) -> PipelineModel:
     """A model that adds `predicted_class`, and a `probability` for each of `classes` and then for unknown."""
-    stages = [label_encoder(classes, target), _assembler(features), in_groves(estimator), label_decoder(classes)]
+    stages = [label_encoder(classes, target), _assembler(features), estimator, label_decoder(classes)]
     return Pipeline(stages=stages).fit(rows)
 
 

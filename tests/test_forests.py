@@ -1,51 +1,55 @@
-import numpy as np
+from collections import Counter
+
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import functions as F
 
 from castline.domain import concrete
 from castline.operators.estimators import classification_forest, regression_forest
-from castline.operators.fitting import fit_classifier, fit_regressor, training_set
-from castline.operators.forests import grove_sizes, groves_at_once, joined
+from castline.operators.fitting import fit_classifier, fit_regressor, training_partitions, training_set
 from castline.operators.labels import class_counts
 from castline.plans.specimens import clean_tests
 
+SETTINGS = {"numTrees": 45, "maxDepth": 4, "subsamplingRate": 0.8}
+
 
 @pytest.fixture(scope="module")
 def training(spark, tiny_data):
     return training_set(concrete.with_class(clean_tests(spark, tiny_data)))
 
 
-@pytest.mark.parametrize(("task_rows", "width"), [(4_000, 8), (100_000, 4), (500_000, 2), (1_000_000, 1)])
-def test_fuller_tasks_grow_fewer_groves_at_once(task_rows, width):
-    assert groves_at_once(300 * 2**12, task_rows) == width
+@pytest.mark.parametrize(("n_rows", "partitions"), [(1, 1), (20_000, 5), (7_000_000, 33), (10**10, 10_000)])
+def test_learners_get_few_partitions_until_these_are_full(n_rows, partitions):
+    assert training_partitions(n_rows) == partitions
 
 
-def test_groves_share_the_trees_evenly():
-    assert grove_sizes(300, 1) == grove_sizes(300, 8) == [38] * 4 + [37] * 4
-    assert grove_sizes(100, 1) == [34, 33, 33] and grove_sizes(41, 8) == [6] + [5] * 7
+def test_rows_are_dealt_by_their_values_alone_and_evenly_even_if_a_third_are_copies(spark):
+    def dealt(rows):
+        values = rows.select(F.when(F.col("id") < 2000, F.col("id")).alias("x"))
+        return training_set(values, partitions=12).select("x", F.spark_partition_id()).collect()
 
+    rows = dealt(spark.range(0, 3000, 1, 2))
+    assert rows == dealt(spark.range(2999, -1, -1, 7))
+    assert Counter(x for x, _ in rows) == {None: 1000, **dict.fromkeys(range(2000), 1)}
+    assert max(Counter(partition for _, partition in rows).values()) < 2 * 3000 / 12
 
-def test_a_joined_forest_predicts_the_mean_of_all_trees(spark, training):
+
+def test_a_large_forest_is_mllib_s_own_with_seed_42(training):
     rows = VectorAssembler(inputCols=list(concrete.FEATURES), outputCol="features").transform(training)
-    groves = [regression_forest(labelCol="strength", numTrees=size, seed=size).fit(rows) for size in (2, 5)]
-    forest = joined(spark, regression_forest(labelCol="strength", numTrees=7), groves)
-    whole, small, large = (
-        np.array([row.prediction for row in model.transform(rows).collect()]) for model in (forest, *groves)
-    )
-    np.testing.assert_allclose(whole, (2 * small + 5 * large) / 7)
-    assert forest.featureImportances.toArray().sum() == pytest.approx(1)
+    plain = RandomForestRegressor(labelCol="strength", seed=42, **SETTINGS).fit(rows).transform(rows)
+    ours = fit_regressor(training, concrete.FEATURES, "strength", regression_forest(**SETTINGS)).transform(training)
+    assert [row.prediction for row in ours.collect()] == pytest.approx([row.prediction for row in plain.collect()])
 
 
 @pytest.mark.parametrize("answer", ["probability", "prediction"])
 def test_a_large_forest_has_distinct_trees_and_is_the_same_when_refitted_or_reloaded(training, tmp_path, answer):
-    settings = {"numTrees": 45, "maxDepth": 4, "subsamplingRate": 0.8}
-
     def fit() -> PipelineModel:
         if answer == "prediction":
-            return fit_regressor(training, concrete.FEATURES, "strength", regression_forest(**settings))
+            return fit_regressor(training, concrete.FEATURES, "strength", regression_forest(**SETTINGS))
         classes = list(class_counts(training, "concrete_class"))
-        return fit_classifier(training, concrete.FEATURES, "concrete_class", classes, classification_forest(**settings))
+        return fit_classifier(training, concrete.FEATURES, "concrete_class", classes, classification_forest(**SETTINGS))
 
     model = fit()
     model.save(f"{tmp_path}/model")
