@@ -17,25 +17,75 @@ from castline.operators.columns import unpacked_once
 _FAULT = "_fault"
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": _FAULT}
 
+# A JSON string, with the colon before it if it is a field's value; or a bare infinity that the format does not have.
+_STRING = r'(?:(:)\s*+)?"((?:[^"\\]++|\\.)*+)"|[+-]INF|\+Infinity'
+# A number field as `_reread_numbers` sees it. The three words come with a colon or quotes around them, or bare.
+_NUMBER = r'\A(?:-?[0-9].*|:?(?:NaN|-?Infinity)|"(?:NaN|-?Infinity)")\z'
+
+# The type of each top-level field: `string`, `double`, or the names in an object of numbers.
+Fields = Mapping[str, str | list[str]]
+
 
 def utf8(binary: str) -> Column:
     """A binary column as text, with the replacement character for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.col(binary).cast("string"))
 
 
-def parse_values(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """Add the top-level `fields` (name to SQL type) of each message's JSON value as columns.
+def parse_values(messages: DataFrame, fields: Fields) -> DataFrame:
+    """Add the top-level `fields` of each message's JSON value as columns.
+
+    A value of the wrong type makes only its own field null; broken JSON makes them all null. The
+    last of a repeated name wins.
+    """
+    return unpacked_once(messages, fields, _body(fields))
+
+
+def _body(fields: Fields) -> Column:
+    """The fields as a struct. A well-formed message is parsed once.
 
-    A value of the wrong type makes only its own field null; broken JSON makes them all null. Spark
-    flags both alike and keeps what it read before the break, so the few flagged messages are checked
-    again for syntax alone.
+    Spark flags wrong types and broken syntax alike, keeps what it read before either, and takes more
+    spellings of infinity than the format has. Only the few messages that this may concern are read again.
     """
     text = F.col("msg_value").cast("string")
-    schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in {**fields, _FAULT: "string"}.items())
-    parsed = messages.withColumn("body", F.from_json(text, schema, _JSON_OPTIONS))
-    syntax_fault = F.from_json(text, f"{_FAULT} string", _JSON_OPTIONS)[_FAULT]
-    intact = F.col("body")[_FAULT].isNull() | syntax_fault.isNull()
-    return unpacked_once(parsed, [*fields, _FAULT], F.when(intact, F.col("body"))).drop("body", _FAULT)
+    types = {name: _struct(kind, "double") if isinstance(kind, list) else kind for name, kind in fields.items()}
+    schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in {**types, _FAULT: "string"}.items())
+    is_intact = F.from_json(text, f"{_FAULT} string", _JSON_OPTIONS)[_FAULT].isNull()
+
+    def checked(body: Column) -> Column:
+        is_doubtful = body[_FAULT].isNotNull() | text.contains("INF") | text.contains("+Inf")
+        reread = {name: _reread_numbers(text, name, kind) for name, kind in fields.items() if kind != "string"}
+        exact = F.struct(*(reread.get(name, body[name]).alias(name) for name in fields))
+        return F.when(~is_doubtful, body.dropFields(_FAULT)).when(is_intact, exact)
+
+    return F.transform(F.array(F.from_json(text, schema, _JSON_OPTIONS)), checked)[0]
+
+
+def _reread_numbers(text: Column, name: str, kind: str | list[str]) -> Column:
+    """A number field, or an object of them, read as text: that never fails, so the last of a repeated name wins.
+
+    A colon is first put at the start of every string value, which tells `"1.5"` from `1.5`.
+    """
+
+    def number(value: Column) -> Column:
+        return F.when(value.rlike(_NUMBER), F.btrim(value, F.lit(':"')).try_cast("double"))
+
+    value = F.from_json(F.regexp_replace(text, _STRING, '$1"$1$2"'), _struct([name], "string"))[name]
+    if not isinstance(kind, list):
+        return F.transform(F.array(value), number)[0]
+    entries = F.reverse(F.map_entries(F.from_json(value, "map<string,string>")))
+
+    def numbers(last_first: Column) -> Column:
+        def last(name: Column) -> Column:
+            return F.get(last_first["value"], (F.array_position(last_first["key"], name) - 1).cast("int"))
+
+        return F.transform(F.transform(F.lit(kind), last), number)
+
+    listed = F.transform(F.array(entries), numbers)
+    return F.transform(listed, lambda values: F.struct(*(values[i].alias(name) for i, name in enumerate(kind))))[0]
+
+
+def _struct(names: Iterable[str], kind: str) -> str:
+    return "struct<" + ", ".join(f"{quoted(name)}: {kind}" for name in names) + ">"
 
 
 def may_name(models: Iterable[str]) -> Column:
@@ -52,8 +102,8 @@ def may_name(models: Iterable[str]) -> Column:
 
 def decode_requests(messages: DataFrame, payload_names: Mapping[str, str]) -> DataFrame:
     """Add `request_id`, `model` and a double column per feature. `payload_names` maps columns to JSON names."""
-    payload = "struct<" + ", ".join(f"{quoted(name)}: double" for name in payload_names.values()) + ">"
-    parsed = parse_values(messages, {"request_id": "string", "model": "string", "payload": payload})
+    fields = {"request_id": "string", "model": "string", "payload": list(payload_names.values())}
+    parsed = parse_values(messages, fields)
     return unpacked_once(parsed, payload_names, F.col("payload")).drop("payload")
 
 
@@ -102,7 +152,7 @@ def encode_replies(scored: DataFrame, *audit: Column, probability_as_array: bool
     )
 
 
-def replies_of(messages: DataFrame, model: str, fields: Mapping[str, str]) -> DataFrame:
+def replies_of(messages: DataFrame, model: str, fields: Fields) -> DataFrame:
     """One model's replies that have a request id, with `request_id` and the given `fields` added."""
     replies = parse_values(messages.where(may_name([model])), {"request_id": "string", "model": "string", **fields})
     return replies.where((F.col("model") == model) & F.col("request_id").isNotNull())
@@ -110,7 +160,7 @@ def replies_of(messages: DataFrame, model: str, fields: Mapping[str, str]) -> Da
 
 def numeric_prediction() -> Column:
     """A reply's prediction read as a number: null if it is text, even text that spells a number."""
-    return F.from_json(F.col("msg_value").cast("string"), "prediction double")["prediction"]
+    return _body({"prediction": "double"})["prediction"]
 
 
 def probabilities(text: Column) -> Column:
