@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from castline.functions.numeric import as_doubles, finite_or_null, is_finite, quoted, std_dev
+from castline.functions.numeric import as_doubles, finite_or_null, is_finite, std_dev
 from castline.sources.storage import checkpointed
 
 # A KLL sketch of this size errs in rank by less than 0.0004 of the values, 99 times in 100.
@@ -55,13 +55,12 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def approximate_cuts(rows: DataFrame, columns: Sequence[str], n_bins: int) -> DataFrame:
     """The values that cut each column's `n_values` finite values into `n_bins` nearly equal parts."""
-    finite = (f"IF(0D * {name} = 0, double({name}), NULL)" for name in map(quoted, columns))
-    per_column = F.expr("array(" + ", ".join(f"kll_sketch_agg_double({x}, {_SKETCH_SIZE})" for x in finite) + ")")
     sketches = (
-        rows.withColumn("branch", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
-        .groupBy("branch")
-        .agg(per_column.alias("sketches"))
-        .select(F.posexplode("sketches").alias("place", "sketch"))
+        _long_form(rows, columns)
+        .where(is_finite("value"))
+        .withColumn("branch", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy("place", "branch")
+        .agg(F.kll_sketch_agg_double("value", _SKETCH_SIZE).alias("sketch"))
         .groupBy("place")
         .agg(F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
         .withColumn("n_values", F.kll_sketch_get_n_double("sketch"))
