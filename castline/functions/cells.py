@@ -84,6 +84,12 @@ def shape_type(cell: Column) -> Column:
     return F.when(cell == "0", 0).when(cell == _TEXT, 2).when(cell != "", 1)
 
 
+def cell_types(cells: Column) -> Column:
+    """The `shape_type` of each of `split_cells`."""
+    shapes = F.transform(F.transform(cells, cell_text), lambda text: tidy_shape(_tidy_cell(text)))
+    return F.transform(shapes, shape_type)
+
+
 def _tidy_cell(text: Column) -> Column:
     return (
         F.when((text == "") | (text.rlike(_DECIMAL) & is_finite(text.try_cast("double"))), text)

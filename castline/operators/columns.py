@@ -1,9 +1,13 @@
 """Checks and helpers on a table's columns."""
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
+
+from castline.functions.numeric import as_number, quoted
 
 
 class DataError(ValueError):
@@ -18,6 +22,24 @@ def require_columns(present: Iterable[str], required: Iterable[str]) -> None:
         raise DataError(f"required columns are missing: {', '.join(absent)}")
 
 
+class Cells(NamedTuple):
+    """Whether a column is one of numbers, and how many of its cells hold text that is no number."""
+
+    is_numeric: bool
+    n_texts: int
+
+
+def count_numbers(rows: DataFrame) -> tuple[int, dict[str, Cells]]:
+    """The number of rows, and what each column holds. A column of text is numeric if most filled cells are numbers."""
+    texts = [column.name for column in rows.schema if isinstance(column.dataType, StringType)]
+    tallies = (F.struct(F.count_if(F.trim(quoted(name)) != ""), F.count(as_number(name))) for name in texts)
+    n_rows, *counts = rows.agg(F.count("*"), *tallies).first()
+    cells = {column.name: Cells(isinstance(column.dataType, NumericType), 0) for column in rows.schema}
+    for name, (n_filled, n_numbers) in zip(texts, counts):
+        cells[name] = Cells(2 * n_numbers > n_filled, n_filled - n_numbers)
+    return n_rows, cells
+
+
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column in such a way that it is computed once per row.
 

@@ -2,10 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castline.functions.cells import CELL_TYPES, cell_text, shape_type, split_cells, tidy_line, tidy_numbers, unquoted
+from castline.functions.cells import (
+    CELL_TYPES,
+    cell_text,
+    cell_types,
+    shape_type,
+    split_cells,
+    tidy_line,
+    tidy_numbers,
+    unquoted,
+)
 from castline.functions.numeric import names_where
 from castline.operators.columns import unpacked_once
 
@@ -16,19 +25,24 @@ MAX_BROADCAST_FILES = 500_000
 def check_headers(headers: DataFrame, required: Sequence[str]) -> DataFrame:
     """Match each file's header against the required names, exactly; the first of a repeated name wins.
 
-    Adds `n_columns`, `positions` (of the required names, from 1), `missing_columns` and `accepted`.
+    Adds `n_columns`, `positions` (of the required names, from 1), `other_columns`, `missing_columns` and `accepted`.
     """
     names = F.coalesce(F.transform(split_cells(F.col("header_text")), unquoted), F.array())
     positions = F.transform(F.lit(list(required)), lambda name: F.array_position("names", name).cast("int"))
     return (
         headers.withColumn("names", names)
         .withColumns({"n_columns": F.size("names"), "positions": positions})
+        .withColumn("other_columns", _not_at_positions("names"))
         .withColumn("missing_columns", names_where(F.col("positions"), required, lambda position: position == 0))
         .withColumn("accepted", F.size("missing_columns") == 0)
         .drop("names", "header_text")
     )
 
 
+def _not_at_positions(cells: str) -> Column:
+    return F.filter(cells, lambda _, place: ~F.array_contains("positions", place + 1))
+
+
 def first_header(headers: DataFrame) -> list[str]:
     """The trimmed column names of the first file that has a header; none if no file has one."""
     first = headers.where(F.col("header_text").isNotNull()).agg(F.min_by("header_text", "file_id").alias("text"))
@@ -69,10 +83,11 @@ def _join_many_files(lines: DataFrame, files: DataFrame, large_from: int) -> Dat
 
 
 def tidy_by_name(lines: DataFrame, width: int) -> DataFrame:
-    """Add `tidy`, the `tidy_line` of the cells at the `width` `positions` that `check_headers` found."""
+    """Add `tidy`, the `tidy_line` of the cells at the `width` `positions` of `check_headers`, and `other_types`."""
     picked = ", ".join(f"try_element_at(cells, positions[{place}])" for place in range(width))
     return (
         lines.withColumn("cells", split_cells(F.col("line_text")))
+        .withColumn("other_types", F.when(F.size("cells") > width, cell_types(_not_at_positions("cells"))))
         .selectExpr("* EXCEPT (cells)", f"array_join(array({picked}), ',', '') AS tidy")
         .withColumn("tidy", tidy_line(F.col("tidy"), width))
     )
@@ -105,7 +120,19 @@ def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     return columns.select(
         (F.col("place") + 1).alias("column_no"),
         F.get(F.lit(list(names)).cast("array<string>"), "place").alias("column_name"),
-        F.coalesce(F.get(F.lit(list(CELL_TYPES)), "type"), F.lit("string")).alias("inferred_type"),
+        _type_name(F.col("type")),
         "n_rows",
         "n_empty",
     )
+
+
+def infer_other_types(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The `inferred_type` of each `column_name` that the files in `layouts` have beyond the required ones."""
+    cells = lines.select("file_id", F.posexplode("other_types").alias("place", "type"))
+    in_files = cells.groupBy("file_id", "place").agg(F.max("type").alias("type"))
+    names = layouts.select("file_id", F.posexplode("other_columns").alias("place", "column_name"))
+    return names.join(in_files, ["file_id", "place"], "left").groupBy("column_name").agg(_type_name(F.max("type")))
+
+
+def _type_name(widest: Column) -> Column:
+    return F.coalesce(F.get(F.lit(list(CELL_TYPES)), widest), F.lit("string")).alias("inferred_type")

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,7 @@ from castline.operators.csv_parsing import (
     check_headers,
     data_lines,
     first_header,
+    infer_other_types,
     infer_types,
     tidy_by_name,
     tidy_by_position,
@@ -25,7 +26,7 @@ from castline.operators.csv_parsing import (
 from castline.session import side_by_side
 from castline.sources.csv_files import CsvFiles, read_csv_files
 from castline.sources.storage import checkpointed, scratch_folder, staged
-from castline.sources.tables import replace_table, table_path
+from castline.sources.tables import replace_table, table_path, write_batch_once
 
 log = logging.getLogger(__name__)
 
@@ -35,13 +36,17 @@ _REFUSALS_SHOWN = 20
 
 @dataclass(frozen=True)
 class LoadedLines:
-    """Every data line of a set of CSV files, with its typed values and whether it is `usable`."""
+    """Every data line of a set of CSV files, with its typed values and whether it is `usable`.
+
+    Files that are read by their own headers also have `layouts`, as `concrete_layouts` gives them.
+    """
 
     lines: DataFrame
     header_names: list[str]
+    layouts: DataFrame | None = None
 
     def usable(self) -> DataFrame:
-        return self.lines.where("usable").drop("usable", "shape", "line_text")
+        return self.lines.where("usable").drop("usable", "shape", "other_types", "line_text")
 
     def rejected(self) -> DataFrame:
         return self.lines.where(~F.col("usable")).select("file_id", "line_no", "line_text")
@@ -50,28 +55,38 @@ class LoadedLines:
     def staged(self, strict: bool = False) -> Iterator["LoadedLines"]:
         """The same lines, parsed once and stored for the block. With `strict`, an unusable one is an error."""
         with staged(self.lines, "csv-lines") as lines:
-            stored = LoadedLines(lines, self.header_names)
+            stored = replace(self, lines=lines)
             if strict and (line := stored.rejected().first()):
                 raise DataError(f"file {line.file_id} has an unusable line: {line.line_text}")
             yield stored
 
     def summary(self) -> dict:
-        """The inferred schema, and how many data lines there are and can be used."""
-        columns = sorted(infer_types(self.lines, self.header_names).collect())
-        n_usable = self.usable().count()
-        return {
-            "schema": {column.column_name: column.inferred_type for column in columns},
+        """The inferred schema, how many data lines there are and can be used, and how much was refused."""
+        jobs = [infer_types(self.lines, self.header_names).collect, self.usable().count]
+        if self.layouts is not None:
+            others = infer_other_types(self.lines, self.layouts.where("accepted"))
+            jobs += [others.collect, refused_files(self.layouts).agg(F.count("*"), F.sum("n_rows")).first]
+        columns, n_usable, *of_files = side_by_side(self.lines.sparkSession, jobs)
+        summary = {
+            "schema": {column.column_name: column.inferred_type for column in sorted(columns)},
             "n_lines": columns[0].n_rows,
             "n_usable": n_usable,
             "n_unusable": columns[0].n_rows - n_usable,
         }
+        if of_files:
+            other_types, (n_files, n_lines) = of_files
+            summary |= {"other_columns": dict(sorted(other_types)), "n_refused_files": n_files}
+            summary |= {"n_refused_lines": n_lines or 0}
+        return summary
 
 
 def concrete_layouts(files: CsvFiles, require_any: bool = True) -> DataFrame:
-    """Check the header of each concrete file, and warn about those refused for lacking a column."""
+    """Check the header of each concrete file. The log previews the refusals; every job stores all `refused_files`."""
     layouts = checkpointed(check_headers(files.headers, _REQUIRED_HEADERS))
-    first_refused = layouts.where(~F.col("accepted")).orderBy("file_id").head(_REFUSALS_SHOWN)
+    first_refused = refused_files(layouts).orderBy("file_id").head(_REFUSALS_SHOWN + 1)
     refusals = [f"file {file.file_id} lacks {', '.join(file.missing_columns)}" for file in first_refused]
+    if len(refusals) > _REFUSALS_SHOWN:
+        refusals[-1] = f"{refused_files(layouts).count() - _REFUSALS_SHOWN} more files"
     for refusal in refusals:
         log.warning("Refused: %s", refusal)
     if require_any and layouts.where("accepted").isEmpty():
@@ -79,6 +94,18 @@ def concrete_layouts(files: CsvFiles, require_any: bool = True) -> DataFrame:
     return layouts
 
 
+def refused_files(layouts: DataFrame) -> DataFrame:
+    """Every file that lacks required columns, with their names and its number of data lines."""
+    return layouts.where(~F.col("accepted")).select("file_id", "missing_columns", "n_rows")
+
+
+def landed_tests(files: CsvFiles, output: str, batch_id: int) -> DataFrame:
+    """The usable lines of a stream's batch of concrete files. Refusals are added to `refused_files` under `output`."""
+    layouts = concrete_layouts(files, require_any=False)
+    write_batch_once(refused_files(layouts), f"{output}/refused_files/batch={batch_id}")
+    return load_concrete(files, layouts).usable()
+
+
 def load_concrete(files: CsvFiles, layouts: DataFrame | None = None) -> LoadedLines:
     """The lines of the accepted concrete files. One is usable if its nine required cells are numeric."""
     layouts = concrete_layouts(files) if layouts is None else layouts
@@ -86,7 +113,8 @@ def load_concrete(files: CsvFiles, layouts: DataFrame | None = None) -> LoadedLi
     accepted = layouts.selectExpr("file_id", "n_rows", "IF(accepted, header_no, NULL) AS header_no", "positions")
     tidied = tidy_by_name(data_lines(files.lines, accepted), len(_REQUIRED_HEADERS))
     parsed = with_numbers(tidied, concrete.VALUES)
-    return LoadedLines(_judged(parsed, concrete.VALUES, all_present(concrete.VALUES)), _REQUIRED_HEADERS)
+    lines = _judged(files, parsed, [*concrete.VALUES, "other_types"], all_present(concrete.VALUES))
+    return LoadedLines(lines, _REQUIRED_HEADERS, layouts)
 
 
 def load_news(files: CsvFiles, columns: Sequence[str] | None = None) -> LoadedLines:
@@ -102,7 +130,7 @@ def load_news(files: CsvFiles, columns: Sequence[str] | None = None) -> LoadedLi
         raise DataError(f"the columns must start with url and have distinct names: {', '.join(header)}")
     url = F.nullif(cell_text(first_cell(F.col("line_text"))), F.lit(""))
     parsed = with_numbers(tidied, names).withColumn("url", url)
-    return LoadedLines(_judged(parsed, names, all_present(names[1:]) & news.has_target()), header)
+    return LoadedLines(_judged(files, parsed, names, all_present(names[1:]) & news.has_target()), header)
 
 
 def ingest_concrete(
@@ -110,17 +138,17 @@ def ingest_concrete(
 ) -> DataFrame:
     """Load concrete CSV files into the table `tests` under `output`, replacing an earlier load.
 
-    Lines that cannot be used go to `quarantine`, or with `strict` are an error. Files that lack a
-    column are listed in `refused_files`; with `require_any`, it is an error if all do.
+    Lines that cannot be used go to `quarantine`, with a `line_no` if they come from an archive, or
+    with `strict` are an error. Files that lack a column are listed in `refused_files`; with
+    `require_any`, it is an error if all do.
     """
     files = read_csv_files(spark, source)
     layouts = concrete_layouts(files, require_any)
-    refused = layouts.where(~F.col("accepted")).select("file_id", "missing_columns", "n_rows")
     with load_concrete(files, layouts).staged(strict) as loaded:
         tables = {
             "tests": loaded.usable().select("file_id", *concrete.VALUES),
             "quarantine": loaded.rejected(),
-            "refused_files": refused,
+            "refused_files": refused_files(layouts),
         }
         writes = [partial(replace_table, rows, f"{output}/{name}") for name, rows in tables.items()]
         return side_by_side(spark, writes)[0]
@@ -151,8 +179,9 @@ def _tidy_news(files: CsvFiles, columns: Sequence[str] | None = None) -> tuple[D
     return tidy_by_position(data_lines(files.lines, headers), len(header)), header
 
 
-def _judged(parsed: DataFrame, values: Sequence[str], usable: Column) -> DataFrame:
+def _judged(files: CsvFiles, parsed: DataFrame, values: Sequence[str], usable: Column) -> DataFrame:
     """The lines with their `values`, their `shape` and whether they are `usable`. Only the others keep their text."""
     text, shape = F.when(~F.col("usable"), F.col("line_text")), tidy_shape(F.col("tidy"))
     judged = parsed.withColumn("usable", usable).withColumns({"line_text": text, "shape": shape})
-    return judged.selectExpr("file_id", "line_no", "line_text", "shape", *map(quoted, values), "usable")
+    line_no = "line_no" if files.has_positions else "bigint(NULL) AS line_no"
+    return judged.selectExpr("file_id", line_no, "line_text", "shape", *map(quoted, values), "usable")

@@ -1,5 +1,6 @@
 """Scoring whole tables with saved models."""
 
+import logging
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from castline.domain import concrete, news
 from castline.domain.naming import outside_names, with_column_names
-from castline.functions.numeric import all_finite, quoted
+from castline.functions.numeric import all_finite, as_number, quoted
 from castline.operators.columns import require_columns
 from castline.operators.fitting import input_columns
 from castline.operators.routing import answered_requests
@@ -22,6 +23,8 @@ from castline.sources.models import load_model, save_model, stage_names
 from castline.sources.storage import scratch_folder, staged
 from castline.sources.tables import read_table, replace_table, table_path
 
+log = logging.getLogger(__name__)
+
 # The ages, in days, at which concrete is customarily tested.
 STANDARD_AGES = (3, 7, 28, 56, 90)
 
@@ -35,9 +38,22 @@ def with_prediction(rows: DataFrame, model: PipelineModel, name: str = "predicti
 
 
 def score_table(rows: DataFrame, model_path: str, destination: str) -> DataFrame:
-    """Write the rows, with a saved model's `prediction`, as the table at `destination`."""
+    """Write the rows, with a saved model's `prediction`, as the table at `destination`.
+
+    Features may be given as text. A row in which such text is no number is counted and gets no prediction.
+    """
     model = load_model(rows.sparkSession, model_path).pipeline
-    return replace_table(with_prediction(with_column_names(rows, input_columns(model)), model), destination)
+    features = input_columns(model)
+    rows = with_column_names(rows, features).drop("prediction")
+    require_columns(rows.columns, features)
+    has_text = F.array(*(F.col(quoted(name)).isNotNull() & as_number(name).isNull() for name in features))
+    given = F.struct(F.struct("*").alias("row"), F.array_contains(has_text, True).alias("has_text")).alias("_given")
+    scored = with_prediction(rows.select(given, *(as_number(name).alias(name) for name in features)), model)
+    prediction = F.when(~F.col("_given.has_text"), F.col("prediction")).alias("prediction")
+    written = replace_table(scored.select("_given.row.*", prediction), destination)
+    if n_unscored := written.where(F.col("prediction").isNull()).count():
+        log.warning("Rows without a prediction, because a feature is text that is no number: %d", n_unscored)
+    return written
 
 
 def describe_model(spark: SparkSession, model_path: str) -> dict:

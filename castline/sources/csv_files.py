@@ -24,31 +24,35 @@ class CsvFiles:
 
     `headers` has a row per file: `file_id`, `header_no` and `header_text` (null if the file is
     blank), and `n_rows`, its number of data lines. `lines` has `file_id`, `line_no` and `line_text`;
-    those after their file's `header_no` are the data lines.
+    those after their file's `header_no` are the data lines. Unless `has_positions`, as an archive
+    does, the numbers only order the lines: a task that reads the middle of a file cannot know more.
     """
 
     headers: DataFrame
     lines: DataFrame
+    has_positions: bool = False
 
     @classmethod
-    def from_lines(cls, lines: DataFrame) -> "CsvFiles":
+    def from_lines(cls, lines: DataFrame, has_positions: bool = False) -> "CsvFiles":
         filled = has_content(F.col("line_text"))
+        # Spark sorts all rows for an aggregate of text, unless a collection stands beside it; then it hashes them.
+        n_headers = F.size(F.collect_set(F.when(F.col("line_no").isNotNull(), True)))
         headers = (
             lines.withColumn("line_no", F.when(filled, F.col("line_no")))
             .groupBy("file_id")
             .agg(
                 F.min("line_no").alias("header_no"),
                 F.min_by("line_text", "line_no").alias("header_text"),
-                F.greatest(F.count("line_no") - 1, F.lit(0)).alias("n_rows"),
+                (F.count("line_no") - n_headers).alias("n_rows"),
             )
         )
-        return cls(headers, lines.where(filled))
+        return cls(headers, lines.where(filled), has_positions)
 
 
 def read_csv_files(spark: SparkSession, path: str) -> CsvFiles:
     """The CSV files at `path`. Large files are split over many tasks."""
     if _is_archive(path):
-        return CsvFiles.from_lines(read_files(spark, path, LINE_SCHEMA))
+        return CsvFiles.from_lines(read_files(spark, path, LINE_SCHEMA), has_positions=True)
     scanned = CsvFiles.from_lines(_numbered(_with_origin(spark.read.text(path, recursiveFileLookup=True))))
     # Two scans of plain files need not number the lines alike, so this one lets the CSV reader drop
     # each file's header. With a line break as the separator, every line arrives whole in one cell.
@@ -80,7 +84,7 @@ def watch_csv_files(spark: SparkSession, path: str, handle: Callable[[CsvFiles,
     if _is_archive(path):
         # A limit on the batch could part a file's lines from its header.
         lines = stream_files(spark, path, LINE_SCHEMA, max_batch_bytes=None)
-        return lines.writeStream.foreachBatch(lambda batch, number: handle(CsvFiles.from_lines(batch), number))
+        return lines.writeStream.foreachBatch(lambda batch, number: handle(CsvFiles.from_lines(batch, True), number))
     text = _with_origin(stream_files(spark, path, "value string", "text"))
     return text.writeStream.foreachBatch(lambda batch, number: handle(CsvFiles.from_lines(_numbered(batch)), number))
 

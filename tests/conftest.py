@@ -49,7 +49,16 @@ def empty_data(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def boosted(spark, data):
+def boosted_output(tmp_path_factory):
+    return tmp_path_factory.mktemp("boosted")
+
+
+@pytest.fixture(scope="session")
+def boosted(spark, data, boosted_output):
     """The rows of each job that boosts at full size. They mostly wait on small passes, so they run together."""
-    jobs = [training.train_strength_boosted, selection.compare_strength_regressors, selection.boosting_loss_curve]
-    return dict(zip(jobs, side_by_side(spark, [lambda job=job: job(spark, data).collect() for job in jobs])))
+    jobs = {
+        training.train_strength_boosted: (data, str(boosted_output)),
+        selection.compare_strength_regressors: (data,),
+        selection.boosting_loss_curve: (data,),
+    }
+    return dict(zip(jobs, side_by_side(spark, [lambda job=job: job(spark, *jobs[job]).collect() for job in jobs])))

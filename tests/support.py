@@ -92,6 +92,32 @@ def random_tests(n: int, seed: int = 0, first_id: int = 0) -> list[tuple]:
     return [(first_id + k, *mixes[k], ages[k], mixes[k][0] / 5 + ages[k] / 6 - 45 + noise[k]) for k in range(n)]
 
 
+def csv_text(tests: list[tuple], header: str = HEADER) -> str:
+    return "\n".join([header, *(",".join(map(str, test[1:])) for test in tests)])
+
+
+def write_refused_files(folder: Path) -> dict[str, tuple]:
+    """Add 25 files that lack a column; returns each one's missing columns and number of data lines."""
+    folder.mkdir(exist_ok=True)
+    names = [f"refused-{k}.csv" for k in range(25)]
+    for name in names:
+        (folder / name).write_text(csv_text(random_tests(10), HEADER.replace("Water", "water")))
+    return dict.fromkeys(names, (["Water"], 10))
+
+
+def stored_refusals(spark, output) -> dict[str, tuple]:
+    rows = spark.read.parquet(f"{output}/refused_files").collect()
+    return {Path(row.file_id).name: (row.missing_columns, row.n_rows) for row in rows}
+
+
+def forget_last_commit(output) -> None:
+    """Make it look as if the stream died after storing its last batch but before noting that down."""
+    commits = Path(output) / "progress" / "commits"
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for path in (commits / str(last), commits / f".{last}.crc"):
+        path.unlink(missing_ok=True)
+
+
 @contextmanager
 def session_settings(spark, settings: dict[str, str]):
     before = {key: spark.conf.get(key) for key in settings}

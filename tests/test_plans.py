@@ -5,7 +5,7 @@ import re
 import pytest
 
 from castline.operators.routing import answered_requests
-from castline.plans import articles, quality, specimens, traffic
+from castline.plans import articles, ingest, quality, specimens, traffic
 from castline.sources.tables import read_table
 
 
@@ -53,5 +53,14 @@ def test_pairing_aggregates_before_it_shuffles_and_broadcasts_nothing(spark, tin
     assert "Broadcast" not in plan
 
 
+def test_sketches_are_shuffled_by_column(spark, tiny_data, plan_of):
+    exchanges = re.findall(r"Exchange (\w+\(?\w*)", plan_of(articles.news_feature_quantiles(spark, tiny_data)))
+    assert exchanges == ["hashpartitioning(place"] * 2
+
+
+def test_finding_headers_sorts_no_lines(spark, tiny_data, plan_of):
+    assert "Sort" not in plan_of(ingest.concrete_csv_header_check(spark, tiny_data))
+
+
 def test_worst_misses_are_cut_down_before_the_shuffle(spark, tiny_data, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(quality.largest_prediction_errors(spark, tiny_data)))
