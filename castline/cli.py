@@ -17,8 +17,8 @@ from castline.session import build_session
 from castline.sources.csv_files import read_rows
 from castline.sources.tables import replace_table
 from castline.sources.topics import KafkaTopic, topic_at
-from castline.streaming.retraining import Retrainer
-from castline.streaming.running import keep_running
+from castline.streaming.retraining import Retrainer, Schedule
+from castline.streaming.running import MONITOR_INTERVAL, keep_running
 from castline.streaming.worker import Worker
 
 _ROWS_SHOWN = 100
@@ -26,9 +26,10 @@ _ROWS_SHOWN = 100
 _CSV_HELP = "CSV files, or a .parquet archive of their lines"
 _TABLE_HELP = "a Parquet table, or CSV files ending in .csv"
 _DATA_HELP = "the folder that holds the tables"
-_TOPIC_HELP = "kafka://host:port/topic[?option=value&...], or a folder"
+_TOPIC_HELP = "kafka://host:port/topic[?option=value&...], or folder[?maxFileAge=7d]"
 _SCHEMA_HELP = "the input's columns, such as 'id string, Age int', instead of inferring them"
 _CAUGHT_UP_HELP = "stop once all present input is handled"
+_INTERVAL_HELP = "the least seconds between batches (default %(default)s)"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -85,11 +86,16 @@ def _add_training_commands(command: Callable[..., argparse.ArgumentParser]) -> N
     table = command("train-table", _train_table, input=_TABLE_HELP, **columns, output=results)
     table.add_argument("--kind", choices=CLASSIFIERS | REGRESSORS, default="rf")
     table.add_argument("--features", nargs="+", default=[], help="by default, all other numeric columns")
+    table.add_argument("--as-classes", action="store_true", help="learn even a numeric target as classes")
     table.add_argument("--schema", help=_SCHEMA_HELP)
+    for sub in (classifier, regressor, popularity, table):
+        sub.add_argument("--partitions", type=int, help="the learner's tasks; by default they follow from the rows")
 
     command("tune", _tune, data=_DATA_HELP, output="the folder for the winning model")
     retrain = command("retrain", _retrain, input=_CSV_HELP, output="the folder for tests, releases and decisions")
-    retrain.add_argument("--until-caught-up", action="store_true", help=_CAUGHT_UP_HELP)
+    _add_pace(retrain, Schedule.interval)
+    retrain.add_argument("--min-growth", type=float, default=Schedule.min_growth, help="retrain at this growth")
+    retrain.add_argument("--max-wait", type=float, default=Schedule.max_wait, help="or with fewer, after these seconds")
     for sub in (classifier, regressor, popularity, table, retrain):
         _add_pairs(sub, "--set", "an MLlib parameter, such as numTrees=50")
 
@@ -113,7 +119,7 @@ def _add_serving_commands(command: Callable[..., argparse.ArgumentParser]) -> No
     serve.add_argument("--finite-only", action="store_true", help="do not answer NaN or infinite features")
     serve.add_argument("--follow-releases", action="store_true", help="always score with the newest release")
     serve.add_argument("--probability-as-array", action="store_true", help="do not nest probabilities in a string")
-    serve.add_argument("--until-caught-up", action="store_true", help=_CAUGHT_UP_HELP)
+    _add_pace(serve, Worker.interval)
 
 
 def _add_reporting_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
@@ -121,12 +127,17 @@ def _add_reporting_commands(command: Callable[..., argparse.ArgumentParser]) ->
     report.add_argument("--output", help="write the result as this table instead of showing it")
     monitor = command("monitor", _monitor, data=_DATA_HELP, output="the folder for the table and its progress")
     monitor.add_argument("--topic", type=topic_at, help=f"follow this instead of the stored messages: {_TOPIC_HELP}")
-    monitor.add_argument("--until-caught-up", action="store_true", help=_CAUGHT_UP_HELP)
+    _add_pace(monitor, MONITOR_INTERVAL)
     for sub, jobs in ((report, REPORTS), (monitor, MONITORS)):
         sub.add_argument("name", choices=jobs, metavar="name", help="one of those listed below")
         sub.epilog = "\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
 
 
+def _add_pace(parser: argparse.ArgumentParser, interval: float) -> None:
+    parser.add_argument("--until-caught-up", action="store_true", help=_CAUGHT_UP_HELP)
+    parser.add_argument("--interval", type=float, default=interval, help=_INTERVAL_HELP)
+
+
 def _add_pairs(parser: argparse.ArgumentParser, option: str, meaning: str) -> None:
     def pair(text: str) -> tuple[str, str]:
         name, equals, value = text.partition("=")
@@ -152,7 +163,7 @@ def _settings(args: argparse.Namespace) -> dict:
 
 
 def _training_options(args: argparse.Namespace) -> dict:
-    return {"strict": args.strict, "sampled_split": args.sampled_split, **_settings(args)}
+    return dict(strict=args.strict, sampled_split=args.sampled_split, partitions=args.partitions) | _settings(args)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -176,9 +187,10 @@ def _train_news(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _train_table(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Learn a column of any typed table from its numeric columns."""
+    """Learn a column of any table from its numeric columns."""
     rows = read_rows(spark, args.input, args.schema)
-    learning.train_on_table(rows, args.key, args.target, args.output, args.kind, args.features, **_settings(args))
+    options = dict(features=args.features, as_classes=args.as_classes, partitions=args.partitions) | _settings(args)
+    learning.train_on_table(rows, args.key, args.target, args.output, args.kind, **options)
 
 
 def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -188,7 +200,8 @@ def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Retrain the concrete forests as files land, and release the winners."""
-    Retrainer(spark, args.input, args.output, **_settings(args)).job().run(follow=not args.until_caught_up)
+    schedule = Schedule(args.interval, args.min_growth, args.max_wait)
+    Retrainer(spark, args.input, args.output, schedule, **_settings(args)).job().run(follow=not args.until_caught_up)
 
 
 def _describe(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -11,14 +11,23 @@ from castline.operators.labels import class_counts
 
 def class_forest(tests: DataFrame, **settings) -> PipelineModel:
     """A forest that predicts the strength class, from clean tests."""
-    training = concrete.with_class(training_set(tests.select(*concrete.VALUES)))
-    classes = list(class_counts(training, "concrete_class"))
-    return fit_classifier(training, concrete.FEATURES, "concrete_class", classes, compact_classifier(**settings))
+    return fit_class_forest(training_set(tests.select(*concrete.VALUES)), **settings)
 
 
 def strength_forest(tests: DataFrame, **settings) -> PipelineModel:
     """A forest that predicts strength, from clean tests."""
-    training = training_set(tests.select(*concrete.VALUES))
+    return fit_strength_forest(training_set(tests.select(*concrete.VALUES)), **settings)
+
+
+def fit_class_forest(training: DataFrame, **settings) -> PipelineModel:
+    """`class_forest` on a `training_set`, which other learners can share."""
+    training = concrete.with_class(training)
+    classes = list(class_counts(training, "concrete_class"))
+    return fit_classifier(training, concrete.FEATURES, "concrete_class", classes, compact_classifier(**settings))
+
+
+def fit_strength_forest(training: DataFrame, **settings) -> PipelineModel:
+    """`strength_forest` on a `training_set`, which other learners can share."""
     return fit_regressor(training, concrete.FEATURES, "strength", compact_regressor(**settings))
 
 

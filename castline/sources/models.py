@@ -1,5 +1,6 @@
 """Saved models. A model folder is an ordinary MLlib pipeline folder with a version number added."""
 
+import json
 import logging
 from dataclasses import dataclass
 
@@ -12,6 +13,7 @@ log = logging.getLogger(__name__)
 
 # Written last, so it also marks a save as complete.
 _VERSION_FILE = "_VERSION"
+_NOTE_FILE = "_NOTE"
 
 
 @dataclass(frozen=True)
@@ -26,15 +28,19 @@ def stage_names(pipeline: PipelineModel) -> list[str]:
 
 def require_replaceable_model(spark: SparkSession, path: str) -> None:
     """Fail if `path` holds anything but a saved model, as it is then probably wrong."""
-    if foreign := set(storage.entries(spark, path)) - {"metadata", "stages", _VERSION_FILE}:
+    if foreign := set(storage.entries(spark, path)) - {"metadata", "stages", _VERSION_FILE, _NOTE_FILE}:
         raise FileExistsError(f"{path} is not a saved model and will not be replaced: it holds {min(foreign)}")
 
 
-def save_model(spark: SparkSession, pipeline: PipelineModel, path: str, version: int | None = None) -> str:
-    """Save the pipeline at `path`, by default as the version after that of the model it replaces."""
+def save_model(
+    spark: SparkSession, pipeline: PipelineModel, path: str, version: int | None = None, note: dict | None = None
+) -> str:
+    """Save the pipeline and any `note` at `path`, by default as the version after that of the model it replaces."""
     require_replaceable_model(spark, path)
     version = version or _stored_version(spark, path) + 1
     pipeline.write().overwrite().save(path)
+    if note:
+        storage.write_text(spark, f"{path}/{_NOTE_FILE}", json.dumps(note))
     storage.write_text(spark, f"{path}/{_VERSION_FILE}", str(version))
     log.info("Saved model version %d to %s", version, path)
     return path
@@ -62,9 +68,10 @@ class Releases:
         self._path = path
         self._loaded: SavedModel | None = None
 
-    def publish(self, pipeline: PipelineModel) -> int:
+    def publish(self, pipeline: PipelineModel, note: dict | None = None) -> int:
+        """Release the model. Its `note` appears together with it or not at all."""
         version = self._newest_version() + 1
-        save_model(self._spark, pipeline, f"{self._path}/{version}", version)
+        save_model(self._spark, pipeline, f"{self._path}/{version}", version, note)
         self._loaded = SavedModel(pipeline, version)
         return version
 
@@ -75,6 +82,9 @@ class Releases:
             self._loaded = load_model(self._spark, f"{self._path}/{version}")
         return self._loaded
 
+    def note(self, version: int) -> dict:
+        return json.loads(storage.read_text(self._spark, f"{self._path}/{version}/{_NOTE_FILE}") or "{}")
+
     def _newest_version(self) -> int:
         begun = sorted((int(name) for name in storage.entries(self._spark, self._path) if name.isdigit()), reverse=True)
         return next((version for version in begun if _stored_version(self._spark, f"{self._path}/{version}")), 0)

@@ -85,6 +85,13 @@ class OwnFolders:
             self._made.add(make_folder(self._spark, path))
         return path
 
+    def publish(self, path: str, final_path: str) -> None:
+        """Rename one of these folders to a free name, under which it is never removed."""
+        files, location = _locate(self._spark, path)
+        if exists(self._spark, final_path) or not files.rename(location, _locate(self._spark, final_path)[1]):
+            raise OSError(f"could not rename {path} to {final_path}")
+        self._made.discard(path)
+
     def keep_only(self, wanted: set[str]) -> None:
         for path in self._made - wanted:
             files, location = _locate(self._spark, path)

@@ -52,8 +52,9 @@ class _BatchFolders:
 class SnapshotTable(_BatchFolders):
     """A small table, such as counts by day, that each batch replaces as a whole."""
 
-    def read(self) -> DataFrame:
-        return self._rows(self._live_spans())
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The table as it is, or as it stood `before` a batch."""
+        return self._rows(self._live_spans(before))
 
     def update(self, batch_id: int, change: Callable[[DataFrame], DataFrame]) -> None:
         """Store what `change` makes of the table as it stood before this batch."""

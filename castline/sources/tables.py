@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder, read at once or as streams, and result tables."""
 
 import posixpath
+import uuid
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -55,11 +56,15 @@ def stream_files(
     schema: str,
     file_format: str = "parquet",
     max_batch_bytes: int | None = MAX_BATCH_BYTES,
+    max_file_age: str | None = None,
 ) -> DataFrame:
-    """Stream the files that are under `path` or land there later. `path` may also be a single file."""
+    """Stream the files that are under `path` or land there later. `path` may also be a single file.
+
+    With a `max_file_age` such as `7d`, files that much older than the newest are forgotten, and not read if they land.
+    """
     reader = spark.readStream.option("recursiveFileLookup", not storage.is_partitioned(spark, path))
     # By default Spark ignores a file that lands with a modification time a week behind the newest one.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = reader.option("maxFileAge", max_file_age or "36500d")
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     if storage.is_file(spark, path):
@@ -104,7 +109,29 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def write_batch_once(rows: DataFrame, path: str) -> None:
     """Write a micro-batch to a folder of its own; a batch replayed after a crash leaves it as it is."""
     if is_complete(rows.sparkSession, path):
-        # Stateful steps upstream commit their state only when the batch is consumed.
-        rows.write.format("noop").mode("append").save()
+        _consume(rows)
     else:
         rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+
+
+def publish_batch_once(rows: DataFrame, path: str) -> None:
+    """Like `write_batch_once`, for readers that take every file they see.
+
+    The batch is written under a name that Spark's readers skip, and gets its own only when it is complete.
+    """
+    spark = rows.sparkSession
+    if storage.exists(spark, path):
+        _consume(rows)
+        return
+    own = storage.OwnFolders(spark)
+    draft = own.create(f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}")
+    try:
+        rows.write.mode("append").parquet(draft)
+        own.publish(draft, path)
+    finally:
+        own.keep_only(set())
+
+
+def _consume(batch: DataFrame) -> None:
+    """Stateful steps upstream commit their state only when the batch is consumed."""
+    batch.write.format("noop").mode("append").save()

@@ -12,11 +12,11 @@ from castline.sources import storage
 from castline.sources.tables import (
     MAX_BATCH_BYTES,
     MESSAGE_SCHEMA,
+    publish_batch_once,
     read_files,
     small_table,
     stream_files,
     table_path,
-    write_batch_once,
 )
 
 _KAFKA_SCHEME = "kafka://"
@@ -74,19 +74,24 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder to which message files are added. A batch written twice under one name is stored once."""
+    """A folder to which message files are added. A batch appears whole, and only once if it is written twice.
+
+    A reader lists the folder at every trigger and remembers each file. To bound both, let the storage expire
+    old batches, and give their lifetime, such as `7d`, as `max_file_age`. Without it, no file is ever too late.
+    """
 
     path: str
     max_batch_bytes: int = MAX_BATCH_BYTES
+    max_file_age: str | None = None
 
     can_start_at_end = False
 
     def stream(self, spark: SparkSession, from_latest: bool = False) -> DataFrame:
         """All messages in the folder: files have no end to seek to, so the reader must skip a backlog."""
-        return stream_files(spark, self.path, MESSAGE_SCHEMA, max_batch_bytes=self.max_batch_bytes)
+        return stream_files(spark, self.path, MESSAGE_SCHEMA, "parquet", self.max_batch_bytes, self.max_file_age)
 
     def append(self, messages: DataFrame, batch_name: str) -> None:
-        write_batch_once(messages, f"{self.path}/{batch_name}")
+        publish_batch_once(messages, f"{self.path}/{batch_name}")
 
     def writer(self, messages: DataFrame, sender: str) -> DataStreamWriter:
         """Appends a stream under the name `sender`. Unlike with Spark's file sink, streams can share the folder."""
@@ -104,9 +109,10 @@ Topic = KafkaTopic | FolderTopic
 
 
 def topic_at(address: str) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name[?option=value&...]`, or at any other path a folder."""
+    """The topic at `kafka://host:port[,host:port]/name[?option=value&...]`, or else at `folder[?maxFileAge=7d]`."""
     if not address.startswith(_KAFKA_SCHEME):
-        return FolderTopic(address)
+        path, _, max_file_age = address.partition("?maxFileAge=")
+        return FolderTopic(path, max_file_age=max_file_age or None)
     location, _, options = address.partition("?")
     servers, _, name = location.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:

@@ -1,7 +1,8 @@
 """Streams that keep summaries of the crushing tests current as new ones come in.
 
 Each job stores its table and its progress under `output` and returns the table. Run again with the
-same `output`, it takes up only what is new; with `follow`, it goes on until it is stopped.
+same `output`, it takes up only what is new; with `follow`, it looks for more every `interval` seconds
+until it is stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,12 @@ from pyspark.sql import functions as F
 
 from castline.domain import concrete
 from castline.operators.moments import FIT_SCHEMA, moments_by, with_linear_fit
-from castline.plans.ingest import concrete_layouts, load_concrete
+from castline.plans.ingest import landed_tests
 from castline.sources.csv_files import CsvFiles, watch_csv_files
 from castline.sources.storage import scratch_folder
 from castline.sources.stream_tables import SnapshotTable
 from castline.sources.tables import stream_table, table_path
-from castline.streaming.running import StreamJob
+from castline.streaming.running import MONITOR_INTERVAL, StreamJob
 
 # The fewest tests of one age from which its eight coefficients are worth reporting.
 MIN_TESTS_PER_AGE = 30
@@ -22,15 +23,17 @@ MIN_TESTS_PER_AGE = 30
 _CLASSES_SCHEMA = "concrete_class string, n_rows bigint, n_files bigint, total_strength double"
 
 
-def watch_class_distribution(spark: SparkSession, source: str, output: str, follow: bool = False) -> DataFrame:
-    """Count the strength classes of the concrete CSV files that land in `source`.
+def watch_class_distribution(
+    spark: SparkSession, source: str, output: str, follow: bool = False, interval: float = MONITOR_INTERVAL
+) -> DataFrame:
+    """Count the strength classes of the concrete CSV files that land in `source`, and list the `refused_files`.
 
     A file is in one batch only, so even the number of distinct files adds up from batch to batch.
     """
     table = SnapshotTable(spark, f"{output}/table", _CLASSES_SCHEMA)
 
     def count(files: CsvFiles, batch_id: int) -> None:
-        tests = concrete.with_class(load_concrete(files, concrete_layouts(files, require_any=False)).usable())
+        tests = concrete.with_class(landed_tests(files, output, batch_id))
         landed = tests.groupBy("concrete_class").agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("file_id").alias("n_files"),
@@ -39,12 +42,16 @@ def watch_class_distribution(spark: SparkSession, source: str, output: str, foll
         totals = [F.sum(name).alias(name) for name in landed.columns[1:]]
         table.update(batch_id, lambda stored: landed.union(stored).groupBy("concrete_class").agg(*totals))
 
-    StreamJob(spark, watch_csv_files(spark, source, count), f"{output}/progress").run(follow)
+    StreamJob(spark, watch_csv_files(spark, source, count), f"{output}/progress", interval=interval).run(follow)
     return table.read().withColumn("mean_strength", F.col("total_strength") / F.col("n_rows")).drop("total_strength")
 
 
 def stream_class_distribution(
-    spark: SparkSession, data_dir: str, output: str | None = None, follow: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    follow: bool = False,
+    interval: float = MONITOR_INTERVAL,
 ) -> DataFrame:
     """Keep the distribution of strength classes current as concrete CSV files land."""
     output = output or scratch_folder(spark, "class-distribution")
@@ -52,7 +59,11 @@ def stream_class_distribution(
 
 
 def stream_linear_refit(
-    spark: SparkSession, data_dir: str, output: str | None = None, follow: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    follow: bool = False,
+    interval: float = MONITOR_INTERVAL,
 ) -> DataFrame:
     """Keep a least-squares model of strength on the ingredients for each test age.
 
@@ -66,6 +77,6 @@ def stream_linear_refit(
         table.update(batch_id, lambda stored: with_linear_fit(moments_by(tests, columns, F.col("age"), stored)))
 
     tests = concrete.clean(stream_table(spark, data_dir, "concrete_tests")).select(*concrete.VALUES)
-    StreamJob(spark, tests.writeStream.foreachBatch(refit), f"{output}/progress").run(follow)
+    StreamJob(spark, tests.writeStream.foreachBatch(refit), f"{output}/progress", interval=interval).run(follow)
     models = table.read().where(F.col("n") >= MIN_TESTS_PER_AGE)
     return models.select(F.col("group").cast("int").alias("age"), F.col("n").alias("n_rows"), "coefficients", "rmse")

@@ -1,8 +1,9 @@
 """Streams that follow the replies, and the laboratory results that later confirm or refute them.
 
 Each job stores its table and its progress under `output` and returns the table. Run again with the
-same `output`, it takes up only what is new; with `follow`, it goes on until it is stopped. It reads
-the stored messages of the data folder, or those of `topic`, such as the live one on the broker.
+same `output`, it takes up only what is new; with `follow`, it looks for more every `interval` seconds
+until it is stopped. It reads the stored messages of the data folder, or those of `topic`, such as
+the live one on the broker.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,24 +13,32 @@ from castline.domain import concrete
 from castline.functions.numeric import all_finite
 from castline.functions.utc import utc_date
 from castline.operators.messages import parse_values, replies_of, utf8
-from castline.operators.metrics import rmse
+from castline.operators.metrics import squared_error
 from castline.operators.outcomes import REPLY_ORDER, ordered_reply, ordered_result
 from castline.sources.storage import scratch_folder
 from castline.sources.stream_tables import SnapshotTable, UpsertTable
 from castline.sources.tables import stream_table
 from castline.sources.topics import Topic, stream_messages
-from castline.streaming.running import StreamJob
+from castline.streaming.running import MONITOR_INTERVAL, StreamJob
 
 _LATEST_SCHEMA = (
     "model string, request_id string, msg_ts timestamp, msg_partition int, msg_offset bigint, "
     "reply_value string, n_replies bigint"
 )
-_PAIRS_SCHEMA = "reply_day date, request_id string, batch_id bigint, prediction double, strength double"
+_PAIRS_SCHEMA = "reply_day date, bucket bigint, request_id string, batch_id bigint, prediction double, strength double"
+_SUMS_SCHEMA = "reply_day date, bucket bigint, n_pairs bigint, prediction double, strength double, error double"
 _DAILY_SCHEMA = "reply_day date, n_pairs bigint, mean_prediction double, mean_strength double, rmse double"
 
+_BUCKETS_PER_DAY = 256
+
 
 def stream_latest_reply_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, follow: bool = False, topic: Topic | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    follow: bool = False,
+    topic: Topic | None = None,
+    interval: float = MONITOR_INTERVAL,
 ) -> DataFrame:
     """Fold the at-least-once reply stream into a table with the current reply for each model and request."""
     output = output or scratch_folder(spark, "latest-replies")
@@ -39,35 +48,45 @@ def stream_latest_reply_upsert(
     rows = replies.dropna(subset=["model", "request_id"]).select(
         "model", "request_id", *REPLY_ORDER, utf8("msg_value").alias("reply_value"), F.lit(1).alias("n_replies")
     )
-    StreamJob(spark, rows.writeStream.foreachBatch(table.upsert), f"{output}/progress").run(follow)
+    StreamJob(spark, rows.writeStream.foreachBatch(table.upsert), f"{output}/progress", interval=interval).run(follow)
     return table.read()
 
 
 def stream_daily_error(
-    spark: SparkSession, data_dir: str, output: str | None = None, follow: bool = False, topic: Topic | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    follow: bool = False,
+    topic: Topic | None = None,
+    interval: float = MONITOR_INTERVAL,
 ) -> DataFrame:
     """Track the regressor's error by day of reply, while results and their corrections arrive weeks later.
 
     A correction may come at any time, so the last reply and result of every request stay in the
-    state store. A batch upserts the pairs that it changed, and only their days are added up again.
+    state store. Sums are kept for each of a day's hash buckets of requests. A batch upserts the pairs
+    that it changed and adds up only their buckets again, so nothing is ever subtracted.
     """
     output = output or scratch_folder(spark, "daily-error")
     pairs = UpsertTable(spark, f"{output}/pairs", _PAIRS_SCHEMA, _latest_pairs)
+    sums = SnapshotTable(spark, f"{output}/sums", _SUMS_SCHEMA)
     figures = SnapshotTable(spark, f"{output}/table", _DAILY_SCHEMA)
 
     def apply(changes: DataFrame, batch_id: int) -> None:
         changes.persist()
         try:
             pairs.upsert(changes.withColumn("batch_id", F.lit(batch_id)), batch_id)
-            touched = F.col("reply_day").isin(changes.agg(F.collect_set("reply_day")).first()[0])
+            buckets = changes.agg(F.concat_ws(",", F.collect_set(F.col("bucket").cast("string")))).first()[0]
         finally:
             changes.unpersist()
-        fresh = _daily_figures(pairs.read().where(touched))
-        figures.update(batch_id, lambda stored: stored.where(~touched).union(fresh))
+        # As a list of values, the filter reaches the Parquet reader, which skips the pages of other buckets.
+        touched = F.expr(f"bucket IN ({buckets})" if buckets else "false")
+        fresh = _bucket_sums(pairs.read().where(touched))
+        sums.update(batch_id, lambda stored: stored.where(~touched).union(fresh))
+        figures.update(batch_id, lambda _: _daily_figures(sums.read()))
 
     streams = stream_messages(spark, data_dir, "reply_archive", topic), stream_table(spark, data_dir, "lab_results")
     writer = _changed_pairs(*streams).writeStream.outputMode("update").foreachBatch(apply)
-    StreamJob(spark, writer, f"{output}/progress", large_state=True).run(follow)
+    StreamJob(spark, writer, f"{output}/progress", large_state=True, interval=interval).run(follow)
     return figures.read()
 
 
@@ -96,23 +115,35 @@ def _changed_pairs(messages: DataFrame, results: DataFrame) -> DataFrame:
     )
     days = requests.where(F.col("result").isNotNull()).withColumn("reply_day", F.explode("days"))
     prediction = F.when(F.col("reply_day") == utc_date("reply.msg_ts"), F.col("reply.prediction"))
-    return days.select("reply_day", "request_id", prediction.alias("prediction"), "result.strength")
+    slot = F.pmod(F.xxhash64("request_id"), F.lit(_BUCKETS_PER_DAY))
+    bucket = (F.unix_date("reply_day").cast("long") * _BUCKETS_PER_DAY + slot).alias("bucket")
+    return days.select("reply_day", bucket, "request_id", prediction.alias("prediction"), "result.strength")
 
 
 def _latest_pairs(rows: DataFrame) -> DataFrame:
-    """The newest version of each pair, in order of day so that a filter on days skips most of a file."""
+    """The newest version of each pair, in order of bucket so that a filter on buckets skips most of a file."""
     newest = [F.max_by(name, "batch_id").alias(name) for name in ("batch_id", "prediction", "strength")]
-    return rows.groupBy("reply_day", "request_id").agg(*newest).sortWithinPartitions("reply_day")
+    return rows.groupBy("reply_day", "bucket", "request_id").agg(*newest).sortWithinPartitions("bucket")
 
 
-def _daily_figures(pairs: DataFrame) -> DataFrame:
+def _bucket_sums(pairs: DataFrame) -> DataFrame:
     return (
         pairs.where(all_finite(["prediction", "strength"]))
-        .groupBy("reply_day")
+        .groupBy("reply_day", "bucket")
         .agg(
             F.count("*").alias("n_pairs"),
-            F.avg("prediction").alias("mean_prediction"),
-            F.avg("strength").alias("mean_strength"),
-            rmse("strength", "prediction").alias("rmse"),
+            F.sum("prediction").alias("prediction"),
+            F.sum("strength").alias("strength"),
+            F.sum(squared_error("strength", "prediction")).alias("error"),
         )
     )
+
+
+def _daily_figures(sums: DataFrame) -> DataFrame:
+    n_pairs = F.sum("n_pairs")
+    return sums.groupBy("reply_day").agg(
+        n_pairs.alias("n_pairs"),
+        (F.sum("prediction") / n_pairs).alias("mean_prediction"),
+        (F.sum("strength") / n_pairs).alias("mean_strength"),
+        F.sqrt(F.sum("error") / n_pairs).alias("rmse"),
+    )

@@ -1,8 +1,9 @@
 """Streams that watch the request topic beside the workers.
 
 Each job stores its table and its progress under `output` and returns the table. Run again with the
-same `output`, it takes up only what is new; with `follow`, it goes on until it is stopped. It reads
-the stored messages of the data folder, or those of `topic`, such as the live one on the broker.
+same `output`, it takes up only what is new; with `follow`, it looks for more every `interval` seconds
+until it is stopped. It reads the stored messages of the data folder, or those of `topic`, such as
+the live one on the broker.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,14 +18,20 @@ from castline.operators.messages import complete_requests, decode_requests
 from castline.operators.routing import answered_requests, is_answered, rejected_requests, route
 from castline.plans.quick_models import strength_line
 from castline.plans.specimens import clean_tests
+from castline.sources.models import Releases
 from castline.sources.storage import scratch_folder
 from castline.sources.stream_tables import SnapshotTable
 from castline.sources.topics import Topic, stream_messages
-from castline.streaming.running import StreamJob
+from castline.streaming.running import MONITOR_INTERVAL, StreamJob
 
 
 def stream_request_gate(
-    spark: SparkSession, data_dir: str, output: str | None = None, follow: bool = False, topic: Topic | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    follow: bool = False,
+    topic: Topic | None = None,
+    interval: float = MONITOR_INTERVAL,
 ) -> DataFrame:
     """Pass on the complete requests for the two concrete models, filed by model and ready for scoring."""
     passed = answered_requests(stream_messages(spark, data_dir, "model_requests", topic)).select(
@@ -35,63 +42,90 @@ def stream_request_gate(
         as_doubles(concrete.FEATURES).alias("features"),
         F.isnan(F.greatest(*concrete.FEATURES)).alias("has_nan"),
     )
-    return _append(passed, output or scratch_folder(spark, "gate"), follow, "model")
+    return _append(passed, output or scratch_folder(spark, "gate"), follow, interval, "model")
 
 
 def stream_request_quarantine(
-    spark: SparkSession, data_dir: str, output: str | None = None, follow: bool = False, topic: Topic | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    follow: bool = False,
+    topic: Topic | None = None,
+    interval: float = MONITOR_INTERVAL,
 ) -> DataFrame:
     """Keep the messages that both concrete workers drop silently, with their bytes and the reason."""
     rejected = rejected_requests(stream_messages(spark, data_dir, "model_requests", topic))
-    return _append(rejected, output or scratch_folder(spark, "quarantine"), follow)
+    return _append(rejected, output or scratch_folder(spark, "quarantine"), follow, interval)
 
 
 def stream_out_of_range_requests(
-    spark: SparkSession, data_dir: str, output: str | None = None, follow: bool = False, topic: Topic | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    follow: bool = False,
+    topic: Topic | None = None,
+    interval: float = MONITOR_INTERVAL,
 ) -> DataFrame:
     """Flag the requests that get an answer although a feature lies outside all training data."""
     outside = outside_training_range(clean_tests(spark, data_dir), concrete.PAYLOAD_NAMES)
     requests = answered_requests(stream_messages(spark, data_dir, "model_requests", topic))
     flagged = computed_once(requests, "outside_features", outside).where(F.size("outside_features") > 0)
     flagged = flagged.select("msg_partition", "msg_offset", "request_id", "model", "outside_features")
-    return _append(flagged, output or scratch_folder(spark, "out-of-range"), follow)
+    return _append(flagged, output or scratch_folder(spark, "out-of-range"), follow, interval)
 
 
 def stream_request_rates(
-    spark: SparkSession, data_dir: str, output: str | None = None, follow: bool = False, topic: Topic | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    follow: bool = False,
+    topic: Topic | None = None,
+    interval: float = MONITOR_INTERVAL,
 ) -> DataFrame:
     """Count each worker's messages, and those it answers, by the hour they are stamped with."""
     requests = decode_requests(stream_messages(spark, data_dir, "model_requests", topic), concrete.PAYLOAD_NAMES)
     hourly = requests.groupBy(utc_hour("msg_ts").alias("hour_start"), route().alias("route")).agg(
         F.count("*").alias("n_messages"), F.count_if(is_answered()).alias("n_answered")
     )
-    return _keep_counts(hourly, output or scratch_folder(spark, "rates"), follow)
+    return _keep_counts(hourly, output or scratch_folder(spark, "rates"), follow, interval)
 
 
 def stream_predicted_class_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None, follow: bool = False, topic: Topic | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    follow: bool = False,
+    topic: Topic | None = None,
+    interval: float = MONITOR_INTERVAL,
 ) -> DataFrame:
-    """Track the daily mix of strength classes that the linear model predicts for regression requests."""
+    """Track the daily mix of strength classes that the linear model predicts for regression requests.
+
+    The model is fitted at the first start and kept under `output`, so all counts there come from the same one.
+    """
+    output = output or scratch_folder(spark, "predicted-classes")
+    models = Releases(spark, f"{output}/model")
+    if models.newest() is None:
+        models.publish(strength_line(clean_tests(spark, data_dir)))
     messages = stream_messages(spark, data_dir, "model_requests", topic)
     requests = complete_requests(messages, [concrete.REGRESSOR_NAME], concrete.PAYLOAD_NAMES)
-    scored = strength_line(clean_tests(spark, data_dir)).transform(requests.where(all_finite(concrete.FEATURES)))
+    scored = models.newest().pipeline.transform(requests.where(all_finite(concrete.FEATURES)))
     predicted_class = concrete.STRENGTH_CLASSES.name(F.col("prediction")).alias("predicted_class")
     daily = scored.groupBy(utc_date("msg_ts").alias("request_day"), predicted_class).agg(
         F.count("*").alias("n_requests")
     )
-    counts = _keep_counts(daily, output or scratch_folder(spark, "predicted-classes"), follow)
+    counts = _keep_counts(daily, output, follow, interval)
     return counts.withColumn("share", F.col("n_requests") / F.sum("n_requests").over(Window.partitionBy("request_day")))
 
 
-def _append(rows: DataFrame, output: str, follow: bool, *filed_by: str) -> DataFrame:
+def _append(rows: DataFrame, output: str, follow: bool, interval: float, *filed_by: str) -> DataFrame:
     """Append a stream to a Parquet table, whose commit log shows each row exactly once."""
     spark, table = rows.sparkSession, f"{output}/table"
     writer = rows.writeStream.format("parquet").option("path", table).partitionBy(*filed_by)
-    StreamJob(spark, writer, f"{output}/progress").run(follow)
+    StreamJob(spark, writer, f"{output}/progress", interval=interval).run(follow)
     return spark.read.schema(rows.schema).parquet(table).select(rows.columns)
 
 
-def _keep_counts(counts: DataFrame, output: str, follow: bool) -> DataFrame:
+def _keep_counts(counts: DataFrame, output: str, follow: bool, interval: float) -> DataFrame:
     """Store a streaming aggregate after each batch.
 
     There is no watermark, as a message counts however late it is. The state is a few numbers for
@@ -101,5 +135,5 @@ def _keep_counts(counts: DataFrame, output: str, follow: bool) -> DataFrame:
     writer = counts.writeStream.outputMode("complete").foreachBatch(
         lambda totals, batch_id: table.update(batch_id, lambda _: totals)
     )
-    StreamJob(counts.sparkSession, writer, f"{output}/progress").run(follow)
+    StreamJob(counts.sparkSession, writer, f"{output}/progress", interval=interval).run(follow)
     return table.read()

@@ -1,24 +1,27 @@
 """Retraining the concrete forests as test files land, and releasing those that beat the serving ones."""
 
 import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.domain import concrete
 from castline.functions.draws import random_holdout
+from castline.operators.fitting import training_set
 from castline.operators.metrics import classification_scores, regression_scores
-from castline.plans.ingest import concrete_layouts, load_concrete
-from castline.plans.quick_models import class_forest, strength_forest
+from castline.plans.ingest import landed_tests
+from castline.plans.quick_models import fit_class_forest, fit_strength_forest
 from castline.session import side_by_side
 from castline.sources.csv_files import CsvFiles, watch_csv_files
 from castline.sources.models import Releases
+from castline.sources.stream_tables import SnapshotTable
 from castline.sources.tables import is_complete, small_table, write_batch_once
-from castline.streaming.running import StreamJob
+from castline.streaming.running import MONITOR_INTERVAL, StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +29,24 @@ _DECISIONS_SCHEMA = (
     "batch_id bigint, model string, n_train bigint, n_test bigint, "
     "challenger_loss double, serving_loss double, released_version int"
 )
+_TALLY_SCHEMA = "n_train bigint, n_test bigint, n_trained bigint, trained_at double"
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """Files are taken in every `interval` seconds. Training reads all tests so far, so it does not follow each landing.
+
+    It follows one that makes the tests exceed those of the last training by the share `min_growth`, which
+    keeps the total work in proportion to the tests, or that comes `max_wait` seconds after that training.
+    """
+
+    interval: float = MONITOR_INTERVAL
+    min_growth: float = 0.1
+    max_wait: float = 86_400.0
+
+    def is_due(self, n_tests: int, n_trained: int, trained_at: float) -> bool:
+        has_grown = n_tests >= (1 + self.min_growth) * n_trained
+        return n_tests > n_trained and (has_grown or time.time() >= trained_at + self.max_wait)
 
 
 @dataclass(frozen=True)
@@ -38,16 +59,16 @@ class _Contest:
 
 _CONTESTS = {
     concrete.CLASSIFIER_NAME: _Contest(
-        class_forest, lambda scored: 1 - classification_scores(scored, "concrete_class").first().weighted_f1
+        fit_class_forest, lambda scored: 1 - classification_scores(scored, "concrete_class").first().weighted_f1
     ),
     concrete.REGRESSOR_NAME: _Contest(
-        strength_forest, lambda scored: regression_scores(scored, "strength").first().rmse
+        fit_strength_forest, lambda scored: regression_scores(scored, "strength").first().rmse
     ),
 }
 
 
 class Retrainer:
-    """Watches `source` for concrete CSV files, and keeps tests, releases and decisions under `output`.
+    """Watches `source` for concrete CSV files, and keeps tests, refusals, releases and decisions under `output`.
 
     A test is held out by a hash of its values, for good and along with its copies. So no model, old
     or new, has trained on a row by which the two are compared. Workers started with
@@ -55,47 +76,66 @@ class Retrainer:
     small unless `settings` such as `numTrees` say otherwise.
     """
 
-    def __init__(self, spark: SparkSession, source: str, output: str, **settings) -> None:
+    def __init__(
+        self, spark: SparkSession, source: str, output: str, schedule: Schedule = Schedule(), **settings
+    ) -> None:
         self._spark = spark
         self._source = source
         self._output = output
+        self._schedule = schedule
         self._settings = settings
+        self._tally = SnapshotTable(spark, f"{output}/tally", _TALLY_SCHEMA)
         self._releases = {name: Releases(spark, self.releases_path(name)) for name in _CONTESTS}
 
     def releases_path(self, model_name: str) -> str:
         return f"{self._output}/releases/{model_name}"
 
     def job(self) -> StreamJob:
-        writer = watch_csv_files(self._spark, self._source, self._retrain)
-        return StreamJob(self._spark, writer, f"{self._output}/progress")
+        writer = watch_csv_files(self._spark, self._source, self._take_in)
+        return StreamJob(self._spark, writer, f"{self._output}/progress", interval=self._schedule.interval)
 
     def decisions(self) -> DataFrame:
         """A row per challenger: both losses, and the version it was released as, or null if it lost."""
         return self._spark.read.schema(_DECISIONS_SCHEMA).parquet(f"{self._output}/decisions", recursiveFileLookup=True)
 
-    def _retrain(self, files: CsvFiles, batch_id: int) -> None:
+    def _take_in(self, files: CsvFiles, batch_id: int) -> None:
         spark, record = self._spark, f"{self._output}/decisions/{batch_id}"
         if is_complete(spark, record):
             return
-        landed = load_concrete(files, concrete_layouts(files, require_any=False)).usable()
-        write_batch_once(landed.select(*concrete.VALUES), f"{self._output}/tests/batch={batch_id}")
-
-        tests = spark.read.parquet(f"{self._output}/tests")
-        held_out = random_holdout(*concrete.VALUES)
-        n_new, n_train, n_test = tests.agg(*map(F.count_if, [F.col("batch") == batch_id, ~held_out, held_out])).first()
-        contests = [
-            partial(self._challenge, name, tests.where(~held_out), concrete.with_class(tests.where(held_out)))
-            for name in (_CONTESTS if n_new and n_train and n_test else [])
-        ]
-        sizes = {"batch_id": batch_id, "n_train": n_train, "n_test": n_test}
-        decisions = [{**decision, **sizes} for decision in side_by_side(spark, contests)]
+        folder = f"{self._output}/tests/batch={batch_id}"
+        write_batch_once(landed_tests(files, self._output, batch_id).select(*concrete.VALUES), folder)
+        new_train, new_test = spark.read.parquet(folder).agg(F.count_if(~_held_out()), F.count_if(_held_out())).first()
+        n_train, n_test, n_trained, trained_at = self._tally.read(before=batch_id).first() or (0, 0, 0, 0.0)
+        sizes = {"n_train": n_train + new_train, "n_test": n_test + new_test}
+
+        decisions = []
+        if all(sizes.values()) and self._schedule.is_due(sum(sizes.values()), n_trained, trained_at):
+            decisions = self._retrain({"batch_id": batch_id, **sizes})
+            n_trained, trained_at = sum(sizes.values()), time.time()
+        tally = small_table(spark, [{**sizes, "n_trained": n_trained, "trained_at": trained_at}], _TALLY_SCHEMA)
+        self._tally.update(batch_id, lambda _: tally)
         write_batch_once(small_table(spark, decisions, _DECISIONS_SCHEMA), record)
 
-    def _challenge(self, name: str, train: DataFrame, test: DataFrame) -> dict:
+    def _retrain(self, occasion: dict) -> list[dict]:
+        tests = self._spark.read.parquet(f"{self._output}/tests").select(*concrete.VALUES)
+        train = training_set(tests.where(~_held_out()), occasion["n_train"])
+        test = concrete.with_class(tests.where(_held_out()))
+        return side_by_side(self._spark, [partial(self._challenge, name, train, test, occasion) for name in _CONTESTS])
+
+    def _challenge(self, name: str, train: DataFrame, test: DataFrame, occasion: dict) -> dict:
         contest, releases = _CONTESTS[name], self._releases[name]
-        challenger, serving = contest.train(train, **self._settings), releases.newest()
+        serving = releases.newest()
+        # A release carries its decision, so a batch that is replayed after releasing does not challenge its own model.
+        if serving and (decision := releases.note(serving.version)).items() >= occasion.items():
+            return {**decision, "released_version": serving.version}
+        challenger = contest.train(train, **self._settings)
         loss = contest.loss(challenger.transform(test))
         serving_loss = contest.loss(serving.pipeline.transform(test)) if serving else None
-        version = releases.publish(challenger) if serving is None or loss < serving_loss else None
+        decision = {**occasion, "model": name, "challenger_loss": loss, "serving_loss": serving_loss}
+        version = releases.publish(challenger, decision) if serving is None or loss < serving_loss else None
         log.info("%s: challenger's loss %s, serving loss %s, released as %s", name, loss, serving_loss, version)
-        return {"model": name, "challenger_loss": loss, "serving_loss": serving_loss, "released_version": version}
+        return {**decision, "released_version": version}
+
+
+def _held_out() -> Column:
+    return random_holdout(*concrete.VALUES)

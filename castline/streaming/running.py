@@ -5,7 +5,6 @@ import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -20,18 +19,26 @@ _STATE_ON_DISK = {
 }
 _starting = threading.Lock()
 
+# Every batch lists the source and writes files, so a stream that nobody waits for takes its time.
+MONITOR_INTERVAL = 60.0
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that is ready to start. Every start resumes from what is stored in the folder `progress`."""
+    """A stream that is ready to start. Every start resumes from what is stored in the folder `progress`.
+
+    While it follows its source, it begins a batch at most every `interval` seconds.
+    """
 
     spark: SparkSession
     writer: DataStreamWriter
     progress: str
     large_state: bool = False
+    interval: float = 0.0
 
     def start(self, until_caught_up: bool = False) -> StreamingQuery:
-        trigger = {"availableNow": True} if until_caught_up else {"processingTime": "0 seconds"}
+        period = f"{round(1000 * self.interval)} milliseconds"
+        trigger = {"availableNow": True} if until_caught_up else {"processingTime": period}
         writer = self.writer.option("checkpointLocation", self.progress).trigger(**trigger)
         # A query copies the session's settings as it starts; the session's own choice of store wins.
         with _starting:
@@ -61,24 +68,27 @@ def keep_running(
 ) -> int:
     """Run a stream until it is stopped or `stop` is set, starting it again whenever it fails.
 
-    The pause doubles with each failure. After `max_failures` without a completed batch in between,
-    the fault is taken to be lasting and is raised. Returns the number of restarts.
+    The pause doubles with each failure, and a restart that fails is one too. After `max_failures`
+    without a completed batch in between, the fault is taken to be lasting and is raised; so is any
+    in the very first start. Returns the number of restarts.
     """
     stop = stop or threading.Event()
     restarts = failures = 0
     while not stop.is_set():
-        query = start()
+        query = None
         try:
+            query = start()
             while not stop.is_set() and not query.awaitTermination(0.2):
                 pass
             break
-        except StreamingQueryException as fault:
-            failures = 1 if query.lastProgress else failures + 1
-            if failures >= max_failures:
+        except Exception as fault:
+            failures = 1 if query and query.lastProgress else failures + 1
+            if failures >= max_failures or not (query or restarts):
                 raise
-            log.warning("Stream %s failed and will be restarted: %s", query.id, fault)
+            log.warning("The stream failed and will be restarted: %s", fault)
             restarts += 1
-            stop.wait(first_pause * 2 ** (failures - 1))
         finally:
-            query.stop()
+            if query:
+                query.stop()
+        stop.wait(first_pause * 2 ** (failures - 1))
     return restarts

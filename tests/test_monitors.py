@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 from datetime import date
-from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -24,23 +24,20 @@ from tests.support import (
     at,
     class_of,
     clean_matrix,
+    forget_last_commit,
     land,
     least_squares,
     linear,
     message,
+    random_tests,
     reply,
+    request,
     stored,
+    stored_refusals,
+    write_refused_files,
 )
 
 
-def forget_last_commit(output) -> None:
-    """Make it look as if the stream died after storing its last batch but before noting that down."""
-    commits = Path(output) / "progress" / "commits"
-    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-    for path in (commits / str(last), commits / f".{last}.crc"):
-        path.unlink(missing_ok=True)
-
-
 def run_in_deliveries(spark, job, source, folder, streamed, static=()):
     """Deal the `streamed` tables at random into three deliveries; the job crashes after the second."""
     data_dir, output = str(folder / "data"), str(folder / "output")
@@ -113,6 +110,31 @@ def test_late_replies_move_a_pair_and_withdrawals_remove_it(spark, tmp_path):
     assert figures([], [(2, "a", None, at(21))]) == []
 
 
+def test_one_late_result_does_not_add_up_its_whole_day_again(spark, tmp_path):
+    land(tmp_path, "reply_archive", [message(k, reply(f"r{k}", 30.0), at(3)) for k in range(2500)])
+    land(tmp_path, "lab_results", [(k, f"r{k}", 30.0, at(20)) for k in range(2500)])
+    reply_monitors.stream_daily_error(spark, str(tmp_path), f"{tmp_path}/output")
+    land(tmp_path, "lab_results", [(2500, "r7", 80.0, at(25))])
+    with patch.object(reply_monitors, "_bucket_sums", side_effect=reply_monitors._bucket_sums) as add_up:
+        figures = reply_monitors.stream_daily_error(spark, str(tmp_path), f"{tmp_path}/output").collect()
+    assert figures == [(date(2025, 3, 3), 2500, 30, 30.02, 1)]
+    assert 0 < sum(call.args[0].count() for call in add_up.call_args_list) < 25
+
+
+def test_a_resumed_monitor_keeps_its_model_although_the_tests_have_changed(spark, tmp_path):
+    for offset, extra_strength in enumerate([0, 1000]):
+        land(tmp_path, "concrete_tests", [(*test[:-1], test[-1] + extra_strength) for test in random_tests(60)])
+        land(tmp_path, "model_requests", [message(offset, request("a"))])
+        counts = request_monitors.stream_predicted_class_counts(spark, str(tmp_path), f"{tmp_path}/output").collect()
+        assert [(row.predicted_class, row.n_requests) for row in counts] == [("C20/25", offset + 1)]
+
+
+def test_the_class_monitor_stores_every_refused_file(spark, tmp_path):
+    refused = write_refused_files(tmp_path / "inbox")
+    lab_monitors.watch_class_distribution(spark, f"{tmp_path}/inbox", f"{tmp_path}/output")
+    assert stored_refusals(spark, tmp_path / "output") == refused
+
+
 def test_plain_csv_files_are_counted_as_they_land(spark, tmp_path):
     inbox, line = tmp_path / "inbox", "310,20,0,180,4.5,990,760,28"
     inbox.mkdir()

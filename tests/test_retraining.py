@@ -1,8 +1,14 @@
+from unittest.mock import patch
+
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from castline.domain.concrete import MODEL_NAMES, REGRESSOR_NAME
 from castline.plans.quick_models import strength_line
 from castline.sources.models import Releases
-from castline.streaming.retraining import Retrainer
-from tests.support import HEADER, random_tests
+from castline.sources.stream_tables import SnapshotTable
+from castline.streaming.retraining import Retrainer, Schedule
+from tests.support import csv_text, random_tests, stored_refusals, write_refused_files
 
 
 def test_only_a_challenger_that_beats_the_serving_model_is_released(spark, tmp_path):
@@ -10,8 +16,8 @@ def test_only_a_challenger_that_beats_the_serving_model_is_released(spark, tmp_p
     inbox.mkdir()
 
     def retrain(name, tests):
-        (inbox / name).write_text("\n".join([HEADER, *(",".join(map(str, test[1:])) for test in tests)]))
-        retrainer = Retrainer(spark, str(inbox), f"{tmp_path}/output")
+        (inbox / name).write_text(csv_text(tests))
+        retrainer = Retrainer(spark, str(inbox), f"{tmp_path}/output", Schedule(min_growth=0))
         retrainer.job().run()
         return retrainer
 
@@ -31,3 +37,29 @@ def test_only_a_challenger_that_beats_the_serving_model_is_released(spark, tmp_p
     retrain("more.csv", random_tests(25, seed=2))
     lost = retrainer.decisions().where(f"batch_id = 3 AND model = '{REGRESSOR_NAME}'").first()
     assert lost.released_version is None and releases.newest().version == 3
+
+
+def test_landings_are_all_kept_but_trained_on_only_as_scheduled(spark, tmp_path):
+    refused = write_refused_files(tmp_path / "inbox")
+    landings = [(100, Schedule()), (6, Schedule()), (6, Schedule()), (1, Schedule(max_wait=0))]
+    for number, (n_tests, schedule) in enumerate(landings):
+        (tmp_path / "inbox" / f"{number}.csv").write_text(csv_text(random_tests(n_tests, seed=number)))
+        retrainer = Retrainer(spark, f"{tmp_path}/inbox", f"{tmp_path}/output", schedule, numTrees=1, maxDepth=1)
+        retrainer.job().run()
+    trainings = {(row.batch_id, row.n_train + row.n_test) for row in retrainer.decisions().collect()}
+    assert trainings == {(0, 100), (2, 112), (3, 113)}
+    assert stored_refusals(spark, tmp_path / "output") == refused
+
+
+def test_a_release_is_recorded_as_one_even_if_the_retrainer_died_right_after_it(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "tests.csv").write_text(csv_text(random_tests(50)))
+
+    def retrainer() -> Retrainer:
+        return Retrainer(spark, f"{tmp_path}/inbox", f"{tmp_path}/output", numTrees=1, maxDepth=1)
+
+    with patch.object(SnapshotTable, "update", side_effect=OSError("lost")), pytest.raises(StreamingQueryException):
+        retrainer().job().run()
+    retrainer().job().run()
+    decisions = retrainer().decisions().select("model", "serving_loss", "released_version").collect()
+    assert sorted(decisions) == [(name, None, 1) for name in MODEL_NAMES]

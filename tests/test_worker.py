@@ -1,11 +1,12 @@
 import json
 import math
+import os
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from functools import partial
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,7 +19,8 @@ from castline.domain.concrete import REGRESSOR_NAME
 from castline.plans.quick_models import strength_line
 from castline.plans.specimens import clean_tests
 from castline.sources.models import Releases, save_model
-from castline.sources.topics import FolderTopic
+from castline.sources.storage import OwnFolders
+from castline.sources.topics import FolderTopic, topic_at
 from castline.streaming.running import keep_running
 from castline.streaming.serving import stored_replies
 from castline.streaming.worker import Worker
@@ -216,6 +218,55 @@ def test_the_supervisor_gives_up_on_a_lasting_fault(spark, worker, send):
     assert len(worker.destination.faults) == 7
 
 
+def test_a_restart_that_fails_is_tried_again_but_a_first_start_is_not():
+    crashing = Mock(lastProgress=None, **{"awaitTermination.side_effect": OSError("storage is down")})
+    start = Mock(side_effect=[crashing, OSError("still down"), OSError("still down"), Mock()])
+    assert keep_running(start, first_pause=0) == 3
+    with pytest.raises(OSError, match="for good"):
+        keep_running(Mock(side_effect=[crashing, *[OSError("down for good")] * 2]), max_failures=3, first_pause=0)
+    with pytest.raises(FileNotFoundError):
+        keep_running(Mock(side_effect=[FileNotFoundError("no such model"), Mock()]), first_pause=0)
+
+
+def test_an_unfinished_batch_is_invisible_and_its_replay_arrives_once(spark, worker, send, tmp_path):
+    send(request("a"), request("b"))
+    batch, topic = worker.source.read(spark), FolderTopic(f"{tmp_path}/topic")
+    reader = replace(worker, source=topic)
+    # The writer dies with all its files written, and cleans nothing up.
+    with patch.object(OwnFolders, "publish"), patch.object(OwnFolders, "keep_only"):
+        topic.append(batch, "sender/0")
+    reader.catch_up(spark)
+    assert list((tmp_path / "topic").rglob("*.parquet")) and topic.read(spark).isEmpty() and not answered(spark, reader)
+    for _ in range(2):
+        topic.append(batch, "sender/0")
+        reader.catch_up(spark)
+    assert answered(spark, reader) == ["a", "b"]
+
+
+@pytest.mark.parametrize(("option", "expected"), [("", ["new", "old"]), ("?maxFileAge=7d", ["new"])])
+def test_a_late_file_is_ignored_only_on_request(spark, worker, send, tmp_path, option, expected):
+    worker = replace(worker, source=topic_at(send(request("new")) + option))
+    worker.catch_up(spark)
+    earlier = set((tmp_path / "model_requests.parquet").iterdir())
+    send(request("old"))
+    (late,) = set((tmp_path / "model_requests.parquet").iterdir()) - earlier
+    os.utime(late, (0, time.time() - 30 * 86_400))
+    worker.catch_up(spark)
+    assert answered(spark, worker) == expected
+
+
+def test_requests_wait_for_the_next_interval(spark, worker, send):
+    send(request("a"))
+    query = replace(worker, interval=10**6).start(spark)
+    try:
+        wait_until(lambda: query.lastProgress)
+        send(request("b"))
+        time.sleep(2)
+        assert answered(spark, worker) == ["a"] and query.status["message"] == "Waiting for next trigger"
+    finally:
+        query.stop()
+
+
 def test_any_mllib_pipeline_can_be_served(spark, worker, send, tmp_path):
     rows = spark.createDataFrame([(1.0, 0.0), (9.0, 1.0)], "Slump double, label double")
     stages = [VectorAssembler(inputCols=["Slump"], outputCol="features"), DecisionTreeClassifier()]
