@@ -34,5 +34,13 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str, max_broadcast
     return rows.join(F.broadcast(table) if small else table, key, how)
 
 
+def with_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """Join rows to an aggregate of theirs by `key`.
+
+    Adaptive execution can split the partition of a hot key only if neither side comes straight from an aggregation.
+    """
+    return rows.join(totals.hint("rebalance"), key)
+
+
 def union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)

@@ -61,7 +61,7 @@ def winning_paths(pages: DataFrame, url: str, html: str, min_votes: int, min_sha
     tally = ballots.groupBy("host", "path").agg(F.count("path").alias("votes"))
     tally = storage.stored(tally, "votes")
     totals = tally.groupBy("host").agg(F.sum("votes").alias("total"))
-    winners = tally.filter(F.col("votes") >= min_votes).join(totals, "host")
+    winners = frames.with_totals(tally.filter(F.col("votes") >= min_votes), totals, "host")
     winners = winners.filter(F.col("votes") >= min_share * F.col("total"))
     ranked = F.sort_array(F.collect_list(F.struct("votes", "path")), asc=False)
     return winners.groupBy("host").agg(ranked["path"].alias("paths"))
