@@ -2,7 +2,9 @@
 
 import json
 import math
+import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -19,6 +21,9 @@ HEADER = ",".join(concrete.HEADER_NAMES.values())
 MIX = (310.0, 20.0, 0.0, 180.0, 4.5, 990.0, 760.0, 28.0)
 NEWS_FEATURES = ("timedelta", "kw_avg_avg", "is_weekend", "lda_00")
 
+# Spark gives a stage up after four attempts in a row.
+N_LOSSES = 3
+
 _INSTANT = pa.timestamp("us", "UTC")
 _LINES = pa.schema({"file_id": pa.int64(), "line_no": pa.int64(), "line_text": pa.string()})
 _MESSAGES = pa.schema(
@@ -130,12 +135,34 @@ def session_settings(spark, settings: dict[str, str]):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def losing_the_executor(spark, every_seconds: float):
+    """Inside the block, now and then forget all cached partitions and shuffle output."""
+    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def lose() -> int:
+        for n_lost in range(N_LOSSES):
+            if done.wait(every_seconds):
+                return n_lost
+            for rdd_id in list(spark._jsc.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(rdd_id, False)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        return N_LOSSES
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield
+        finally:
+            done.set()
+    assert losses.result() > 0
+
+
 def run_sql(data_dir, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for path in (Path(data_dir) / f"{table}.parquet" for table in SCHEMAS):
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 

@@ -1,41 +1,12 @@
 """Jobs give the same rows when what an executor holds is lost while they run."""
 
-import threading
 import time
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 import pytest
 
 from castline.plans import importance, quality, scoring
 from castline.streaming import reply_monitors
-from tests.support import assert_same_rows
-
-# Spark gives a stage up after four attempts in a row.
-N_LOSSES = 3
-
-
-@contextmanager
-def losing_the_executor(spark, every_seconds: float):
-    """Inside the block, now and then forget all cached partitions and shuffle output."""
-    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
-
-    def lose() -> int:
-        for n_lost in range(N_LOSSES):
-            if done.wait(every_seconds):
-                return n_lost
-            for rdd_id in list(spark._jsc.getPersistentRDDs()):
-                environment.blockManager().master().removeRdd(rdd_id, False)
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        return N_LOSSES
-
-    with ThreadPoolExecutor(1) as pool:
-        losses = pool.submit(lose)
-        try:
-            yield
-        finally:
-            done.set()
-    assert losses.result() > 0
+from tests.support import assert_same_rows, losing_the_executor
 
 
 @pytest.mark.parametrize(
