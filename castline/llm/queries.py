@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castline.llm import byte_bpe, exact_search, jaccard_join, language_id, nearest_neighbours, packing, quality
+from castline.llm import byte_bpe, chat, exact_search, jaccard_join, language_id, nearest_neighbours, packing, quality
 from castline.llm.html_extraction import extract_main_text
 from castline.llm.token_counts import count_tokens
 from castline.llm.words import tokenizer_path
@@ -40,6 +40,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations as training text, with a loss mask over what the assistant said."""
+    return chat.format_chats(chat.turns_as_events(read_table(spark, data_dir, "conversations")))
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and the number of documents that it resembles."""
     return jaccard_join.similarity_classes(read_table(spark, data_dir, "documents"))
@@ -65,8 +70,13 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The sequence and offset of each piece. A checksum stands for its ids, which therefore need no shuffle."""
-    pieces = packing.cut_pieces(docs, tokenizer_path("word_bpe_49k.json"), SEQUENCE, END_OF_DOCUMENT)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE)
+    return packing.pack_pieces(_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE)
+
+
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packed sequences themselves, with their ids."""
+    pieces = _pieces(read_table(spark, data_dir, "documents"))
+    return packing.assemble_sequences(packing.pack_pieces(pieces, SEQUENCE))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +94,10 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_search.top_k_by_inner_product(rows.filter(F.col("vec_id") % 20 == 0), rows, 20)
 
 
+def _pieces(docs: DataFrame) -> DataFrame:
+    return packing.cut_pieces(docs, tokenizer_path("word_bpe_49k.json"), SEQUENCE, END_OF_DOCUMENT)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of `doc_id`, written out, leaves that remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -3,7 +3,6 @@
 import random
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 DOCUMENTS = "doc_id long, text string, lang string"
+LABELS = "doc_id long, quality int"
 EMBEDDINGS = "vec_id long, embedding array<float>"
 
 ODD_TEXTS = [
@@ -39,6 +39,11 @@ def prose(rng: random.Random, n_words: int, lang: str = "aa") -> str:
     return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(n_words))
 
 
+def junk(rng: random.Random, n_words: int) -> str:
+    """Text that is deliberately corrupted."""
+    return " ".join(word.upper() + rng.choice(["$$$", "###", "!!"]) for word in prose(rng, n_words).split())
+
+
 def arrow_table(rows, schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
@@ -57,9 +62,3 @@ def with_clashes(rows, *names: str):
 def write_table(data_dir, name: str, rows, schema: str) -> str:
     pq.write_table(arrow_table(rows, schema), Path(data_dir) / f"{name}.parquet")
     return str(data_dir)
-
-
-def run_sql(data_dir, table: str, sql: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        return pa.table(connection.sql(sql))
