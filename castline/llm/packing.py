@@ -7,7 +7,6 @@ length squared. Pieces go, longest first, to the sequence whose remaining room s
 """
 
 import math
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Literal
@@ -17,15 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
-from castline.llm import ragged, tasks, words
+from castline.llm import ragged, tasks
+from castline.llm.word_encoding import WordwiseEncoder
 from castline.sources import storage
 
-# The ASCII unit separator, added as a token so that one call can encode many words and keep them apart.
-_WORD_BREAK = "\x1f"
-_WORDS_PER_CALL = 256
-
 
 @dataclass(frozen=True)
 class Capacity:
@@ -141,51 +136,6 @@ def best_fit(
     return sequences, offsets
 
 
-class WordwiseEncoder:
-    """Maps texts to a tokenizer's ids, without added special tokens, truncation or padding.
-
-    If the tokenizer treats each word by itself, as most do, the library is asked only about new words.
-    """
-
-    def __init__(self, tokenizer_path: str) -> None:
-        self._tokenizer = Tokenizer.from_file(tokenizer_path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._breaking = Tokenizer.from_str(self._tokenizer.to_str())
-        self._breaking.add_special_tokens([_WORD_BREAK])
-        self._memo = words.WordMemo(pa.list_(pa.int32()))
-        added = [f"a {token.content} b" for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probes = [*words.PROBES, *added]
-        self._is_wordwise = self._word_by_word(pa.array(probes)).equals(self._one_by_one(probes))
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        return self._word_by_word(texts) if self._is_wordwise else self._one_by_one(texts.to_pylist())
-
-    def _one_by_one(self, texts: list[str]) -> pa.Array:
-        return pa.array([_ids(self._tokenizer, text) for text in texts], pa.list_(pa.int32()))
-
-    def _word_by_word(self, texts: pa.Array) -> pa.Array:
-        all_words, offsets = words.split_words(texts, " \n\r\t", words.PUNCTUATION)
-        return words.join_words(self._memo.results(all_words, self._encode_words), offsets)
-
-    def _encode_words(self, new_words: list[str]) -> pa.Array:
-        starts = range(0, len(new_words), _WORDS_PER_CALL)
-        return pa.concat_arrays([self._in_one_call(new_words[start : start + _WORDS_PER_CALL]) for start in starts])
-
-    def _in_one_call(self, some_words: list[str]) -> pa.Array:
-        ids = np.array(_ids(self._breaking, _WORD_BREAK.join([*some_words, ""])), np.int32)
-        breaks = np.flatnonzero(ids == self._breaking.token_to_id(_WORD_BREAK))
-        if len(breaks) != len(some_words):
-            return self._one_by_one(some_words)
-        return ragged.to_lists(np.delete(ids, breaks), np.append(0, breaks - np.arange(len(breaks))))
-
-
-def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
-    # Only the batch call skips tracking offsets. Its threads would take cores that belong to other tasks.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-
 def _pieces(doc_ids: pa.Array, id_lists: pa.Array, end_id: int, longest: int) -> pa.RecordBatch:
     ids, offsets = ragged.from_lists(id_lists)
     ids, totals = np.insert(ids.astype("<u4"), offsets[1:], end_id), np.diff(offsets) + 1

@@ -15,13 +15,13 @@ _WHITE_SPACE = (
 )
 
 # Marks that often follow a word. Parting them from it leaves fewer distinct words.
-PUNCTUATION = ".,;:!?"
+PUNCTUATION = ".,;:!?\")*#$%&"
 
 # Texts on which a tokenizer must agree with its library before it is trusted to work word by word.
 PROBES = [
     "",
     "   Spaces  lead,    double and trail.  ",
-    "It's 12345.67, isn't it?\r\n\r\n\tYes:\n  they'll\xa0 agree!\nSo; e.g. a,b...",
+    "It's 12345.67, isn't it?\r\n\r\n\tYes:\n  they'll\xa0 agree!\nSo; e.g. a,b... (\"c\") d* e# f$ g% h&i",
     "Größe élan ΟΔΟΣ e\N{COMBINING ACUTE ACCENT} ﬁn ▁ 日本語のテキスト 🙂𐍈 <s> </s> <|endoftext|> unbelievableness",
 ]
 
@@ -62,10 +62,8 @@ def split_words(texts: pa.Array, separators: str, punctuation: str) -> tuple[pa.
 
 
 def _places(data: np.ndarray, characters: str) -> np.ndarray:
-    found = np.zeros(len(data), bool)
-    for byte in characters.encode("ascii"):
-        found |= data == byte
-    return np.flatnonzero(found)
+    flags = bytes(chr(byte) in characters for byte in range(256))
+    return np.flatnonzero(np.frombuffer(data.tobytes().translate(flags), bool))
 
 
 def join_words(word_ids: pa.Array, offsets: np.ndarray) -> pa.Array:
