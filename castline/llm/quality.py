@@ -22,8 +22,6 @@ _LEVEL = 3
 _SETTINGS = zstandard.ZstdCompressionParameters.from_level(_LEVEL, write_dict_id=False)
 _WINDOW_BYTES = 1024
 _FOLDS = 4
-# A text of this many bytes is half as telling as a very long one.
-_HALF_WEIGHT_BYTES = 256
 _RIDGE = 1e-3
 
 
@@ -54,7 +52,7 @@ def train_quality_model(
 
     The sample is at most `max_rows` documents, half for each label, and at most `max_chars` characters from anywhere
     in each. Scores are calibrated to the share of good labels among all, on texts that the dictionaries had not seen.
-    Null ids, other labels and labels without a document are not sampled; repeated rows are sampled once; a document
+    Null ids, other labels and labels without a document are not sampled; copies of a text count once; a document
     with both labels is an example of both. Without examples of both kinds, every text scores the smoothed share of
     good labels, which is 0.5 if there are none.
     """
@@ -63,10 +61,11 @@ def train_quality_model(
     counts = samples.label_counts(marks)
     chosen = samples.balanced_sample(marks, counts, max_rows)
     examples = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
-    sample = sorted(examples.groupBy("label", "draw").agg(F.min(samples.excerpt("text", max_chars))).collect())
+    drawn = sorted(examples.groupBy("label", "draw").agg(F.min(samples.excerpt("text", max_chars))).collect())
+    sample = dict.fromkeys((mark, excerpt) for mark, _, excerpt in drawn)
 
-    texts = np.array([excerpt.encode() for _, _, excerpt in sample], object)
-    is_good = np.array([mark == 1 for mark, _, _ in sample], bool)
+    texts = np.array([excerpt.encode() for _, excerpt in sample], object)
+    is_good = np.array([mark == 1 for mark, _ in sample], bool)
     log_odds = np.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1))
     if is_good.all() or not is_good.any():
         return QualityModel((b"", b""), np.array([log_odds, 0, 0]))
@@ -122,7 +121,8 @@ def _features(texts: Sequence[bytes], dictionaries: tuple[bytes, bytes]) -> np.n
     )
     saved = np.array([sum(len(as_bad(window)) - len(as_good(window)) for window in _windows(text)) for text in texts])
     lengths = np.array([len(text) for text in texts])
-    weights = lengths / (lengths + _HALF_WEIGHT_BYTES)
+    # A text of one window is half as telling as a very long one.
+    weights = lengths / (lengths + _WINDOW_BYTES)
     # Far from zero a further percent says little, and would only let outliers flatten the fit.
     difference = np.arcsinh(100 * saved / np.maximum(lengths, 1))
     return np.column_stack([np.ones(len(texts)), weights, weights * difference])
