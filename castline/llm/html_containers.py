@@ -30,17 +30,18 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"
 _ENDS["tr"] = {"tr", "td", "th"}
 
 # Words in class names and ids.
-_COMMENT_WORDS = frozenset("comment comments commentlist disqus replies reply respond responses".split())
+_COMMENT_WORDS = frozenset("comment comments commentlist discussion disqus replies reply respond responses".split())
 _FURNITURE_WORDS = frozenset(
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar masthead footer foot copyright"
-    " sidebar side aside widget ad ads adsbygoogle advert adverts advertisement sponsor sponsored promo banner"
-    " cookie cookies consent gdpr notice popup modal newsletter subscribe signup login"
-    " share sharing social related recommended".split()
+    "nav navbar navigation topnav sidenav menu breadcrumb breadcrumbs pagination pager toolbar topbar masthead"
+    " footer foot copyright sidebar side aside rail widget"
+    " ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored promo promoted banner"
+    " cookie cookies consent gdpr notice disclaimer popup modal newsletter subscribe signup login"
+    " share sharing social related recommended trending".split()
 )
 _HEADER_WORDS = frozenset("header head".split())
 _CONTENT_WORDS = frozenset("article content entry main post story text body prose".split())
-# A class name that starts like this tells of a state or a topic, not of what the element is.
-_STATE_PREFIXES = ("has-", "with-", "no-", "is-", "tag-", "category-")
+# A class name like this tells of a state or a topic, not of what the element is.
+_STATE_OR_TOPIC = re.compile(r"\b(?:has|with|no|is|open|closed|enabled)\b|^(?:tag|category)-")
 
 _MARKUP = re.compile(
     rf"""<(?: !--(?:-?>|.*?(?:-->|\Z))
@@ -250,7 +251,7 @@ class Page:
 def _describe(tag: str, attributes: str) -> tuple[str, Part]:
     """An element's step in a path, without what varies from page to page of a site, and its part."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = [f".{name}" for name in sorted(values.get("class", "").split()) if not name.startswith(_STATE_PREFIXES)]
+    names = [f".{name}" for name in sorted(values.get("class", "").split()) if not _STATE_OR_TOPIC.search(name)]
     # The id of a heading is made from its words.
     if values.get("id") and tag not in _HEADINGS:
         names.append(f"#{values['id']}")
