@@ -77,7 +77,7 @@ def _first_level(sets: DataFrame, runs: range) -> DataFrame:
     """Each set's first bucket in each run, unless it is alone there, as most are. Only ids and paths are shuffled."""
     members = sets.select("set_id", F.explode(F.array(*(_extend(F.lit(run)) for run in runs))).alias("path"))
     buckets = members.groupBy("path").agg(F.count("*").alias("size")).filter("size > 1")
-    return members.join(buckets, "path")
+    return frames.with_totals(members, buckets, "path")
 
 
 def _next_level(crowded: DataFrame, min_agreement: int) -> DataFrame:
@@ -97,7 +97,7 @@ def _next_level(crowded: DataFrame, min_agreement: int) -> DataFrame:
     agreement = F.size(F.filter(places, lambda place: _token("signature", place) == _token("pivot_signature", place)))
     is_tied = (F.col("anchor") == F.col("pivot")) | (agreement >= min_agreement)
     anchor = F.when(is_tied, F.col("pivot")).otherwise(F.col("anchor")).alias("anchor")
-    unsettled = members.join(buckets.filter("pivot != last_anchor"), "path")
+    unsettled = frames.with_totals(members, buckets.filter("pivot != last_anchor"), "path")
     return unsettled.select("path", "set_id", "size", "pivot", "signature", anchor)
 
 

@@ -1,33 +1,35 @@
 """Connected components: of a table of edges of any size, and of a few edges inside a task."""
 
-from itertools import count
+import math
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from castline.llm import tasks
 from castline.llm.frames import Keep
 
 
-def connected_components(edges: DataFrame, keep: Keep) -> DataFrame:
+def connected_components(edges: DataFrame, keep: Keep, task_edges: int = 500_000) -> DataFrame:
     """Each `node` of the edges `a`, `b` with its `component`, which is the id of one of that component's nodes.
 
-    Each step renames every node after the first of its neighbours and itself, and drops the edges that have become
-    loops (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). First by id, which folds a
-    star at once, takes turns with first by hash, which shortens any chain by a fixed share. Hubs are folded by partial
-    aggregation, and their joins are split by adaptive execution.
+    Each step renames every node after one that it is connected to, and drops the edges that have become loops
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The first takes the least neighbour,
+    which folds stars of any size. Later ones take the first, in a new random order, that a task's `task_edges` edges
+    reach, which shortens any chain by a fixed share. Hubs are folded by partial aggregation, and adaptive execution
+    splits their joins.
     """
-    renamings = []
-    for step in count():
-        end = F.explode(F.array("a", "b"))
-        neighbours = edges.select(end.alias("node"), "a", "b").select("node", end.alias("other"))
-        order = F.xxhash64("other", F.lit(step)) if step % 2 else F.col("other")
-        names = keep(neighbours.groupBy("node").agg(F.min_by("other", order).alias("component")))
-        renamings.append(names)
-        renamed = edges.join(names.toDF("a", "x"), "a").join(names.toDF("b", "y"), "b").filter("x != y")
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least("a", "b").alias("name"))
+    renamings = [keep(offers.groupBy("node").agg(F.min("name").alias("component")))]
+    while True:
+        renamed = edges.join(renamings[-1].toDF("a", "x"), "a").join(renamings[-1].toDF("b", "y"), "b").filter("x != y")
         edges = keep(renamed.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct())
-        if edges.isEmpty():
+        if not (n_edges := edges.count()):
             break
+        offers = _first_within_tasks(edges.repartition(math.ceil(n_edges / task_edges)), seed=len(renamings))
+        renamings.append(keep(offers.groupBy("node").agg(F.min_by("name", "draw").alias("component"))))
 
     components = renamings.pop()
     for names in reversed(renamings):
@@ -36,6 +38,23 @@ def connected_components(edges: DataFrame, keep: Keep) -> DataFrame:
     return components
 
 
+def _first_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
+    """For each partition and `node`, the `name` and `draw` of the node with the least draw that its edges lead to."""
+
+    def first_reached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if own := list(batches):
+            a, b, draws_a, draws_b = (column.to_numpy() for column in pa.concat_batches(own).columns)
+            nodes, places, ends = np.unique(np.append(a, b), return_index=True, return_inverse=True)
+            draws = np.append(draws_a, draws_b)[places]
+            order, roots = np.argsort(draws), np.arange(len(nodes))
+            unite(roots, *np.argsort(order)[ends].reshape(2, -1))
+            yield pa.record_batch({"node": nodes[order], "name": nodes[order[roots]], "draw": draws[order[roots]]})
+
+    tasks.ship_package(edges.sparkSession)
+    drawn = edges.select("a", "b", *(F.xxhash64(end, F.lit(seed)).alias(f"draw_{end}") for end in "ab"))
+    return drawn.mapInArrow(first_reached, "node long, name long, draw long")
+
+
 def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
     """Add edges to a forest in which `roots[i]` is the smallest node connected to i, and keep it so."""
     while (apart := roots[a] != roots[b]).any():

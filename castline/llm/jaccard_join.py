@@ -131,7 +131,7 @@ def _linked_sets(rows: DataFrame, texts: DataFrame, settings: JoinSettings) -> D
         )
         linked = keep(linked.filter("n_links > 0"))
         heads = linked.groupBy("component").agg(F.min("row").alias("head"))
-        return storage.stored(linked.join(heads, "component").select("fingerprint", "head", "n_links"), "classes")
+        return storage.stored(frames.with_totals(linked, heads, "component").drop("component", "row"), "classes")
 
 
 def _tiles(candidates: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -139,7 +139,7 @@ def _tiles(candidates: DataFrame, texts: DataFrame, settings: JoinSettings) -> D
     wanted = frames.look_up(texts, candidates, "row", "inner", settings.max_broadcast_rows).dropDuplicates(["set_id"])
     load = F.greatest(F.count("*") / settings.block_sets, F.sum("n_shingles") / settings.block_shingles)
     groups = candidates.groupBy("component").agg(F.least(F.ceil(load), F.count("*")).alias("n_blocks"))
-    members = wanted.join(groups, "component").select(
+    members = frames.with_totals(wanted, groups, "component").select(
         "component",
         "set_id",
         "copies",

@@ -9,8 +9,8 @@ import pytest
 from castline.llm import frames, queries, queries_sql, shingles
 from castline.llm.components import connected_components
 from castline.llm.jaccard_join import JoinSettings, drop_near_duplicates, similarity_classes
-from tests.llm.support import ODD_TEXTS, frame, prose, run_sql, with_clashes
-from tests.support import assert_same_rows
+from tests.llm.support import ODD_TEXTS, frame, prose, with_clashes
+from tests.support import assert_matches_sql
 
 # Forces what large data would: buckets are split, groups are tiled, and nothing is broadcast.
 CRAMPED = JoinSettings(bucket_limit=25, block_sets=8, max_broadcast_rows=0)
@@ -81,8 +81,7 @@ def test_an_empty_table_has_no_classes(spark):
 
 
 def test_the_query_equals_its_sql(spark, data):
-    expected = run_sql(data, "documents", queries_sql.NEAR_DUPLICATE_CLASSES)
-    assert_same_rows(queries.near_duplicate_classes(spark, data).toArrow(), expected)
+    assert_matches_sql(queries.near_duplicate_classes(spark, data), data, queries_sql.NEAR_DUPLICATE_CLASSES)
 
 
 @pytest.mark.parametrize("n_words", [1, 5])
@@ -98,10 +97,10 @@ def test_exact_similarities_and_their_estimates(n_words):
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
-    groups = [range(60), range(1000, 1500), range(2000, 2002)]
-    edges = [*pairwise(groups[0]), *((1499, leaf) for leaf in groups[1]), (2001, 2000)]
+    groups = [range(60), range(1000, 1100), range(2000, 2002)]
+    edges = [*pairwise(groups[0]), *((1099, leaf) for leaf in groups[1]), (2001, 2000)]
     with frames.scratch_tables("test") as keep:
-        found = dict(connected_components(frame(spark, edges, "a long, b long"), keep).collect())
+        found = dict(connected_components(frame(spark, edges, "a long, b long"), keep, task_edges=20).collect())
     names = [{found[node] for node in group} for group in groups]
     assert all(len(own) == 1 and min(own) in group for own, group in zip(names, groups))
 
