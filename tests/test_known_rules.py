@@ -193,9 +193,13 @@ def test_the_features_of_the_rules_rank_first(spark, tables):
     assert (ranked[-1].feature, ranked[-1].importance) == ("timedelta", 0)
 
 
-def test_linear_models_win_where_the_rule_is_linear(spark, tables, short_boosting):
+def test_linear_models_win_where_the_rule_is_linear(spark, tmp_path, short_boosting):
+    # The classifiers are a few percent apart, which a hundred held-out tests could not show.
+    unusable = [(test_id + 3000, *values) for test_id, *values in odd_tables.CONCRETE_TESTS if test_id >= 200]
+    tests = random_tests(3000, seed=1, first_id=-50)
+    land(tmp_path, "concrete_tests", [*tests, (10_000, *tests[0][1:]), *unusable])
     for job in (selection.compare_strength_regressors, selection.compare_strength_classifiers):
-        assert [row.model_kind for row in job(spark, tables).collect() if row.is_best] == ["lr"]
+        assert [row.model_kind for row in job(spark, str(tmp_path)).collect() if row.is_best] == ["lr"]
 
 
 def test_tuning_reports_errors_between_the_noise_and_the_spread(spark, tables):
