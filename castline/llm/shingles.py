@@ -14,6 +14,8 @@ SIGNATURE_TOKENS = 128
 _GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 _ALL_BITS = np.uint64(2**64 - 1)
 _MATRIX_CELLS = 2**22
+# A text with empty bins after this many throws is short or repeats itself, so its repeats are then worth removing.
+_THROWS_WITH_REPEATS = 8
 
 
 def shingle_hashes(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,6 +57,11 @@ def signatures(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         np.minimum.at(bins.reshape(-1), cells, draws >> 16 | throw << 48)
         has_gap = bins[unfinished].max(axis=1) == _ALL_BITS
         hashes, unfinished = hashes[np.repeat(has_gap, sizes[unfinished])], unfinished[has_gap]
+        if throw == _THROWS_WITH_REPEATS:
+            owners = np.repeat(unfinished, sizes[unfinished])
+            hashes = hashes[np.lexsort((hashes, owners))]
+            firsts = ragged.runs(owners, hashes)[:-1]
+            hashes, sizes = hashes[firsts], np.bincount(owners[firsts], minlength=len(sizes))
 
 
 def jaccard_matrix(hashes: np.ndarray, offsets: np.ndarray, left: slice, right: slice) -> np.ndarray:
