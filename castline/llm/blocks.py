@@ -76,6 +76,6 @@ def best_in_block(scores: np.ndarray, query_ids: np.ndarray, row_ids: np.ndarray
 
 def merge_best(hits: DataFrame, k: int) -> DataFrame:
     """`query_id`, `rank`, `vec_id` and `score` of each query's k best distinct ids, ties to the smaller."""
-    distinct = hits.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    distinct = hits.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return distinct.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)

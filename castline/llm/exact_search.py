@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from castline.llm import blocks, ragged
 from castline.sources import storage
@@ -49,6 +50,8 @@ def top_k_by_inner_product(
         raise ValueError("k must be at least 1")
 
     def prepared(side: DataFrame) -> DataFrame:
+        if not isinstance(side.select(F.map_values(terms)[0]).schema[0].dataType, IntegralType):
+            raise ValueError("weights must be integers; see quantised_terms")
         sparse = side.select(F.col(vec_id).cast("long").alias("id"), F.col(terms).cast("map<long,long>").alias("terms"))
         draw = F.xxhash64(F.monotonically_increasing_id())
         return storage.stored(sparse.withColumns({"cell": F.lit(0), "draw": draw}).dropna(), "terms")

@@ -88,7 +88,8 @@ def train_language_model(
 
     The sample is at most `max_rows` rows, shared equally between the languages, and at most `max_chars` characters
     from anywhere in each. Repeated rows count once, and texts without a letter teach nothing. If nothing is left, the
-    model knows no language: it answers `und` with score 0, and rejects only texts without a letter.
+    model knows no language: it answers `und` with score 0, and rejects only texts without a letter. More than
+    `samples.MAX_LABELS` languages raise a ValueError.
     """
     labelled = docs.select(
         F.col(lang).cast("string").alias("label"),
