@@ -1,19 +1,13 @@
-"""Byte-level BPE over a tiktoken rank file: encoding by a lazily determinised transducer, and streaming decoding.
-
-A row of tokens is the BPE encoding of its bytes exactly if every two neighbours are the encoding of theirs. So a
-machine can read bytes, guess where tokens end, and check each guess against the token before. The deterministic form
-of that machine follows all guesses at once and emits the tokens on which they agree; how long that can take depends
-only on the vocabulary (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023).
-"""
+"""Byte-level BPE over a tiktoken rank file: encoding by a finite-state transducer, and streaming decoding."""
 
 import base64
 from collections.abc import Iterator, Sequence
-from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +15,11 @@ from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from castline.llm import ragged, tasks, words
+from castline.llm.transducer import Transducer
 
 # The pre-tokens of the rank files: contractions, then runs of letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_NO_RANK = 2**62
 _IDS_PER_FEED = 4096
 _IDS_PER_PORTION = 2**20
 
@@ -87,131 +81,38 @@ class Encoder:
     """Maps texts to lists of ids. No pre-token reaches from one word into the next, so each word is encoded once."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        self._ranks = ranks
+        self._tokens, self._ranks = pa.array(list(ranks), pa.large_binary()), np.array(list(ranks.values()))
+        self._transducer = Transducer(ranks)
         self._memo = words.WordMemo(pa.list_(pa.int32()))
         # `regex` is the faster, but counts characters as letters that are newer than tiktoken's Unicode tables.
         self._ascii_splitter = regex.compile(SPLIT_PATTERN.encode())
         self._unicode_splitter = Split(Regex(SPLIT_PATTERN), "isolated")
 
-    @cached_property
-    def _transducer(self) -> "Transducer":
-        return Transducer(self._ranks)
-
     def __call__(self, texts: pa.Array) -> pa.Array:
         all_words, offsets = words.split_words(texts, " \n\r\t", words.PUNCTUATION)
         return words.join_words(self._memo.results(all_words, self._encode_words), offsets)
 
     def _encode_words(self, new_words: list[str]) -> pa.Array:
-        ids, offsets, run = [], [0], self._transducer.run
+        matches, first_matches = [], [0]
         for word in new_words:
-            for pre_token in self._pre_tokens(word):
-                ids += run(pre_token)
-            offsets.append(len(ids))
-        return ragged.to_lists(np.array(ids, np.int32), np.array(offsets))
+            matches += self._pre_tokens(word)
+            first_matches.append(len(matches))
+        pre_tokens = pa.array(matches, pa.large_binary())
+        # A pre-token that is in the vocabulary is that token, whether or not merges lead to it.
+        found = pc.index_in(pre_tokens, self._tokens).fill_null(-1).to_numpy()
+        is_token = found >= 0
+        ids, offsets = self._transducer.run(pc.if_else(is_token, b"", pre_tokens))
+        ids = np.insert(ids, offsets[:-1][is_token], self._ranks[found[is_token]])
+        return ragged.to_lists(ids, (offsets + ragged.offsets_of(is_token))[first_matches])
 
     def _pre_tokens(self, word: str) -> list[bytes]:
+        if word.removeprefix(" ").isalpha():
+            return [word.encode()]
         if word.isascii():
             return self._ascii_splitter.findall(word.encode())
         return [match.encode() for match, _ in self._unicode_splitter.pre_tokenize_str(word)]
 
 
-class Transducer:
-    """Turns the bytes of a pre-token into ids with one table lookup a byte. Arcs are built when first taken.
-
-    A state is the bytes that are read but not yet emitted. Once there are `max_arcs` arcs, the table is begun anew.
-    """
-
-    def __init__(self, ranks: dict[bytes, int], max_arcs: int = 400_000) -> None:
-        self._ranks = ranks
-        self._max_arcs = max_arcs
-        self._unfinished_tokens = {token[:cut] for token in ranks for cut in range(len(token))}
-        self._forget()
-
-    def _forget(self) -> None:
-        self._states: dict[bytes, _State] = {}
-        self._neighbours: dict[int, bool] = {}
-        self._n_arcs = 0
-        self._start = self._state(b"", ())
-
-    def run(self, pre_token: bytes) -> Sequence[int]:
-        if pre_token in self._ranks:
-            return (self._ranks[pre_token],)
-        ids, state = [], self._start
-        for byte in pre_token:
-            state, emitted = state.get(byte) or self._add_arc(state, byte)
-            ids += emitted
-        ids += state.final_ids
-        return ids
-
-    def _add_arc(self, state: "_State", byte: int) -> tuple["_State", tuple[int, ...]]:
-        if self._n_arcs >= self._max_arcs:
-            for old in self._states.values():
-                old.clear()
-            self._forget()
-        pending = state.pending + bytes([byte])
-        last_lengths = (*state.last_lengths, self._last_length(pending, state.last_lengths))
-
-        # A token may have begun at any of these places. Follow their encodings back until they meet.
-        guesses = {start for start in range(len(pending) + 1) if pending[start:] in self._unfinished_tokens}
-        while len(guesses) > 1:
-            guesses.remove(latest := max(guesses))
-            guesses.add(latest - last_lengths[latest - 1])
-        certain = guesses.pop()
-
-        self._n_arcs += 1
-        target = self._state(pending[certain:], last_lengths[certain:])
-        state[byte] = target, self._ids(pending[:certain], last_lengths)
-        return state[byte]
-
-    def _state(self, pending: bytes, last_lengths: tuple[int, ...]) -> "_State":
-        if pending not in self._states:
-            self._states[pending] = _State(pending, last_lengths, self._ids(pending, last_lengths))
-        return self._states[pending]
-
-    def _ids(self, data: bytes, last_lengths: tuple[int, ...]) -> tuple[int, ...]:
-        ids, end = [], len(data)
-        while end:
-            start = end - last_lengths[end - 1]
-            ids.append(self._ranks[data[start:end]])
-            end = start
-        return tuple(reversed(ids))
-
-    def _last_length(self, data: bytes, last_lengths: tuple[int, ...]) -> int:
-        """The length of the last token of `data`: the one suffix that may follow the encoding of what is before it."""
-        for start in range(len(data) - 1):
-            if data[start:] in self._ranks:
-                previous = data[start - last_lengths[start - 1] : start] if start else b""
-                if self._may_follow(previous, data[start:]):
-                    return len(data) - start
-        return 1
-
-    def _may_follow(self, previous: bytes, token: bytes) -> bool:
-        """Whether merging the bytes of the two tokens by rank gives these tokens again."""
-        key = self._ranks.get(previous, -1) << 32 | self._ranks[token]
-        if key not in self._neighbours:
-            data, rank = previous + token, self._ranks.get
-            cuts = list(range(len(data) + 1))
-            while len(cuts) > 2 and len(previous) in cuts:
-                ranks = [rank(data[start:stop], _NO_RANK) for start, stop in zip(cuts, cuts[2:])]
-                if min(ranks) == _NO_RANK:
-                    break
-                del cuts[ranks.index(min(ranks)) + 1]
-            self._neighbours[key] = cuts[-2] == len(previous)
-        return self._neighbours[key]
-
-
-class _State(dict):
-    """Maps a byte to the next state and the ids emitted on the way.
-
-    `last_lengths[i]` is the length of the last token of `pending[: i + 1]`; `final_ids` are due if the input ends.
-    """
-
-    __slots__ = ("pending", "last_lengths", "final_ids")
-
-    def __init__(self, pending: bytes, last_lengths: tuple[int, ...], final_ids: tuple[int, ...]) -> None:
-        self.pending, self.last_lengths, self.final_ids = pending, last_lengths, final_ids
-
-
 class StreamDecoder:
     """Turns ids into text as they arrive. A character whose bytes span tokens is held back until it is whole."""
 

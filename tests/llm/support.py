@@ -24,7 +24,7 @@ ODD_TEXTS = [
     "▁ ▁▁ a▁b \x00 \x1f \x85 \xa0 word\xa0 \N{IDEOGRAPHIC SPACE} \n next",
     "Größe İstanbul ΟΔΟΣ e\N{COMBINING ACUTE ACCENT} 日本語のテキスト 🙂👩‍👩‍👧 \U0010fffd",
     " " * 3000 + "a",
-    "ab" * 20_000,
+    "ab" * 20_000 + " " + "-" * 5000,
     "A very long text, with words. " * 5000,
 ]
 

@@ -7,7 +7,8 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from castline.llm import byte_bpe, queries
+from castline.llm import byte_bpe, queries, ragged
+from castline.llm.transducer import Transducer
 from castline.llm.words import tokenizer_path
 from tests.llm.support import ODD_TEXTS, frame, with_clashes
 from tests.support import stored
@@ -39,16 +40,18 @@ def test_ids_equal_the_library_s(encoder_and_library, texts):
     assert encoder(pa.array(texts, pa.string())).to_pylist() == [library.encode_ordinary(text) for text in texts]
 
 
-@pytest.mark.parametrize("max_arcs", [7, 10**6])
-def test_the_transducer_is_exact_for_any_ranks_and_however_often_it_forgets(max_arcs):
+@pytest.mark.parametrize("max_states", [7, 10**6])
+def test_the_transducer_is_exact_for_any_ranks_and_however_often_it_forgets(max_states):
     rng = random.Random(0)
     for _ in range(60):
         tokens = dict.fromkeys(bytes(rng.choices(b"abc", k=rng.randint(2, 5))) for _ in range(25))
         ranks = {token: rank for rank, token in enumerate([*(bytes([byte]) for byte in range(256)), *tokens])}
-        transducer, library = byte_bpe.Transducer(ranks, max_arcs), library_of(ranks, ".+")
-        for _ in range(30):
-            text = "".join(rng.choices("abc", k=rng.randint(1, 40)))
-            assert list(transducer.run(text.encode())) == library.encode_ordinary(text)
+        transducer, library = Transducer(ranks, max_states), library_of(ranks, ".+")
+        for _ in range(2):
+            texts = ["".join(rng.choices("abc", k=rng.randint(6, 40))) for _ in range(30)]
+            texts.append(texts[0][: rng.randint(1, 5)] * 200)
+            found = ragged.to_lists(*transducer.run(pa.array(texts))).to_pylist()
+            assert found == [library.encode_ordinary(text) for text in texts]
 
 
 @settings(max_examples=300, deadline=None, database=None)
