@@ -87,8 +87,16 @@ def format_chats(
     loss_on_closing: bool = False,
     turns_per_part: int = 512,
 ) -> DataFrame:
-    """Rebuild and render the conversations of a log; see `fold_events` and `render` for the two steps."""
-    return render(fold_events(events, turns_per_part), template, loss_roles, loss_on_closing)
+    """Rebuild and render the conversations of a log; see `fold_events` and `render` for the two steps.
+
+    `is_whole` marks the parts that are known to be all of their conversation. Finding that out shuffles only keys.
+    """
+    parts = render(fold_events(events, turns_per_part), template, loss_roles, loss_on_closing)
+    place = F.struct(_part(turns_per_part))
+    extents = events.groupBy("conv_id").agg(
+        F.min(place)["part"].alias("part"), (F.min(place) == F.max(place)).alias("is_whole")
+    )
+    return parts.join(extents.hint("shuffle_hash"), list(_PART), "left").fillna({"is_whole": False})
 
 
 def fold_events(events: DataFrame, turns_per_part: int = 512) -> DataFrame:
@@ -105,7 +113,7 @@ def fold_events(events: DataFrame, turns_per_part: int = 512) -> DataFrame:
     seq, kind, text = F.col("seq"), F.col("kind"), F.col("text")
     log = events.filter(kind.isin("delta", *_RESTARTS)).select(
         "conv_id",
-        F.floor(F.col("turn") / turns_per_part).alias("part"),
+        _part(turns_per_part),
         "turn",
         "message_id",
         F.coalesce(seq.cast("long"), F.lit(-(2**63))).alias("seq"),
@@ -153,35 +161,41 @@ def render(
 
 
 def read_back_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Parse formatted conversations again and fingerprint what comes out, to compare it with their source.
+    """Parse the result of `format_chats` again and fingerprint what comes out, to compare it with the source.
 
     Returns for each `conv_id`: `n_turns`; `turns_sha256` of role, newline, text, newline for each turn; `loss_chars`
-    and `loss_sha256` of the unescaped text under the mask; and `formatted_chars`. Parts are parsed where they lie. A
-    SHA-256 cannot be put together from parts, so this check, unlike formatting, needs a conversation to fit a string.
+    and `loss_sha256` of the unescaped text under the mask; and `formatted_chars`. Parts are parsed, and whole ones
+    digested, where they lie. A SHA-256 cannot be put together from parts, so the others must meet: this check, unlike
+    formatting, needs a conversation to fit in a string.
     """
-    transcript = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    read = parts.withColumn("turns", template.read_turns("formatted")).select(
+
+    def digests(transcript: Column, loss: Column) -> Column:
+        return F.struct(
+            F.sha2(transcript, 256).alias("turns_sha256"),
+            F.char_length(loss).cast("long").alias("loss_chars"),
+            F.sha2(loss, 256).alias("loss_sha256"),
+        )
+
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    loss = template.read_loss_text("formatted", "loss_spans")
+    read = parts.withColumn("turns", template.read_turns("formatted"))
+    read = read.withColumns({"transcript": F.array_join(lines, ""), "loss": loss}).select(
         "conv_id",
         F.size("turns").alias("n_turns"),
         F.char_length("formatted").alias("n_chars"),
-        F.struct(
-            F.isnull("part").alias("is_last"),
-            "part",
-            F.array_join(transcript, "").alias("transcript"),
-            template.read_loss_text("formatted", "loss_spans").alias("loss"),
-        ).alias("texts"),
+        F.when(F.col("is_whole"), digests(F.col("transcript"), F.col("loss"))).alias("digests"),
+        F.when(~F.col("is_whole"), F.struct(F.isnull("part"), "part", "transcript", "loss")).alias("texts"),
     )
-    whole = read.groupBy("conv_id").agg(
+    gathered = read.groupBy("conv_id").agg(
         F.sum("n_turns").alias("n_turns"),
         F.sum("n_chars").alias("formatted_chars"),
-        F.sort_array(F.collect_list("texts")).alias("texts"),
-    )
-    loss = F.array_join("texts.loss", "")
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("texts.transcript", ""), 256).alias("turns_sha256"),
-        F.char_length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.max("digests").alias("digests"),
+        F.sort_array(F.collect_list("texts")).alias("parts"),
     )
+    of_parts = digests(F.array_join("parts.transcript", ""), F.array_join("parts.loss", ""))
+    digested = gathered.withColumn("digests", F.coalesce("digests", of_parts))
+    return digested.select("conv_id", "n_turns", "digests.*", "formatted_chars")
+
+
+def _part(turns_per_part: int) -> Column:
+    return F.floor(F.col("turn") / turns_per_part).alias("part")

@@ -60,7 +60,7 @@ def test_any_roles_and_texts_are_read_back_exactly(spark, template):
     texts = [*ODD_TEXTS, *("".join(rng.choices(fragments, k=rng.randint(1, 12))) for _ in range(400))]
     roles = ["user", "assistant", "assistant", None, "x" + template.separator, template.closing]
     turns = [(rng.choice([None, *range(9)]), rng.choice([None, *range(-5, 40)]), rng.choice(roles), t) for t in texts]
-    turns += turns[:20]
+    turns += [*turns[:20], (20, 0, "assistant", "a"), (21, None, "user", "a"), (22, 0, "", ""), (22, None, "", "")]
 
     expected = []
     for conv_id in {turn[0] for turn in turns}:
@@ -77,13 +77,14 @@ def test_any_roles_and_texts_are_read_back_exactly(spark, template):
     assert list(map(everything.count, template.controls)) == [len(turns)] * 3 + [0] * len(template.reserved)
 
 
-def test_a_huge_conversation_is_formatted_in_bounded_parts_with_one_shuffle_and_no_python(spark, capsys):
+def test_a_huge_conversation_is_formatted_in_bounded_parts_and_text_is_shuffled_once(spark, capsys):
     turns = frame(spark, [(7, turn, "assistant", "more") for turn in range(20_000)], TURNS)
     parts = chat.format_chats(chat.turns_as_events(turns), turns_per_part=500)
-    parts.explain()
+    parts.explain("formatted")
     plan = capsys.readouterr().out
-    assert plan.count("Exchange") == 1 and not re.search("Python|Arrow|Pandas", plan)
-    assert [len(row.loss_spans) for row in parts.collect()] == [500] * 40
+    assert len(re.findall(r"Exchange\nInput.*(?:text|tail|formatted)#", plan)) == 1
+    assert not re.search("EvalPython|InArrow|InPandas", plan)
+    assert [(len(row.loss_spans), row.is_whole) for row in parts.collect()] == [(500, False)] * 40
 
 
 def test_an_empty_log_has_no_conversations(spark):
