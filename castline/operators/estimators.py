@@ -9,9 +9,8 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 
 from castline.functions.draws import SEED
 
-# Remembering each row's node saves walking every tree from its root at each level, and more room
-# for split statistics lets one pass over the rows grow more nodes.
-_FOREST = {"seed": SEED, "maxBins": 32, "cacheNodeIds": True, "maxMemoryInMB": 512}
+# Remembering each row's node saves walking every tree from its root at each level, and changes no tree.
+_FOREST = {"seed": SEED, "maxBins": 32, "cacheNodeIds": True}
 
 classification_forest = partial(RandomForestClassifier, **_FOREST)
 regression_forest = partial(RandomForestRegressor, **_FOREST)
