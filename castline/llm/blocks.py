@@ -29,7 +29,7 @@ def score_in_blocks(
     Both sides are written tables with a `cell` and a `draw`, a hash that deals them evenly into blocks. So a cell may
     hold any share of either side. The caller bounds the number of cells, whose block counts are broadcast.
     """
-    tasks.ship_package(rows.sparkSession)
+    tasks.prepare_executors(rows.sparkSession)
     across = queries.groupBy("cell").agg(F.ceil(F.count("*") / block_queries).alias("n_query_blocks"))
     down = rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("n_row_blocks"))
     grid = F.broadcast(across.join(down, "cell"))

@@ -50,7 +50,7 @@ def _first_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
             unite(roots, *np.argsort(order)[ends].reshape(2, -1))
             yield pa.record_batch({"node": nodes[order], "name": nodes[order[roots]], "draw": draws[order[roots]]})
 
-    tasks.ship_package(edges.sparkSession)
+    tasks.prepare_executors(edges.sparkSession)
     drawn = edges.select("a", "b", *(F.xxhash64(end, F.lit(seed)).alias(f"draw_{end}") for end in "ab"))
     return drawn.mapInArrow(first_reached, "node long, name long, draw long")
 

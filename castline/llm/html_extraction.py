@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castline.llm import frames, ragged, tasks
+from castline.llm import frames, tasks
 from castline.llm.html_containers import Container, Page, Part
 from castline.sources import storage
 
@@ -40,8 +40,8 @@ def extract_main_text(
     @F.arrow_udf("string")
     def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for markups, paths in batches:
-            for start, stop in ragged.spans(ragged.from_strings(markups)[1], tasks.PORTION_BYTES):
-                rows = zip(markups[start:stop].to_pylist(), paths[start:stop].to_pylist())
+            for portion in tasks.portions(markups):
+                rows = zip(markups[portion].to_pylist(), paths[portion].to_pylist())
                 yield pa.array([main_text(markup, keys or ()) for markup, keys in rows], pa.string())
 
     keyed = pages.select(

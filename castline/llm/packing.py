@@ -56,8 +56,8 @@ def cut_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in ragged.spans(ragged.from_strings(batch["text"])[1], tasks.PORTION_BYTES):
-                rows = batch[start:stop]
+            for portion in tasks.portions(batch["text"]):
+                rows = batch[portion]
                 yield _pieces(rows["doc_id"], encoder.value(rows["text"]), end_id, capacity.longest_piece)
 
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), tasks.whole_text(text).alias("text"))
@@ -84,7 +84,7 @@ def pack_pieces(
     if rule not in ("norm", "dot"):
         raise ValueError(f"unknown rule {rule!r}: choose norm or dot")
     weights = weights or (1.0, 1.0 if capacity.documents else 1e-9, 1.0 if capacity.attention else 1e-9)
-    tasks.ship_package(pieces.sparkSession)
+    tasks.prepare_executors(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
     numbered = pieces.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("number"))
     numbered = storage.stored(numbered, "pieces")

@@ -19,11 +19,22 @@ from castline.sources import storage
 # The text that a task works on at once. Its temporary arrays are about twenty times as large.
 PORTION_BYTES = 4 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_contexts = weakref.WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_executors(spark: SparkSession) -> None:
+    """Send the executors this package, and limit Arrow batches to about a portion unless the session sets a limit.
+
+    A batch is held several times over outside the executor's heap, and by default it may be twenty times as large.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, PORTION_BYTES * 3 // 4)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, unless it came from an archive that they were given too."""
     context = spark.sparkContext
     if context in _supplied_contexts or not _PACKAGE.is_dir():
@@ -40,7 +51,7 @@ def ship_package(spark: SparkSession) -> None:
 
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model whose size its parameters bound. Workers keep their copies, and caches, between tasks."""
-    ship_package(spark)
+    prepare_executors(spark)
     return spark.sparkContext.broadcast(model)
 
 
@@ -49,6 +60,13 @@ def whole_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def portions(texts: pa.Array) -> Iterator[slice]:
+    """Stretches of whole texts of at most `PORTION_BYTES`, or else of one. What each one freed is handed back."""
+    for start, stop in ragged.spans(ragged.from_strings(texts)[1], PORTION_BYTES):
+        yield slice(start, stop)
+        pa.default_memory_pool().release_unused()
+
+
 def apply_to_text(spark: SparkSession, model: Callable[[pa.Array], pa.Array], text: str, result_type: str) -> Column:
     """The column that `model` computes from the column `text`, a portion of whole texts at a time."""
     shared = share(spark, model)
@@ -56,8 +74,8 @@ def apply_to_text(spark: SparkSession, model: Callable[[pa.Array], pa.Array], te
     @F.arrow_udf(result_type)
     def apply_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for start, stop in ragged.spans(ragged.from_strings(texts)[1], PORTION_BYTES):
-                yield shared.value(texts[start:stop])
+            for portion in portions(texts):
+                yield shared.value(texts[portion])
 
     return apply_model(whole_text(text))
 
