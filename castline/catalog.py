@@ -12,6 +12,7 @@ def _by_name(*jobs: Callable) -> dict[str, Callable]:
 
 REPORTS = _by_name(
     ingest.concrete_csv_header_check,
+    ingest.concrete_csv_schema,
     ingest.news_csv_schema,
     specimens.concrete_column_profile,
     specimens.strength_class_rows,

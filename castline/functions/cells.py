@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from castline.functions.numeric import is_finite
+from castline.functions.numeric import finite_or_null
 
 # Column types from narrowest to widest; a column has the widest type among its cells.
 CELL_TYPES = ("integer", "double", "string")
@@ -12,7 +12,7 @@ _PADDING = " \t"
 # All patterns are possessive, so that long lines neither backtrack nor recurse.
 _CELL = r'((?:[^,"]++|"[^"]*+"|")*+)'
 _INTEGER = r"\A[+-]?+[0-9]++\z"
-_DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
+_DECIMAL = rf"\A[{_PADDING}]*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+[{_PADDING}]*+\z"
 _NON_FINITE_WORDS = ("NaN", "Inf", "-Inf")
 # What nearly all cells look like: a number too short to overflow, or a label such as a url.
 _PLAIN_NUMBER = rf"[{_PADDING}]*+-?+[0-9]{{1,300}}+(?:\.[0-9]*+)?+[{_PADDING}]*+"
@@ -54,6 +54,21 @@ def cell_text(cell: Column) -> Column:
     return F.when(cell.contains('"'), F.btrim(unquoted(unpadded), padding)).otherwise(unpadded)
 
 
+def cell_number(text: Column) -> Column:
+    """The value of a finite number in decimal or exponent notation, padded or not; null for any other text."""
+    return F.when(text.rlike(_DECIMAL), finite_or_null(text.try_cast("double")))
+
+
+def written_type(cell: Column) -> Column:
+    """The place in `CELL_TYPES` of one of `split_cells`, judged with its padding; null if it is empty.
+
+    So a padded integer is a double, and a padded NaN, or padding alone, is a string.
+    """
+    text = unquoted(cell)
+    is_double = cell_number(cell_text(cell)).isNotNull() | text.isin(*_NON_FINITE_WORDS)
+    return F.when(text.rlike(_INTEGER), 0).when(is_double, 1).when(text != "", 2)
+
+
 def tidy_line(line: Column, width: int) -> Column:
     """The line with exactly `width` cells, each a finite number, empty, or a stand-in such as `?` for text.
 
@@ -92,7 +107,7 @@ def cell_types(cells: Column) -> Column:
 
 def _tidy_cell(text: Column) -> Column:
     return (
-        F.when((text == "") | (text.rlike(_DECIMAL) & is_finite(text.try_cast("double"))), text)
+        F.when((text == "") | cell_number(text).isNotNull(), text)
         .when(text.rlike(_INTEGER), _HUGE_INTEGER)
         .when(text.isin(*_NON_FINITE_WORDS), _NON_FINITE)
         .otherwise(_TEXT)

@@ -35,11 +35,6 @@ def all_present(names: Iterable[str]) -> Column:
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
-def as_number(name: str) -> Column:
-    """The named column as doubles; text that is no number becomes null."""
-    return F.expr(f"try_cast({quoted(name)} AS double)")
-
-
 def as_doubles(names: Iterable[str]) -> Column:
     """The named columns as one array of doubles, in the order given."""
     return F.expr("array(" + ", ".join(f"double({quoted(name)})" for name in names) + ")")

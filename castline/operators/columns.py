@@ -1,13 +1,14 @@
 """Checks and helpers on a table's columns."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import BooleanType, NumericType, StringType
 
-from castline.functions.numeric import as_number, quoted
+from castline.functions.cells import cell_number
+from castline.functions.numeric import finite_or_null, names_where, quoted
 
 
 class DataError(ValueError):
@@ -22,6 +23,19 @@ def require_columns(present: Iterable[str], required: Iterable[str]) -> None:
         raise DataError(f"required columns are missing: {', '.join(absent)}")
 
 
+def as_number(rows: DataFrame, name: str) -> Column:
+    """A column of the rows, typed or text, as doubles; null for a *bad* cell, which is all but a finite number."""
+    cell = F.col(quoted(name))
+    if isinstance(rows.schema[name].dataType, NumericType | BooleanType):
+        return finite_or_null(cell.cast("double"))
+    return cell_number(cell.cast("string"))
+
+
+def bad_columns(rows: DataFrame, names: Sequence[str]) -> Column:
+    """Those of the columns `names` in which a row has a bad cell, in order."""
+    return names_where(F.array(*(as_number(rows, name) for name in names)), names, F.isnull)
+
+
 class Cells(NamedTuple):
     """Whether a column is one of numbers, and how many of its cells hold text that is no number."""
 
@@ -32,7 +46,7 @@ class Cells(NamedTuple):
 def count_numbers(rows: DataFrame) -> tuple[int, dict[str, Cells]]:
     """The number of rows, and what each column holds. A column of text is numeric if most filled cells are numbers."""
     texts = [column.name for column in rows.schema if isinstance(column.dataType, StringType)]
-    tallies = (F.struct(F.count_if(F.trim(quoted(name)) != ""), F.count(as_number(name))) for name in texts)
+    tallies = (F.struct(F.count_if(F.trim(quoted(name)) != ""), F.count(as_number(rows, name))) for name in texts)
     n_rows, *counts = rows.agg(F.count("*"), *tallies).first()
     cells = {column.name: Cells(isinstance(column.dataType, NumericType), 0) for column in rows.schema}
     for name, (n_filled, n_numbers) in zip(texts, counts):

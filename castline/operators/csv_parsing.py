@@ -14,23 +14,24 @@ from castline.functions.cells import (
     tidy_line,
     tidy_numbers,
     unquoted,
+    written_type,
 )
 from castline.functions.numeric import names_where
-from castline.operators.columns import unpacked_once
+from castline.operators.columns import computed_once, unpacked_once
 
 # The most files whose layouts, an id and a few numbers each, are sent to every executor.
 MAX_BROADCAST_FILES = 500_000
 
 
-def check_headers(headers: DataFrame, required: Sequence[str]) -> DataFrame:
+def check_headers(headers: DataFrame, required: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
     """Match each file's header against the required names, exactly; the first of a repeated name wins.
 
-    Adds `n_columns`, `positions` (of the required names, from 1), `other_columns`, `missing_columns` and `accepted`.
+    Adds `n_columns`, `other_columns`, `missing_columns`, `accepted`, and the `positions` of the required and then
+    the optional names, from 1, or 0 where one is absent.
     """
-    names = F.coalesce(F.transform(split_cells(F.col("header_text")), unquoted), F.array())
-    positions = F.transform(F.lit(list(required)), lambda name: F.array_position("names", name).cast("int"))
+    positions = F.transform(F.lit([*required, *optional]), lambda name: F.array_position("names", name).cast("int"))
     return (
-        headers.withColumn("names", names)
+        headers.withColumn("names", _header_names())
         .withColumns({"n_columns": F.size("names"), "positions": positions})
         .withColumn("other_columns", _not_at_positions("names"))
         .withColumn("missing_columns", names_where(F.col("positions"), required, lambda position: position == 0))
@@ -39,6 +40,10 @@ def check_headers(headers: DataFrame, required: Sequence[str]) -> DataFrame:
     )
 
 
+def _header_names() -> Column:
+    return F.coalesce(F.transform(split_cells(F.col("header_text")), unquoted), F.array())
+
+
 def _not_at_positions(cells: str) -> Column:
     return F.filter(cells, lambda _, place: ~F.array_contains("positions", place + 1))
 
@@ -82,6 +87,13 @@ def _join_many_files(lines: DataFrame, files: DataFrame, large_from: int) -> Dat
     return lines.join(large, "file_id").union(lines.join(large, "file_id", "anti").join(small, "file_id"))
 
 
+def with_texts(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the columns `names`, with the text at each of the `positions` of `check_headers`; null if it is absent."""
+    split = computed_once(lines, "cells", split_cells(F.col("line_text")))
+    texts = {name: cell_text(F.get("cells", F.col("positions")[place] - 1)) for place, name in enumerate(names)}
+    return split.withColumns(texts).drop("cells")
+
+
 def tidy_by_name(lines: DataFrame, width: int) -> DataFrame:
     """Add `tidy`, the `tidy_line` of the cells at the `width` `positions` of `check_headers`, and `other_types`."""
     picked = ", ".join(f"try_element_at(cells, positions[{place}])" for place in range(width))
@@ -134,5 +146,25 @@ def infer_other_types(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     return names.join(in_files, ["file_id", "place"], "left").groupBy("column_name").agg(_type_name(F.max("type")))
 
 
+def infer_file_types(lines: DataFrame, headers: DataFrame, required: Sequence[str]) -> DataFrame:
+    """One row per header cell of each file, with the narrowest `written_type` of the filled cells below it.
+
+    Each task sums up its own lines by file and column, so only those sums are shuffled, however large a file is.
+    """
+    cells = data_lines(lines, headers).select("file_id", F.posexplode(split_cells(F.col("line_text"))))
+    typed = cells.select("file_id", (F.col("pos") + 1).alias("column_no"), written_type(F.col("col")).alias("type"))
+    found = typed.groupBy("file_id", "column_no").agg(F.max("type").alias("type"), F.count("type").alias("n_values"))
+    names = headers.withColumn("names", _header_names()).select("file_id", "names", F.posexplode("names"))
+    is_first = F.array_position("names", F.col("col")) == F.col("pos") + 1
+    columns = names.select(
+        "file_id",
+        (F.col("pos") + 1).alias("column_no"),
+        F.col("col").alias("column_name"),
+        (F.col("col").isin(*required) & is_first).alias("is_required"),
+    )
+    judged = columns.join(found, ["file_id", "column_no"], "left")
+    return judged.select(*columns.columns, _type_name(F.col("type")), F.zeroifnull("n_values").alias("n_values"))
+
+
 def _type_name(widest: Column) -> Column:
     return F.coalesce(F.get(F.lit(list(CELL_TYPES)), widest), F.lit("string")).alias("inferred_type")

@@ -19,6 +19,10 @@ _ROWS_PER_CUBED_PARTITION = 200
 _NO_ROWS = "there are no usable rows to train on"
 
 
+class NoRowsError(DataError):
+    """Nothing is left to learn from."""
+
+
 def training_partitions(n_rows: int) -> int:
     """The default number of a learner's tasks. It follows from the rows alone, so any cluster grows the same forest.
 
@@ -37,7 +41,7 @@ def training_set(rows: DataFrame, n_rows: int | None = None, partitions: int | N
     """
     n_rows = rows.count() if n_rows is None else n_rows
     if n_rows == 0:
-        raise DataError(_NO_ROWS)
+        raise NoRowsError(_NO_ROWS)
     n = partitions or training_partitions(n_rows)
     distinct = rows.select(F.struct("*").alias("row")).groupBy("row").agg(F.count("*").alias("copies"))
     shares = distinct.withColumn("share", F.expr(f"explode(sequence(0, least(copies, {n}) - 1))"))
@@ -48,7 +52,7 @@ def training_set(rows: DataFrame, n_rows: int | None = None, partitions: int | N
 def require_rows(rows: DataFrame) -> DataFrame:
     """The rows as they are, for a learner that needs a single pass; an error if there are none."""
     if rows.isEmpty():
-        raise DataError(_NO_ROWS)
+        raise NoRowsError(_NO_ROWS)
     return rows
 
 

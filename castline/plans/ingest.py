@@ -17,11 +17,13 @@ from castline.operators.csv_parsing import (
     check_headers,
     data_lines,
     first_header,
+    infer_file_types,
     infer_other_types,
     infer_types,
     tidy_by_name,
     tidy_by_position,
     with_numbers,
+    with_texts,
 )
 from castline.session import side_by_side
 from castline.sources.csv_files import CsvFiles, read_csv_files
@@ -80,9 +82,10 @@ class LoadedLines:
         return summary
 
 
-def concrete_layouts(files: CsvFiles, require_any: bool = True) -> DataFrame:
+def concrete_layouts(files: CsvFiles, require_any: bool = True, require_strength: bool = True) -> DataFrame:
     """Check the header of each concrete file. The log previews the refusals; every job stores all `refused_files`."""
-    layouts = checkpointed(check_headers(files.headers, _REQUIRED_HEADERS))
+    n_required = len(concrete.VALUES if require_strength else concrete.FEATURES)
+    layouts = checkpointed(check_headers(files.headers, _REQUIRED_HEADERS[:n_required], _REQUIRED_HEADERS[n_required:]))
     first_refused = refused_files(layouts).orderBy("file_id").head(_REFUSALS_SHOWN + 1)
     refusals = [f"file {file.file_id} lacks {', '.join(file.missing_columns)}" for file in first_refused]
     if len(refusals) > _REFUSALS_SHOWN:
@@ -109,14 +112,18 @@ def landed_tests(files: CsvFiles, output: str, batch_id: int) -> DataFrame:
 def load_concrete(files: CsvFiles, layouts: DataFrame | None = None) -> LoadedLines:
     """The lines of the accepted concrete files. One is usable if its nine required cells are numeric."""
     layouts = concrete_layouts(files) if layouts is None else layouts
-    # No line comes after a null `header_no`, which leaves the refused files out.
-    accepted = layouts.selectExpr("file_id", "n_rows", "IF(accepted, header_no, NULL) AS header_no", "positions")
-    tidied = tidy_by_name(data_lines(files.lines, accepted), len(_REQUIRED_HEADERS))
+    tidied = tidy_by_name(_accepted_lines(files, layouts), len(_REQUIRED_HEADERS))
     parsed = with_numbers(tidied, concrete.VALUES)
     lines = _judged(files, parsed, [*concrete.VALUES, "other_types"], all_present(concrete.VALUES))
     return LoadedLines(lines, _REQUIRED_HEADERS, layouts)
 
 
+def concrete_cells(files: CsvFiles, layouts: DataFrame) -> DataFrame:
+    """Each data line of the accepted files: `file_id`, `line_no`, and nine cells as text, under their header names."""
+    lines = with_texts(_accepted_lines(files, layouts), _REQUIRED_HEADERS)
+    return lines.selectExpr("file_id", _true_line_no(files), *_REQUIRED_HEADERS)
+
+
 def load_news(files: CsvFiles, columns: Sequence[str] | None = None) -> LoadedLines:
     """The lines of news files, whose cells go by position: the url first, then numbers.
 
@@ -167,12 +174,28 @@ def concrete_csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("file_id", "n_columns", "missing_columns", "accepted", "n_rows")
 
 
+def concrete_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of each concrete CSV file, required or not, with its type before anything is cast or refused."""
+    files = read_csv_files(spark, table_path(data_dir, "concrete_csv"))
+    return infer_file_types(files.lines, checkpointed(files.headers), _REQUIRED_HEADERS)
+
+
 def news_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of the news CSV files, judged on all lines, to show where text spoils a number column."""
     tidied, header = _tidy_news(read_csv_files(spark, table_path(data_dir, "news_csv")))
     return infer_types(tidied.withColumn("shape", tidy_shape(F.col("tidy"))), header)
 
 
+def _accepted_lines(files: CsvFiles, layouts: DataFrame) -> DataFrame:
+    # No line comes after a null `header_no`, which leaves the refused files out.
+    accepted = layouts.selectExpr("file_id", "n_rows", "IF(accepted, header_no, NULL) AS header_no", "positions")
+    return data_lines(files.lines, accepted)
+
+
+def _true_line_no(files: CsvFiles) -> str:
+    return "line_no" if files.has_positions else "bigint(NULL) AS line_no"
+
+
 def _tidy_news(files: CsvFiles, columns: Sequence[str] | None = None) -> tuple[DataFrame, list[str]]:
     headers = checkpointed(files.headers)
     header = list(columns or first_header(headers))
@@ -183,5 +206,4 @@ def _judged(files: CsvFiles, parsed: DataFrame, values: Sequence[str], usable: C
     """The lines with their `values`, their `shape` and whether they are `usable`. Only the others keep their text."""
     text, shape = F.when(~F.col("usable"), F.col("line_text")), tidy_shape(F.col("tidy"))
     judged = parsed.withColumn("usable", usable).withColumns({"line_text": text, "shape": shape})
-    line_no = "line_no" if files.has_positions else "bigint(NULL) AS line_no"
-    return judged.selectExpr("file_id", line_no, "line_text", "shape", *map(quoted, values), "usable")
+    return judged.selectExpr("file_id", _true_line_no(files), "line_text", "shape", *map(quoted, values), "usable")

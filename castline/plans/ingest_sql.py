@@ -28,6 +28,25 @@ SELECT file_id, {spread("numbers", FEATURES + ", strength")}
 FROM typed WHERE len([x FOR x IN numbers IF isfinite(x)]) = 9
 """
 
+CONCRETE_CSV_SCHEMA = f"""
+WITH {_HEADERS},
+named AS (SELECT file_id, names, generate_subscripts(names, 1) AS column_no, unnest(names) AS column_name FROM headers),
+placed AS (
+    SELECT file_id, generate_subscripts(cells, 1) AS column_no, trim(unnest(cells), '"') AS x,
+        unnest({_TRIMMED}) AS bare
+    FROM lines WHERE NOT is_header),
+filled AS (
+    SELECT file_id, column_no, count(*) AS n, bool_and(regexp_full_match(x, '[+-]?[0-9]+')) AS integers,
+        bool_and(x IN ('NaN', 'Inf', '-Inf')
+            OR regexp_full_match(bare, {NUMBER}) AND isfinite(try_cast(bare AS DOUBLE))) AS doubles
+    FROM placed WHERE x <> '' GROUP BY file_id, column_no)
+SELECT file_id, column_no::INTEGER AS column_no, column_name,
+    list_contains({_REQUIRED}, column_name) AND list_position(names, column_name) = column_no AS is_required,
+    CASE WHEN integers THEN 'integer' WHEN doubles THEN 'double' ELSE 'string' END AS inferred_type,
+    coalesce(n, 0) AS n_values
+FROM named LEFT JOIN filled USING (file_id, column_no)
+"""
+
 NEWS_CSV_SCHEMA = f"""
 WITH {csv_lines("news_csv")},
 placed AS (SELECT file_id, is_header, generate_subscripts(cells, 1) AS column_no, unnest({_TRIMMED}) AS x FROM lines),

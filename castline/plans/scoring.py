@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from castline.domain import concrete, news
 from castline.domain.naming import outside_names, with_column_names
-from castline.functions.numeric import all_finite, as_number, quoted
-from castline.operators.columns import require_columns
+from castline.functions.numeric import all_finite, all_present, quoted
+from castline.operators.columns import as_number, bad_columns, require_columns
 from castline.operators.fitting import input_columns
 from castline.operators.routing import answered_requests
 from castline.plans.ingest import load_news
@@ -19,7 +19,7 @@ from castline.plans.quick_models import class_forest, shares_forest, strength_fo
 from castline.plans.specimens import clean_tests
 from castline.session import side_by_side
 from castline.sources.csv_files import read_csv_files
-from castline.sources.models import load_model, save_model, stage_names
+from castline.sources.models import load_model, read_note, save_model, stage_names
 from castline.sources.storage import scratch_folder, staged
 from castline.sources.tables import read_table, replace_table, table_path
 
@@ -37,22 +37,25 @@ def with_prediction(rows: DataFrame, model: PipelineModel, name: str = "predicti
     return scored.selectExpr(*map(quoted, rows.columns), f"{answer} AS {quoted(name)}")
 
 
-def score_table(rows: DataFrame, model_path: str, destination: str) -> DataFrame:
-    """Write the rows, with a saved model's `prediction`, as the table at `destination`.
+def score_table(rows: DataFrame, model_path: str, destination: str, list_bad_cells: bool = False) -> DataFrame:
+    """Write the rows, with a saved model's `prediction`, as the table at `destination`, replacing earlier scores.
 
-    Features may be given as text. A row in which such text is no number is counted and gets no prediction.
+    Features may be typed or text. A row in which one is no finite number is counted and gets no prediction.
+    `list_bad_cells` adds `bad_columns`: those features, and then the target if the model names one that the rows have.
     """
     model = load_model(rows.sparkSession, model_path).pipeline
     features = input_columns(model)
     rows = with_column_names(rows, features).drop("prediction")
     require_columns(rows.columns, features)
-    has_text = F.array(*(F.col(quoted(name)).isNotNull() & as_number(name).isNull() for name in features))
-    given = F.struct(F.struct("*").alias("row"), F.array_contains(has_text, True).alias("has_text")).alias("_given")
-    scored = with_prediction(rows.select(given, *(as_number(name).alias(name) for name in features)), model)
-    prediction = F.when(~F.col("_given.has_text"), F.col("prediction")).alias("prediction")
-    written = replace_table(scored.select("_given.row.*", prediction), destination)
+    if list_bad_cells:
+        target = read_note(rows.sparkSession, model_path).get("target")
+        checked = [*features, target] if target in rows.columns else features
+        rows = rows.withColumn("bad_columns", bad_columns(rows, checked))
+    numbers = rows.select(F.struct("*").alias("_given"), *(as_number(rows, name).alias(name) for name in features))
+    prediction = F.when(all_present(features), F.col("prediction")).alias("prediction")
+    written = replace_table(with_prediction(numbers, model).select("_given.*", prediction), destination)
     if n_unscored := written.where(F.col("prediction").isNull()).count():
-        log.warning("Rows without a prediction, because a feature is text that is no number: %d", n_unscored)
+        log.warning("Rows not scored, as a feature is missing, not finite or text that is no number: %d", n_unscored)
     return written
 
 

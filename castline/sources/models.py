@@ -53,6 +53,11 @@ def load_model(spark: SparkSession, path: str) -> SavedModel:
     return model
 
 
+def read_note(spark: SparkSession, path: str) -> dict:
+    """The note that was saved with a model; empty if there is none."""
+    return json.loads(storage.read_text(spark, f"{path}/{_NOTE_FILE}") or "{}")
+
+
 def _stored_version(spark: SparkSession, path: str) -> int:
     return int(storage.read_text(spark, f"{path}/{_VERSION_FILE}") or 0)
 
@@ -83,7 +88,7 @@ class Releases:
         return self._loaded
 
     def note(self, version: int) -> dict:
-        return json.loads(storage.read_text(self._spark, f"{self._path}/{version}/{_NOTE_FILE}") or "{}")
+        return read_note(self._spark, f"{self._path}/{version}")
 
     def _newest_version(self) -> int:
         begun = sorted((int(name) for name in storage.entries(self._spark, self._path) if name.isdigit()), reverse=True)

@@ -27,6 +27,7 @@ from tests.support import assert_matches_sql
 CASES = {
     ingest.concrete_csv_ingest: ingest_sql.CONCRETE_CSV_INGEST,
     ingest.concrete_csv_header_check: ingest_sql.CONCRETE_CSV_HEADER_CHECK,
+    ingest.concrete_csv_schema: ingest_sql.CONCRETE_CSV_SCHEMA,
     ingest.news_csv_schema: ingest_sql.NEWS_CSV_SCHEMA,
     specimens.concrete_column_profile: specimens_sql.CONCRETE_COLUMN_PROFILE,
     specimens.strength_class_rows: specimens_sql.STRENGTH_CLASS_ROWS,
