@@ -232,6 +232,7 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
         finite_only=args.finite_only,
         follow_releases=args.follow_releases,
         probability_as_array=args.probability_as_array,
+        interval=args.interval,
     )
     if args.until_caught_up:
         worker.catch_up(spark)
@@ -253,4 +254,5 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.topic and args.name not in TOPIC_MONITORS:
         raise SystemExit(f"castline: {args.name} reads no topic")
     topic = {"topic": args.topic} if args.topic else {}
-    MONITORS[args.name](spark, args.data, args.output, follow=not args.until_caught_up, **topic).show(_ROWS_SHOWN)
+    pace = {"follow": not args.until_caught_up, "interval": args.interval}
+    MONITORS[args.name](spark, args.data, args.output, **pace, **topic).show(_ROWS_SHOWN)

@@ -55,7 +55,7 @@ def stream_class_distribution(
 ) -> DataFrame:
     """Keep the distribution of strength classes current as concrete CSV files land."""
     output = output or scratch_folder(spark, "class-distribution")
-    return watch_class_distribution(spark, table_path(data_dir, "concrete_csv"), output, follow)
+    return watch_class_distribution(spark, table_path(data_dir, "concrete_csv"), output, follow, interval)
 
 
 def stream_linear_refit(

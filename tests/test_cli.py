@@ -7,7 +7,9 @@ from pathlib import Path
 import pytest
 
 from castline import cli
+from castline.catalog import MONITORS
 from castline.sources.topics import FolderTopic
+from castline.streaming.running import StreamJob
 from tests.support import HEADER, land, message, random_tests, request
 
 
@@ -89,6 +91,29 @@ def test_reports_and_monitors_show_their_tables(run, odd_data, tmp_path, capsys)
     assert "other_model" in capsys.readouterr().out
 
 
+@pytest.fixture
+def halted_streams(monkeypatch):
+    """Streams do not start, but tell their interval."""
+
+    def halt(job: StreamJob, until_caught_up: bool = False) -> None:
+        raise InterruptedError(f"every {job.interval} seconds")
+
+    monkeypatch.setattr(StreamJob, "start", halt)
+
+
+@pytest.mark.parametrize("name", MONITORS)
+def test_a_monitor_gets_the_interval(run, halted_streams, odd_data, tmp_path, name):
+    with pytest.raises(InterruptedError, match="every 7.5 seconds"):
+        run(f"monitor {name} --data {odd_data} --output {tmp_path} --interval 7.5")
+
+
+def test_a_worker_gets_the_interval(run, halted_streams, csv_folder, odd_data, tmp_path):
+    run(f"train-regressor --input {csv_folder} --output {tmp_path}/out --kind lr")
+    topics = f"--source {odd_data}/model_requests.parquet --destination {tmp_path}/replies --start earliest"
+    with pytest.raises(InterruptedError, match="every 7.5 seconds"):
+        run(f"serve --model {tmp_path}/out/model --model-name line {topics} --progress {tmp_path}/at --interval 7.5")
+
+
 def test_an_unknown_kind_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["train-classifier", "--input", "in", "--output", "out", "--kind", "gbt"])
