@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from castline.catalog import MONITORS, REPORTS, TOPIC_MONITORS
 from castline.operators.columns import DataError
 from castline.operators.estimators import CLASSIFIERS, REGRESSORS, SettingError
-from castline.plans import ingest, learning, scoring, selection, sending, training
+from castline.plans import ingest, learning, raw_tables, scoring, selection, sending, training
 from castline.session import build_session
 from castline.sources.csv_files import read_rows
 from castline.sources.tables import replace_table
@@ -76,10 +76,11 @@ def _add_training_commands(command: Callable[..., argparse.ArgumentParser]) -> N
     classifier.add_argument("--kind", choices=CLASSIFIERS, default="rf")
     regressor = command("train-regressor", _train_regressor, input=_CSV_HELP, output=results)
     regressor.add_argument("--kind", choices=REGRESSORS, default="rf")
+    forests = command("train-forests", _train_forests, input=_CSV_HELP, output="the folder for both training runs")
     popularity = command("train-news", _train_news, input=_CSV_HELP, output=results)
-    for sub in (load, classifier, regressor, popularity):
+    for sub in (load, classifier, regressor, forests, popularity):
         sub.add_argument("--strict", action="store_true", help="stop at an unusable line")
-    for sub in (classifier, regressor, popularity):
+    for sub in (classifier, regressor, forests, popularity):
         sub.add_argument("--sampled-split", action="store_true", help="hold out with Spark's randomSplit")
 
     columns = {"key": "the column by which rows are held out", "target": "the number or class to learn"}
@@ -87,8 +88,12 @@ def _add_training_commands(command: Callable[..., argparse.ArgumentParser]) -> N
     table.add_argument("--kind", choices=CLASSIFIERS | REGRESSORS, default="rf")
     table.add_argument("--features", nargs="+", default=[], help="by default, all other numeric columns")
     table.add_argument("--as-classes", action="store_true", help="learn even a numeric target as classes")
-    table.add_argument("--schema", help=_SCHEMA_HELP)
-    for sub in (classifier, regressor, popularity, table):
+    fit = command("fit-table", _fit_table, input=_TABLE_HELP, target="the number to learn", model="the model's folder")
+    fit.add_argument("--kind", choices=REGRESSORS, default="lr")
+    fit.add_argument("--ignore", nargs="+", default=[], help="the columns that are no features")
+    for sub in (table, fit):
+        sub.add_argument("--schema", help=_SCHEMA_HELP)
+    for sub in (classifier, regressor, forests, popularity, table, fit):
         sub.add_argument("--partitions", type=int, help="the learner's tasks; by default they follow from the rows")
 
     command("tune", _tune, data=_DATA_HELP, output="the folder for the winning model")
@@ -96,7 +101,7 @@ def _add_training_commands(command: Callable[..., argparse.ArgumentParser]) -> N
     _add_pace(retrain, Schedule.interval)
     retrain.add_argument("--min-growth", type=float, default=Schedule.min_growth, help="retrain at this growth")
     retrain.add_argument("--max-wait", type=float, default=Schedule.max_wait, help="or with fewer, after these seconds")
-    for sub in (classifier, regressor, popularity, table, retrain):
+    for sub in (classifier, regressor, forests, popularity, table, fit, retrain):
         _add_pairs(sub, "--set", "an MLlib parameter, such as numTrees=50")
 
 
@@ -104,6 +109,7 @@ def _add_serving_commands(command: Callable[..., argparse.ArgumentParser]) -> No
     name = "the name by which requests ask for the model"
     command("describe", _describe, model="a saved model")
     score = command("score", _score, model="a saved model", input=_TABLE_HELP, output="the table of scores")
+    score.add_argument("--list-bad-cells", action="store_true", help="name each row's cells that are no numbers")
     send = command("send", _send, input=_TABLE_HELP, id_column="the column that holds the request ids", model_name=name)
     for sub in (score, send):
         sub.add_argument("--schema", help=_SCHEMA_HELP)
@@ -181,6 +187,11 @@ def _train_regressor(spark: SparkSession, args: argparse.Namespace) -> None:
     training.train_regressor(spark, args.input, args.output, args.kind, **_training_options(args))
 
 
+def _train_forests(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Learn both strength classes and strength from one reading of concrete CSV files."""
+    training.train_both_forests(spark, args.input, args.output, **_training_options(args))
+
+
 def _train_news(spark: SparkSession, args: argparse.Namespace) -> None:
     """Learn how often articles are shared from news CSV files."""
     training.train_popularity(spark, args.input, args.output, **_training_options(args))
@@ -193,6 +204,12 @@ def _train_table(spark: SparkSession, args: argparse.Namespace) -> None:
     learning.train_on_table(rows, args.key, args.target, args.output, args.kind, **options)
 
 
+def _fit_table(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit a regressor on all complete rows of any table, holding nothing out."""
+    rows = read_rows(spark, args.input, args.schema)
+    raw_tables.fit_table(rows, args.target, args.ignore, args.kind, args.model, args.partitions, **_settings(args))
+
+
 def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cross-validate the strength forest's settings and save the winner."""
     selection.tune_strength_forest(spark, args.data, args.output).show(truncate=False)
@@ -211,7 +228,7 @@ def _describe(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a saved model's prediction to every row of a table."""
-    scoring.score_table(read_rows(spark, args.input, args.schema), args.model, args.output)
+    scoring.score_table(read_rows(spark, args.input, args.schema), args.model, args.output, args.list_bad_cells)
 
 
 def _send(spark: SparkSession, args: argparse.Namespace) -> None:

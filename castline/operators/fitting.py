@@ -86,5 +86,10 @@ def input_columns(model: PipelineModel) -> list[str]:
     return assembler.getInputCols()
 
 
+def count_trees(model: PipelineModel) -> int:
+    """The number of trees in a model's forest or boosted ensemble; 0 if it has neither."""
+    return sum(getattr(stage, "getNumTrees", 0) for stage in model.stages)
+
+
 def _assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")

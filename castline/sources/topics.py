@@ -98,8 +98,8 @@ class FolderTopic:
         return messages.writeStream.foreachBatch(lambda batch, batch_id: self.append(batch, f"{sender}/{batch_id}"))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The messages stored so far. Replies also tell which `model_version` scored which `features`."""
-        schema = f"{MESSAGE_SCHEMA}, model_version int, features array<double>"
+        """The messages stored so far. Replies tell which `model_version`, of `n_trees`, scored which `features`."""
+        schema = f"{MESSAGE_SCHEMA}, model_version int, n_trees int, features array<double>"
         if not storage.exists(spark, self.path):
             return small_table(spark, [], schema)
         return read_files(spark, self.path, schema)

@@ -8,9 +8,10 @@ import pytest
 
 from castline import cli
 from castline.catalog import MONITORS
+from castline.domain.concrete import MODEL_NAMES
 from castline.sources.topics import FolderTopic
 from castline.streaming.running import StreamJob
-from tests.support import HEADER, land, message, random_tests, request
+from tests.support import HEADER, assert_same_rows, land, message, random_tests, request
 
 
 @pytest.fixture
@@ -91,6 +92,23 @@ def test_reports_and_monitors_show_their_tables(run, odd_data, tmp_path, capsys)
     assert "other_model" in capsys.readouterr().out
 
 
+def test_a_table_is_fitted_whole_and_scored_with_its_bad_cells(spark, run, tmp_path):
+    (tmp_path / "in.csv").write_text("id,x,y\n1,1,3\n2,2,5\n3,4,9\n4,n/a,1\n5,3,")
+    run(f"fit-table --input {tmp_path}/in.csv --target y --ignore id --model {tmp_path}/model")
+    run(f"score --model {tmp_path}/model --input {tmp_path}/in.csv --output {tmp_path}/scores --list-bad-cells")
+    scores = sorted(spark.read.parquet(f"{tmp_path}/scores").collect())
+    assert [row[3:] for row in scores[2:]] == [([], pytest.approx(9)), (["x"], None), (["y"], pytest.approx(7))]
+
+
+def test_forests_trained_together_are_those_trained_apart(spark, run, csv_folder, tmp_path):
+    options = f"--input {csv_folder} --set numTrees=3 --set maxDepth=3"
+    run(f"train-forests --output {tmp_path}/both {options}")
+    for name, command in zip(MODEL_NAMES, ["train-classifier", "train-regressor"]):
+        run(f"{command} --output {tmp_path}/apart/{name} {options}")
+        both, apart = (spark.read.parquet(f"{tmp_path}/{way}/{name}/predictions") for way in ("both", "apart"))
+        assert_same_rows(both.toArrow(), apart.toArrow())
+
+
 @pytest.fixture
 def halted_streams(monkeypatch):
     """Streams do not start, but tell their interval."""
