@@ -88,9 +88,14 @@ def _join_many_files(lines: DataFrame, files: DataFrame, large_from: int) -> Dat
 
 
 def with_texts(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add the columns `names`, with the text at each of the `positions` of `check_headers`; null if it is absent."""
-    split = computed_once(lines, "cells", split_cells(F.col("line_text")))
-    texts = {name: cell_text(F.get("cells", F.col("positions")[place] - 1)) for place, name in enumerate(names)}
+    """Add the columns `names`, with the cell at each of the `positions` of `check_headers`; null if it is absent.
+
+    Only a cell with quotes is made its `cell_text`. The others keep their padding, which `cell_number` allows.
+    """
+    line, cells = F.col("line_text"), split_cells(F.col("line_text"))
+    plain = F.transform(cells, lambda cell: F.when(cell.contains('"'), cell_text(cell)).otherwise(cell))
+    split = computed_once(lines, "cells", F.when(line.contains('"'), plain).otherwise(cells))
+    texts = {name: F.get("cells", F.col("positions")[place] - 1) for place, name in enumerate(names)}
     return split.withColumns(texts).drop("cells")
 
 

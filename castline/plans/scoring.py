@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from castline.domain import concrete, news
 from castline.domain.naming import outside_names, with_column_names
-from castline.functions.numeric import all_finite, all_present, quoted
-from castline.operators.columns import as_number, bad_columns, require_columns
+from castline.functions.numeric import all_finite, all_present, names_where, quoted
+from castline.operators.columns import as_number, require_columns
 from castline.operators.fitting import input_columns
 from castline.operators.routing import answered_requests
 from castline.plans.ingest import load_news
@@ -45,15 +45,18 @@ def score_table(rows: DataFrame, model_path: str, destination: str, list_bad_cel
     """
     model = load_model(rows.sparkSession, model_path).pipeline
     features = input_columns(model)
-    rows = with_column_names(rows, features).drop("prediction")
+    rows = with_column_names(rows, features).drop("prediction", *(["bad_columns"] if list_bad_cells else []))
     require_columns(rows.columns, features)
-    if list_bad_cells:
-        target = read_note(rows.sparkSession, model_path).get("target")
-        checked = [*features, target] if target in rows.columns else features
-        rows = rows.withColumn("bad_columns", bad_columns(rows, checked))
-    numbers = rows.select(F.struct("*").alias("_given"), *(as_number(rows, name).alias(name) for name in features))
+    target = read_note(rows.sparkSession, model_path).get("target")
+    checked = {name: F.col(quoted(name)) for name in features}
+    numbers = [as_number(rows, name).alias(name) for name in features]
+    if target in rows.columns:
+        checked[target] = F.col("_actual")
+        numbers.append(as_number(rows, target).alias("_actual"))
+    scored = with_prediction(rows.select(F.struct("*").alias("_given"), *numbers), model)
+    faults = [names_where(F.array(*checked.values()), checked, F.isnull).alias("bad_columns")] if list_bad_cells else []
     prediction = F.when(all_present(features), F.col("prediction")).alias("prediction")
-    written = replace_table(with_prediction(numbers, model).select("_given.*", prediction), destination)
+    written = replace_table(scored.select("_given.*", *faults, prediction), destination)
     if n_unscored := written.where(F.col("prediction").isNull()).count():
         log.warning("Rows not scored, as a feature is missing, not finite or text that is no number: %d", n_unscored)
     return written
