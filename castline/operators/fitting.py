@@ -8,6 +8,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from castline.functions.numeric import quoted
 from castline.operators.columns import DataError
 from castline.operators.labels import label_decoder, label_encoder
 from castline.sources.storage import checkpointed
@@ -83,7 +84,7 @@ def input_columns(model: PipelineModel) -> list[str]:
     assembler = next((stage for stage in model.stages if isinstance(stage, VectorAssembler)), None)
     if assembler is None:
         raise ValueError("the model does not say which columns it reads: it has no VectorAssembler")
-    return assembler.getInputCols()
+    return [name[1:-1].replace("``", "`") if name.startswith("`") else name for name in assembler.getInputCols()]
 
 
 def count_trees(model: PipelineModel) -> int:
@@ -92,4 +93,8 @@ def count_trees(model: PipelineModel) -> int:
 
 
 def _assembler(features: Sequence[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
+    if taken := [name for name in features if name.lower() in ("features", "prediction")]:
+        raise DataError(f"a model adds a column named {taken[0]} itself; rename that feature or leave it out")
+    # MLlib would take a name with a dot for a field of a struct.
+    names = [quoted(name) if "." in name or "`" in name else name for name in features]
+    return VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep")

@@ -62,5 +62,10 @@ def test_finding_headers_sorts_no_lines(spark, tiny_data, plan_of):
     assert "Sort" not in plan_of(ingest.concrete_csv_header_check(spark, tiny_data))
 
 
+def test_cells_are_summed_up_by_file_and_column_before_they_are_shuffled(spark, tiny_data, plan_of):
+    plan = plan_of(ingest.concrete_csv_schema(spark, tiny_data))
+    assert re.search(r"Exchange hashpartitioning\(file_id.*\n.* HashAggregate.*partial_max\(type", plan)
+
+
 def test_worst_misses_are_cut_down_before_the_shuffle(spark, tiny_data, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(quality.largest_prediction_errors(spark, tiny_data)))

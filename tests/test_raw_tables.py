@@ -88,6 +88,14 @@ def test_a_mostly_bad_column_stays_a_feature_and_typed_rows_can_be_scored(spark,
     assert [row[3:] for row in scores] == [([], pytest.approx(6)), (["a", "b"], None), (["a"], None)]
 
 
+def test_names_may_hold_dots_and_spaces(spark, tmp_path):
+    rows = spark.range(20).selectExpr("nullif(string(id), '0')", "id * id % 7", "1 + 2 * id")
+    rows = rows.toDF("a.b", "c (kg)", "y.z")
+    fit_table(rows, "y.z", [], "lr", f"{tmp_path}/model")
+    scores = score_table(rows, f"{tmp_path}/model", f"{tmp_path}/scores", list_bad_cells=True).collect()
+    assert sorted(row[2:] for row in scores)[:2] == [(1, ["a.b"], None), (3, [], pytest.approx(3))]
+
+
 def test_wrong_arguments_are_refused(spark, tmp_path):
     rows = spark.range(3).selectExpr("id", "id AS y")
     with pytest.raises(DataError, match="missing: note"):
@@ -96,3 +104,5 @@ def test_wrong_arguments_are_refused(spark, tmp_path):
         fit_table(rows, "y", ["id"], "lr", str(tmp_path))
     with pytest.raises(SettingError, match="unknown model kind"):
         fit_table(rows, "y", [], "svm", str(tmp_path))
+    with pytest.raises(DataError, match="named prediction"):
+        fit_table(rows.toDF("prediction", "y"), "y", [], "lr", str(tmp_path))
