@@ -3,7 +3,8 @@
 1. One pass signs every text. Exact copies are folded into one set, however many they are.
 2. Chosen paths over the signatures gather the sets that may be similar into groups.
 3. Only those texts are read again, and each group is compared exactly, in tiles of bounded size. A tile gives each of
-   its sets a count of links and one edge, so a mass of near copies never becomes a row for each pair.
+   its sets a count of links and one edge, so a mass of near copies never becomes a row for each pair. In a crowded
+   group, the sets close to its centre are a clique: their links to each other are counted without comparing them.
 4. The components of those edges are the classes.
 """
 
@@ -20,10 +21,13 @@ from pyspark.sql import functions as F
 
 from castline.llm import frames, ragged, shingles, tasks
 from castline.llm.chosen_paths import candidate_edges
+from castline.llm.cliques import clique_links, find_cliques
 from castline.llm.components import connected_components, unite
 from castline.sources import storage
 
 _TILE = ("component", "first_block", "second_block")
+# Looking for a clique moves a group's texts about as often as comparing this many blocks does.
+_CLIQUE_COST_IN_BLOCKS = 3
 
 
 @dataclass(frozen=True)
@@ -118,7 +122,7 @@ def _linked_sets(rows: DataFrame, texts: DataFrame, settings: JoinSettings) -> D
         edges = keep(candidate_edges(signed, settings.threshold, settings.recall, settings.bucket_limit, keep))
         groups = connected_components(edges, keep).withColumnRenamed("node", "set_id")
         candidates = keep(groups.join(sets.select("set_id", "row", "copies", "n_shingles"), "set_id"))
-        links = keep(_verify(_tiles(candidates, texts, settings), settings))
+        links = keep(_links(candidates, texts, settings, keep))
 
         classes = connected_components(links.select(F.col("set_id").alias("a"), F.col("root").alias("b")), keep)
         partners = links.groupBy("set_id").agg(F.sum("partners").alias("partners"))
@@ -134,21 +138,46 @@ def _linked_sets(rows: DataFrame, texts: DataFrame, settings: JoinSettings) -> D
         return storage.stored(frames.with_totals(linked, heads, "component").drop("component", "row"), "classes")
 
 
-def _tiles(candidates: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The text of each candidate, once for every block of its group. Any two sets of a group meet in one tile."""
-    wanted = frames.look_up(texts, candidates, "row", "inner", settings.max_broadcast_rows).dropDuplicates(["set_id"])
+def _links(candidates: DataFrame, texts: DataFrame, settings: JoinSettings, keep: frames.Keep) -> DataFrame:
+    """Rows of `set_id`, `root` and `partners` that count each link within a group once for either of its sets."""
+    groups = candidates.groupBy("component").agg(F.count("*").alias("n_sets"), _n_blocks(settings))
+    crowded = frames.with_totals(candidates, groups.filter(F.col("n_blocks") > _CLIQUE_COST_IN_BLOCKS), "component")
+    crowded_texts = keep(_with_texts(keep(crowded), texts, settings))
+    cliques = keep(find_cliques(crowded_texts, settings.n_words, settings.threshold))
+    members = _with_texts(keep(_in_blocks(candidates, cliques, settings)), texts, settings)
+    return _verify(_tiles(members), settings).unionByName(clique_links(cliques))
+
+
+def _n_blocks(settings: JoinSettings) -> Column:
     load = F.greatest(F.count("*") / settings.block_sets, F.sum("n_shingles") / settings.block_shingles)
-    groups = candidates.groupBy("component").agg(F.least(F.ceil(load), F.count("*")).alias("n_blocks"))
-    members = frames.with_totals(wanted, groups, "component").select(
-        "component",
-        "set_id",
-        "copies",
-        tasks.whole_text("text").alias("text"),
-        F.pmod(F.xxhash64("set_id"), "n_blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other_block"),
+    return F.least(F.ceil(load), F.count("*")).alias("n_blocks")
+
+
+def _with_texts(sets: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
+    found = frames.look_up(texts, sets, "row", "inner", settings.max_broadcast_rows).drop("row")
+    return found.dropDuplicates(["set_id"]).withColumn("text", tasks.whole_text("text"))
+
+
+def _in_blocks(candidates: DataFrame, cliques: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Deal each group into blocks, those of its clique last. A set's `block` has to meet the first `n_to_meet`."""
+    in_clique, n_blocks, n_loose = F.col("in_clique"), F.col("n_blocks"), F.col("n_loose_blocks")
+    sets = candidates.join(cliques.select("set_id", F.lit(True).alias("in_clique")), "set_id", "left")
+    sides = sets.groupBy("component", "in_clique").agg(_n_blocks(settings))
+    groups = sides.groupBy("component").agg(
+        F.sum(n_blocks).alias("n_blocks"), F.sum(F.when(in_clique, 0).otherwise(n_blocks)).alias("n_loose_blocks")
     )
+    draw = F.xxhash64("set_id")
+    block = F.when(in_clique, n_loose + F.pmod(draw, n_blocks - n_loose)).otherwise(F.pmod(draw, n_loose))
+    n_to_meet = F.when(in_clique, n_loose).otherwise(n_blocks)
+    dealt = frames.with_totals(sets, groups, "component").filter(n_to_meet > 0)
+    return dealt.select("component", "set_id", "row", "copies", block.alias("block"), n_to_meet.alias("n_to_meet"))
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Each set once for every block that it has to meet. Any two sets that must be compared share one tile."""
+    met = members.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_to_meet") - 1))).drop("n_to_meet")
     blocks = "block", "other_block"
-    return members.withColumns({"first_block": F.least(*blocks), "second_block": F.greatest(*blocks)})
+    return met.withColumns({"first_block": F.least(*blocks), "second_block": F.greatest(*blocks)})
 
 
 def _verify(tiles: DataFrame, settings: JoinSettings) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from castline.llm import frames, queries, queries_sql, shingles
+from castline.llm import frames, jaccard_join, queries, queries_sql, shingles
 from castline.llm.components import connected_components
 from castline.llm.jaccard_join import JoinSettings, drop_near_duplicates, similarity_classes
 from tests.llm.support import ODD_TEXTS, frame, prose, with_clashes
@@ -68,6 +68,25 @@ def test_classes_and_links_equal_brute_force(spark, docs, settings):
     assert Counter(map(tuple, found)) == Counter(row[:3] for row in brute_force(docs))
 
 
+def test_a_mass_of_close_copies_is_counted_exactly_but_compared_only_with_its_fringe(spark, monkeypatch):
+    rng = random.Random(2)
+    form, letter = prose(rng, 150), prose(rng, 150)
+    forms, letters = ([f"{template} number {n}" for n in range(200)] for template in (form, letter))
+    fringe = [edited(rng, letter, n_edits) for n_edits in (2, 2, 3, 3, 4, 4, 5)]
+    docs = list(enumerate([*forms, *forms[:20], *letters, *letters[:5], *fringe, *fringe[:2]]))
+    n_tiles, verify = Counter(), jaccard_join._verify
+
+    def counting(tiles, settings):
+        n_tiles.update(row.text for row in tiles.collect())
+        return verify(tiles, settings)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counting)
+    found = similarity_classes(frame(spark, docs), JoinSettings(block_sets=8)).collect()
+    assert Counter(map(tuple, found)) == Counter(row[:3] for row in brute_force(docs))
+    assert {n_tiles[text] for text in forms} == {0}
+    assert {n_tiles[text] for text in letters} == {1}
+
+
 def test_exactly_one_row_of_each_class_stays(spark, docs):
     table = with_clashes(frame(spark, docs), "row", "document", "is_head")
     kept = drop_near_duplicates(table)
