@@ -19,7 +19,7 @@ from castline.plans.quick_models import class_forest, shares_forest, strength_fo
 from castline.plans.specimens import clean_tests
 from castline.session import side_by_side
 from castline.sources.csv_files import read_csv_files
-from castline.sources.models import load_model, read_note, save_model, stage_names
+from castline.sources.models import load_model, load_scorer, read_note, save_model, stage_names
 from castline.sources.storage import scratch_folder, staged
 from castline.sources.tables import read_table, replace_table, table_path
 
@@ -43,7 +43,7 @@ def score_table(rows: DataFrame, model_path: str, destination: str, list_bad_cel
     Features may be typed or text. A row in which one is no finite number is counted and gets no prediction.
     `list_bad_cells` adds `bad_columns`: those features, and then the target if the model names one that the rows have.
     """
-    model = load_model(rows.sparkSession, model_path).pipeline
+    model = load_scorer(rows.sparkSession, model_path).pipeline
     features = input_columns(model)
     rows = with_column_names(rows, features).drop("prediction", *(["bad_columns"] if list_bad_cells else []))
     require_columns(rows.columns, features)
@@ -77,7 +77,7 @@ def describe_model(spark: SparkSession, model_path: str) -> dict:
 def backfill_requests(messages: DataFrame, classifier_path: str, regressor_path: str, destination: str) -> DataFrame:
     """Score every answerable request with both saved models, and write the table at `destination`."""
     spark = messages.sparkSession
-    loads = [partial(load_model, spark, path) for path in (classifier_path, regressor_path)]
+    loads = [partial(load_scorer, spark, path) for path in (classifier_path, regressor_path)]
     classifier, regressor = side_by_side(spark, loads)
     scored = with_prediction(answered_requests(messages), regressor.pipeline, "predicted_strength")
     scored = with_prediction(scored, classifier.pipeline, "predicted_class")
@@ -88,7 +88,7 @@ def backfill_requests(messages: DataFrame, classifier_path: str, regressor_path:
 
 def score_articles(articles: DataFrame, model_path: str, destination: str) -> DataFrame:
     """Score every article with finite features, and write the table at `destination`."""
-    model = load_model(articles.sparkSession, model_path).pipeline
+    model = load_scorer(articles.sparkSession, model_path).pipeline
     scored = with_prediction(articles, model).where(all_finite(input_columns(model)))
     in_shares = F.expm1("prediction").alias("predicted_shares")
     return replace_table(scored.select("article_id", news.log_shares(), "prediction", in_shares), destination)
