@@ -10,7 +10,8 @@ from castline.operators.fitting import count_trees, fit_regressor
 from castline.plans import training
 from castline.sources import ensembles
 from castline.sources.models import load_model, load_scorer, save_model
-from tests.support import csv_text, random_tests
+from castline.streaming import serving
+from tests.support import csv_file, csv_text, land, message, random_tests, request
 
 
 @pytest.fixture(autouse=True)
@@ -52,3 +53,15 @@ def test_training_neither_saves_nor_broadcasts_a_large_forest_at_once(spark, tmp
     held_out = run.predictions.where("held_out").selectExpr(*features, "prediction AS stored")
     rows = load_model(spark, run.model_path).pipeline.transform(held_out).collect()
     assert rows and all(row.stored == row.prediction for row in rows)
+
+
+def test_a_deployment_never_loads_a_large_forest_as_objects(spark, tmp_path, monkeypatch):
+    land(tmp_path, "concrete_csv", csv_file(1, *csv_text(random_tests(100)).splitlines()))
+    mix = random_tests(1, seed=1)[0][1:-1]
+    land(tmp_path, "model_requests", [message(0, request("r", concrete.REGRESSOR_NAME, mix))])
+    with monkeypatch.context() as patch:
+        patch.setattr(RandomForestRegressionModel, "transform", refuse)
+        (reply,) = serving.train_and_serve_strength(spark, str(tmp_path), f"{tmp_path}/out", numTrees=2).collect()
+    saved = load_model(spark, f"{tmp_path}/out/models/{concrete.REGRESSOR_NAME}/model").pipeline
+    expected = saved.transform(spark.createDataFrame([mix], concrete.FEATURES)).first().prediction
+    assert (reply.n_trees, reply.predicted_strength) == (2, expected)
