@@ -1,3 +1,5 @@
+import gc
+
 import numpy as np
 import pytest
 from pyspark.ml import regression
@@ -6,6 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from castline.operators import boosting
 from castline.operators.estimators import BOOSTING_PRESETS
 from castline.operators.fitting import training_set
+from castline.sources.shipping import ship_package
 from tests.support import losing_the_executor
 
 
@@ -68,3 +71,25 @@ def test_lost_blocks_change_no_tree(spark, examples):
     with losing_the_executor(spark, 2):
         disturbed = estimator.fit(rows)
     assert trees_of(disturbed) == trees_of(plain_fit(estimator, rows))
+
+
+def test_cut_points_are_mllib_s_without_a_fit_for_each_feature(examples, monkeypatch):
+    rows, estimator = examples(30_000), BOOSTING_PRESETS["deep"](maxIter=2)
+    monkeypatch.setattr(regression.DecisionTreeRegressor, "_fit", lambda *_: pytest.fail("grew a tree to find cuts"))
+    assert trees_of(estimator.fit(rows)) == trees_of(plain_fit(estimator, rows))
+
+
+def test_a_missing_feature_is_refused(spark):
+    rows = spark.createDataFrame([(1.0, 1.0), (None, 2.0), (3.0, 3.0)], "a double, label double")
+    vectors = VectorAssembler(inputCols=["a"], outputCol="features", handleInvalid="keep").transform(rows)
+    with pytest.raises(Exception, match="features must not be null"):
+        BOOSTING_PRESETS["deep"](maxIter=1).fit(vectors)
+
+
+def test_a_worker_does_not_search_its_libraries_for_garbage_after_every_pass(spark):
+    def searches_numpy(_) -> bool:
+        list(boosting._histograms(boosting._Tree(0, 1.0, [boosting._Node(0)]), [0], 32, []))
+        return any(tracked is vars(np) for tracked in gc.get_objects())
+
+    ship_package(spark)
+    assert spark.sparkContext.parallelize([0], 1).map(searches_numpy).collect() == [False]
