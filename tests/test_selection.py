@@ -3,14 +3,17 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 
 from castline.domain import concrete
 from castline.operators.estimators import compact_regressor
 from castline.operators.fitting import fit_regressor
+from castline.operators.holdout import hold_out_fold
+from castline.operators.metrics import regression_scores
 from castline.plans import articles, importance, selection
 from castline.plans.specimens import clean_tests
 from castline.sources.models import load_model
-from tests.support import MIX, class_of, clean_matrix, land, least_squares, linear, r_squared
+from tests.support import MIX, class_of, clean_matrix, land, least_squares, linear, r_squared, random_tests
 
 
 def linear_holdout(data_dir, fold):
@@ -105,6 +108,26 @@ def test_tuning_saves_the_best_setting(spark, data, tmp_path):
     assert (forest.getMaxDepth(), forest.getSubsamplingRate()) == (best.max_depth, best.sampling_percent / 100)
 
 
+def test_tuning_grows_common_levels_once_and_finds_the_errors_of_separate_fits(spark, tmp_path, monkeypatch):
+    grown = []
+
+    def recorded_fit(rows, features, target, estimator):
+        grown.append(estimator.getMaxDepth())
+        return fit_regressor(rows, features, target, estimator)
+
+    land(tmp_path, "concrete_tests", random_tests(300))
+    monkeypatch.setattr(selection, "fit_regressor", recorded_fit)
+    rows = selection.tune_strength_forest(spark, str(tmp_path)).collect()
+    assert grown == [12] * 6 + [row.max_depth for row in rows if row.is_best]
+
+    split = hold_out_fold(clean_tests(spark, str(tmp_path)), "test_id", 3, 1)
+    for row in rows:
+        settings = {"maxDepth": row.max_depth, "subsamplingRate": row.sampling_percent / 100}
+        plain = RandomForestRegressor(numTrees=20, seed=42, **settings)
+        scored = fit_regressor(split.train, concrete.FEATURES, "strength", plain).transform(split.test)
+        assert row.fold_rmse[1] == regression_scores(scored, "strength").first().rmse
+
+
 @pytest.mark.slow
 def test_boosting_curves_fall(boosted, data):
     ids, _, strengths = clean_matrix(data)
