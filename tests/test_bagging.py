@@ -6,8 +6,10 @@ from pyspark.ml.feature import VectorAssembler
 from castline.operators import bagging
 from castline.operators.estimators import REGRESSORS, regression_forest
 from castline.operators.fitting import count_trees, fit_regressor, training_set
+from castline.operators.forest_draws import tree_order
 from castline.sources import ensembles
 from castline.sources.models import load_scorer, save_model
+from castline.sources.shipping import ship_package
 from tests.support import losing_the_executor
 
 FEATURES = [*"abcde"]
@@ -81,6 +83,15 @@ def test_other_settings_and_features_keep_their_meaning(spark, every_fit_is_larg
     assert trees_of(estimator.fit(rows)) == trees_of(plain(estimator).fit(rows))
 
 
+def test_a_pass_over_half_of_the_trees_keeps_all_tiles_busy(spark):
+    rows = spark.createDataFrame([([1.0, 2.0],)], "cells array<double>").coalesce(1)
+    ship_package(spark)
+    tiles = regression_forest(numTrees=100)._tiles(rows, [[0.5]], 1)
+    half = set(tree_order(spark, range(100))[50:])
+    loads = tiles.map(lambda block: len(half & block.counts.keys())).collect()
+    assert sum(loads) == 50 and max(loads) - min(loads) <= 1
+
+
 def test_lost_blocks_change_no_tree(spark, every_fit_is_large):
     rows, estimator = vectors(examples(spark, 300)), regression_forest(numTrees=4, maxDepth=8)
     with losing_the_executor(spark, 2):
